@@ -1,0 +1,15 @@
+-- Current hourly load: latest version per (area, scenario, normalized end use, hour),
+-- keys whose latest value is null dropped.
+WITH tidy AS (
+    SELECT reading_id, area, scenario_code,
+           trim(replace(upper(end_use), '_' || upper(area), '')) AS end_use,
+           ts, value_mwh, loaded_at
+    FROM hourly_load
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY area, scenario_code, end_use, ts
+                                 ORDER BY loaded_at DESC, reading_id DESC) AS rn
+    FROM tidy
+)
+SELECT area, scenario_code, end_use, ts, value_mwh, reading_id
+FROM ranked
+WHERE rn = 1 AND value_mwh IS NOT NULL

@@ -1,0 +1,40 @@
+-- Rounded hourly total load per portfolio and region.
+WITH tidy AS (
+    SELECT reading_id, area, scenario_code,
+           trim(replace(upper(end_use), '_' || upper(area), '')) AS end_use,
+           ts, value_mwh, loaded_at
+    FROM hourly_load
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY area, scenario_code, end_use, ts
+                                 ORDER BY loaded_at DESC, reading_id DESC) AS rn
+    FROM tidy
+), cur AS (
+    SELECT * FROM ranked WHERE rn = 1 AND value_mwh IS NOT NULL
+), listed AS (
+    SELECT DISTINCT upper(trim(end_use)) AS end_use FROM flex_index
+    WHERE end_use IS NOT NULL AND trim(end_use) <> ''
+), shares AS (
+    SELECT DISTINCT area, trim(end_use) AS end_use, region, factor FROM demand_shares
+), alloc AS (
+    SELECT p.portfolio_id, p.load_scaling, c.ts, s.region, c.end_use,
+           c.value_mwh * s.factor AS raw_mw
+    FROM cur c
+    JOIN portfolios p ON c.area = p.area AND c.scenario_code = p.scenario_code
+                     AND year(c.ts) = p.year
+    JOIN shares s ON s.area = c.area AND s.end_use = c.end_use
+    WHERE c.end_use <> 'TOTAL' AND c.end_use IN (SELECT end_use FROM listed)
+), totals AS (
+    SELECT portfolio_id, sum(raw_mw) AS total_mwh FROM alloc GROUP BY portfolio_id
+), scaled AS (
+    SELECT a.portfolio_id, a.ts, a.region, a.end_use,
+           a.raw_mw * CASE WHEN a.load_scaling IS NULL THEN 1.0
+                           WHEN a.load_scaling <= 2 THEN a.load_scaling
+                           ELSE a.load_scaling / (t.total_mwh / 1e6) END AS load_mw
+    FROM alloc a JOIN totals t USING (portfolio_id)
+)
+SELECT portfolio_id, ts,
+       'M' || month(ts) || ',D' || day(ts) || ',H' || (hour(ts) + 1) AS pattern,
+       region,
+       round_even(coalesce(sum(load_mw), 0) * 100, 0) / 100 AS total_mw
+FROM scaled
+GROUP BY portfolio_id, ts, region

@@ -1,0 +1,24 @@
+"""Demand jobs against their SQL statements and against worked examples."""
+
+from __future__ import annotations
+
+from importlib import resources
+
+import pytest
+from pyspark.sql import functions as F
+
+from gridcase import jobs
+from gridcase.plans import demand as dm
+from tests.conftest import assert_same_rows, duckdb_rows
+
+
+def sql(name: str) -> str:
+    return resources.files("gridcase.plans").joinpath(f"{name}.sql").read_text()
+
+
+@pytest.mark.parametrize("base_name", ["sf0.01", "odd"])
+def test_total_load_matches_sql(spark, base_name):
+    from tests.conftest import data_dir
+    base = data_dir(base_name)
+    got = jobs.total_load(spark, base).collect()
+    assert_same_rows(got, duckdb_rows(base, sql("total_load")))
