@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcase.plans import capacity as cp
+from gridcase.plans import checks as ck
 from gridcase.plans import demand as dm
 from gridcase.plans import ingest as ig
 from gridcase.sources.tables import Tables
@@ -149,3 +151,127 @@ def regional_series_fill(spark: SparkSession, base: str) -> DataFrame:
     """Per-region demand profiles with zero-filled missing regions."""
     t = Tables(spark, base)
     return dm.regional_series_fill(t.hourly_load, t.demand_shares)
+
+
+# ---- capacity ---------------------------------------------------------------
+
+
+
+def _capacity_tables(spark: SparkSession, base: str):
+    t = Tables(spark, base)
+    return (t.portfolios, t.scenario_facts, t.mapping_rules, t.tech_shares, t.tech_dimension,
+            t.regional_shares)
+
+
+def technology_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity in MW per database portfolio and technology of the rule table."""
+    p, f, r, s, _, _ = _capacity_tables(spark, base)
+    return cp.technology_capacity(p, f, r, s)
+
+
+def _process(spark: SparkSession, base: str, processes) -> DataFrame:
+    p, f, r, s, _, _ = _capacity_tables(spark, base)
+    return cp.capacity_of_process(p, f, r, s, processes)
+
+
+def capacity_direct(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity of technologies mapped one-to-one from a statistic."""
+    return _process(spark, base, ["direct"])
+
+
+def capacity_difference(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity of technologies defined as one statistic minus another."""
+    return _process(spark, base, ["subtract"])
+
+
+def capacity_sum2(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity of technologies defined as the sum of two statistics."""
+    return _process(spark, base, ["addition"])
+
+
+def capacity_sum3(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity of technologies defined as the sum of three statistics."""
+    return _process(spark, base, ["double addition"])
+
+
+def capacity_split(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity of technologies taking a scenario and year share of one statistic."""
+    return _process(spark, base, ["split"])
+
+
+def capacity_pooled(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity of technologies receiving a pro-rata part of a pooled statistic."""
+    p, f, r, s, _, _ = _capacity_tables(spark, base)
+    return cp.capacity_of_process(p, f, r, s, cp.POOLED)
+
+
+def technology_efficiency(spark: SparkSession, base: str) -> DataFrame:
+    """Efficiency in percent of each mapped technology."""
+    p, f, r, _, _, _ = _capacity_tables(spark, base)
+    return cp.technology_efficiency(p, f, r)
+
+
+def hydro_resplit(spark: SparkSession, base: str) -> DataFrame:
+    """Pooled large and small hydro redistributed to hydro subtypes by share."""
+    p, f, r, s, _, _ = _capacity_tables(spark, base)
+    return cp.hydro_resplit(p, f, r, s)
+
+
+def regional_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Technology capacity allocated to the regions of each portfolio's area."""
+    return cp.regional_capacity(*_capacity_tables(spark, base))
+
+
+def renewable_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Regional wind and solar capacity above zero."""
+    return cp.renewable_capacity(*_capacity_tables(spark, base))
+
+
+def capacity_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Regional capacity per object name across the portfolios of each area."""
+    return cp.capacity_comparison(*_capacity_tables(spark, base))
+
+
+def calibrate_to_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Technology capacity calibrated to the statistics' category totals."""
+    p, f, r, s, d, _ = _capacity_tables(spark, base)
+    return cp.calibrated_capacity(p, f, r, s, d)
+
+
+def weighted_remap(spark: SparkSession, base: str) -> DataFrame:
+    """Hydro statistics remapped to model technologies by fixed weights."""
+    p, f, _, _, _, _ = _capacity_tables(spark, base)
+    return cp.remapped_statistics(p, f, cp.hydro_crosswalk(spark))
+
+
+def residual_hydro_allocation(spark: SparkSession, base: str) -> DataFrame:
+    """Existing regional hydro kept, the national residual spread by pondage shares."""
+    return cp.residual_hydro_allocation(*_capacity_tables(spark, base))
+
+
+def missing_factor_check(spark: SparkSession, base: str) -> DataFrame:
+    """Technologies with positive capacity and no regional factor."""
+    return ck.missing_factor_check(cp.regional_rows(*_capacity_tables(spark, base)))
+
+
+def capacity_conservation_check(spark: SparkSession, base: str) -> DataFrame:
+    """Technologies whose regional sum misses the national value by more than 0.5 MW."""
+    return ck.capacity_conservation_check(cp.regional_rows(*_capacity_tables(spark, base)))
+
+
+def capacity_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Capacity totals per classification before and after regional allocation."""
+    return ck.capacity_reconciliation(cp.regional_rows(*_capacity_tables(spark, base)))
+
+
+def empty_portfolio_check(spark: SparkSession, base: str) -> DataFrame:
+    """Database portfolios whose statistics slice is empty."""
+    t = Tables(spark, base)
+    return ck.empty_portfolio_check(t.portfolios, t.scenario_facts)
+
+
+def duplicate_keys_check(spark: SparkSession, base: str) -> DataFrame:
+    """Keys occurring more than once in the lookup tables."""
+    t = Tables(spark, base)
+    return ck.duplicate_keys_check(t.tech_dimension, t.flex_index, t.tech_shares,
+                                   t.demand_shares, t.mapping_rules)
