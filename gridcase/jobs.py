@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcase.plans import capacity as cp
+from gridcase.plans import catalog as ct
 from gridcase.plans import checks as ck
 from gridcase.plans import demand as dm
 from gridcase.plans import ingest as ig
 from gridcase.sources.tables import Tables
+from gridcase.sources.xml_exports import shred_exports
 
 
 def _demand_load(spark: SparkSession, base: str):
@@ -275,3 +277,95 @@ def duplicate_keys_check(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ck.duplicate_keys_check(t.tech_dimension, t.flex_index, t.tech_shares,
                                    t.demand_shares, t.mapping_rules)
+
+
+# ---- catalog ----------------------------------------------------------------
+
+def export_objects(spark: SparkSession, base: str) -> DataFrame:
+    """Every named object of the model exports with type, identifiers and first node."""
+    return ct.export_objects(Tables(spark, base).model_exports)
+
+
+def generator_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Every mapped technology in every region, with class attributes."""
+    t = Tables(spark, base)
+    return ct.generator_catalog(t.mapping_rules, t.regional_shares, t.tech_dimension)
+
+
+def flex_catalog_declared(spark: SparkSession, base: str) -> DataFrame:
+    """Every shift and shed class in every region."""
+    t = Tables(spark, base)
+    return ct.flex_catalog_declared(t.tech_dimension, t.regional_shares)
+
+
+def flex_catalog_exported(spark: SparkSession, base: str) -> DataFrame:
+    """Demand-flexibility objects of the exports with region and class."""
+    t = Tables(spark, base)
+    return ct.flex_catalog_exported(t.model_exports, t.tech_dimension)
+
+
+def node_catalog_exported(spark: SparkSession, base: str) -> DataFrame:
+    """Network objects of the exports with class attributes."""
+    t = Tables(spark, base)
+    return ct.node_catalog_exported(t.model_exports, t.tech_dimension)
+
+
+def node_catalog_declared(spark: SparkSession, base: str) -> DataFrame:
+    """Declared network objects per region and per area."""
+    t = Tables(spark, base)
+    return ct.node_catalog_declared(t.tech_dimension, t.regional_shares)
+
+
+def line_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Transmission lines of the exports with their end nodes."""
+    return ct.line_catalog(Tables(spark, base).model_exports)
+
+
+def emission_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Emission objects with the pollutant derived from the name."""
+    return ct.emission_catalog(Tables(spark, base).model_exports)
+
+
+def class_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Reserves, variables, fuels and fuel contracts with class attributes."""
+    t = Tables(spark, base)
+    return ct.class_catalog(t.model_exports, t.tech_dimension)
+
+
+def object_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Per generator, every descendant attribute with its values in document order."""
+    return ct.object_attributes(Tables(spark, base).model_exports)
+
+
+def property_vocabulary(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct property names used by generators across all exports."""
+    return ct.property_vocabulary(Tables(spark, base).model_exports)
+
+
+def property_signatures(spark: SparkSession, base: str) -> DataFrame:
+    """Generators grouped by the multiset of their property names."""
+    return ct.property_signatures(Tables(spark, base).model_exports)
+
+
+def subset_names(model_exports: DataFrame, technology: str = "Wind_Onshore") -> DataFrame:
+    """Default subset: the generators of one technology, in every region."""
+    objs = ct.objects(shred_exports(model_exports), ["Generator"])
+    return objs.where(objs["name"].startswith(technology + "_")).select("name").distinct()
+
+
+def export_subset(spark: SparkSession, base: str) -> DataFrame:
+    """Generators copied into subset documents (default: onshore wind in every region)."""
+    exports = Tables(spark, base).model_exports
+    return ct.export_subset(exports, subset_names(exports))
+
+
+def regional_share_derivation(spark: SparkSession, base: str) -> DataFrame:
+    """Each region's share of a technology's exported generator capacity."""
+    return ct.regional_share_derivation(Tables(spark, base).model_exports)
+
+
+def solution_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Declared and exported object families stacked into one catalog."""
+    t = Tables(spark, base)
+    return ct.solution_catalog(t.mapping_rules, t.regional_shares, t.tech_dimension,
+                               t.model_exports)
