@@ -10,11 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gridcase.plans import calendar as cl
 from gridcase.plans import capacity as cp
 from gridcase.plans import catalog as ct
 from gridcase.plans import checks as ck
 from gridcase.plans import demand as dm
 from gridcase.plans import ingest as ig
+from gridcase.session import scratch_folder
 from gridcase.sources.tables import Tables
 from gridcase.sources.xml_exports import shred_exports
 
@@ -369,3 +371,50 @@ def solution_catalog(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return ct.solution_catalog(t.mapping_rules, t.regional_shares, t.tech_dimension,
                                t.model_exports)
+
+
+# ---- calendar ---------------------------------------------------------------
+
+def calendar_attributes(spark: SparkSession, base: str) -> DataFrame:
+    """Calendar attributes of every hour present in the demand data."""
+    return cl.calendar_attributes(Tables(spark, base).hourly_load)
+
+
+def pattern_parse(spark: SparkSession, base: str, year: int | None = None) -> DataFrame:
+    """Hour patterns of the demand data as timestamps of a year (default: leap year 2020)."""
+    return cl.pattern_parse(Tables(spark, base).hourly_load, year)
+
+
+def chp_min_profile(spark: SparkSession, base: str, year: int = 2030) -> DataFrame:
+    """Hourly minimum stable level of each CHP technology for a year (default 2030)."""
+    return cl.chp_min_profile(Tables(spark, base).tech_dimension, year)
+
+
+def load_sheet_matching(spark: SparkSession, base: str) -> DataFrame:
+    """The hourly demand sheet chosen for each portfolio."""
+    t = Tables(spark, base)
+    return cl.load_sheet_matching(t.portfolios, cl.sheet_catalog(t.hourly_load))
+
+
+# ---- streaming ----------------------------------------------------------------
+
+def load_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the raw hourly demand into an upserted current table and return that table.
+
+    The stream runs to the end of the available files; its progress and the
+    table live in a new folder below the session's checkpoint folder.
+    """
+    from gridcase import streaming as st
+    folder = scratch_folder(spark, "load-upsert")
+    stream = st.read_load_stream(spark, base, file_glob="hourly_load.parquet")
+    st.start_load_upsert(stream, f"{folder}/table", f"{folder}/progress").awaitTermination()
+    return st.current_from_versions(spark, f"{folder}/table")
+
+
+def load_stream_daily_energy(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the raw hourly demand into daily energy corrected by late rows; return the table."""
+    from gridcase import streaming as st
+    folder = scratch_folder(spark, "daily-energy")
+    stream = st.read_load_stream(spark, base, file_glob="hourly_load.parquet")
+    st.start_daily_energy(stream, f"{folder}/table", f"{folder}/progress").awaitTermination()
+    return st.daily_from_versions(spark, f"{folder}/table")

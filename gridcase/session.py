@@ -34,17 +34,26 @@ def build_session(master: str | None = None, app_name: str = "gridcase",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints.
+    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
-    Jobs that cut lineage or keep progress write below this folder.  It must
-    be set by the cluster (``spark.checkpoint.dir``); it is never a
-    machine-local folder chosen here.
+    Jobs that cut lineage or keep streaming progress write below this folder.
+    On a cluster it must be set to shared storage, and this raises when it is
+    missing.  Only a local-mode session, where every task runs on this
+    machine, gets a fresh temporary folder when the setting is absent.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        import tempfile
+        value = tempfile.mkdtemp(prefix="gridcase-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", value)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(value)
     return value
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, unique folder below the checkpoint folder for one run of a job."""
+    import uuid
+    return f"{checkpoint_dir(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
