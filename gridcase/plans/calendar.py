@@ -83,3 +83,62 @@ def load_sheet_matching(portfolios: DataFrame, catalog: DataFrame,
              .groupBy("portfolio_id").agg(F.min(rank).alias("_best")))
     return (portfolios.select("portfolio_id").join(cands, "portfolio_id", "left")
             .select("portfolio_id", F.col("_best.sheet").alias("source_sheet")))
+
+
+# ---- SQL statements of the same results (DuckDB dialect) --------------------
+
+CALENDAR_ATTRIBUTES_SQL = """
+SELECT ts, year(ts) AS year, month(ts) AS month, monthname(ts) AS month_name, day(ts) AS day,
+       dayofyear(ts) AS day_of_year, hour(ts) AS hour,
+       'M' || month(ts) || ',D' || day(ts) || ',H' || (hour(ts) + 1) AS pattern,
+       isodow(ts) - 1 AS weekday,
+       CASE isodow(ts) WHEN 6 THEN 'Saturday' WHEN 7 THEN 'Sunday' ELSE 'Weekday' END AS day_type,
+       CASE WHEN month(ts) IN (12, 1, 2) THEN 'Winter' WHEN month(ts) IN (3, 4, 5) THEN 'Spring'
+            WHEN month(ts) IN (6, 7, 8) THEN 'Summer' ELSE 'Autumn' END AS season_north,
+       CASE WHEN month(ts) IN (12, 1, 2) THEN 'Summer' WHEN month(ts) IN (3, 4, 5) THEN 'Autumn'
+            WHEN month(ts) IN (6, 7, 8) THEN 'Winter' ELSE 'Spring' END AS season_south,
+       CASE WHEN month(ts) BETWEEN 4 AND 9 THEN 'Summer' ELSE 'Winter' END AS season2
+FROM (SELECT DISTINCT ts FROM hourly_load WHERE ts IS NOT NULL)
+"""
+
+PATTERN_PARSE_SQL = """
+SELECT DISTINCT 'M' || month(ts) || ',D' || day(ts) || ',H' || (hour(ts) + 1) AS pattern,
+       CAST(month(ts) AS INTEGER) AS month, CAST(day(ts) AS INTEGER) AS day,
+       CAST(hour(ts) + 1 AS INTEGER) AS hour,
+       make_timestamp(2020, month(ts), day(ts), hour(ts), 0, 0) AS ts_in_year
+FROM hourly_load WHERE ts IS NOT NULL
+"""
+
+CHP_MIN_PROFILE_SQL = """
+WITH chp AS (
+    SELECT DISTINCT technology, chp_type FROM tech_dimension
+    WHERE chp_type IN ('DH', 'Industrial')
+), hours AS (
+    SELECT unnest(generate_series(TIMESTAMP '2030-01-01 00:00:00',
+                                  TIMESTAMP '2030-12-31 23:00:00', INTERVAL 1 HOUR)) AS ts
+)
+SELECT c.technology, h.ts,
+       'M' || month(h.ts) || ',D' || day(h.ts) || ',H' || (hour(h.ts) + 1) AS pattern,
+       c.chp_type,
+       CASE WHEN c.chp_type = 'DH' AND (month(h.ts) * 100 + day(h.ts) >= 1116
+                                        OR month(h.ts) * 100 + day(h.ts) <= 315)
+            THEN 60.0 ELSE 40.0 END AS min_level
+FROM chp c CROSS JOIN hours h
+"""
+
+LOAD_SHEET_MATCHING_SQL = """
+WITH sheets AS (SELECT DISTINCT area, source_sheet FROM hourly_load),
+candidates AS (
+    SELECT p.portfolio_id, s.source_sheet,
+           row_number() OVER (PARTITION BY p.portfolio_id ORDER BY
+               CASE WHEN contains(s.source_sheet, 'hourly') THEN 0 ELSE 1 END,
+               CASE WHEN contains(s.source_sheet, p.scenario_code) THEN 0 ELSE 1 END,
+               CASE WHEN contains(s.source_sheet, CAST(p.year AS VARCHAR)) THEN 0 ELSE 1 END,
+               s.source_sheet) AS pick
+    FROM portfolios p JOIN sheets s ON s.area = p.area
+    WHERE contains(s.source_sheet, p.scenario_code)
+       OR contains(s.source_sheet, CAST(p.year AS VARCHAR))
+)
+SELECT p.portfolio_id, c.source_sheet FROM portfolios p
+LEFT JOIN candidates c ON c.portfolio_id = p.portfolio_id AND c.pick = 1
+"""

@@ -389,3 +389,143 @@ def collapse_category(df: DataFrame, prefix: str, name: str, keys: Sequence[str]
                                    .alias(value))
              .withColumn(technology, F.lit(name)))
     return df.unionByName(total.select(*df.columns))
+
+
+# ---- SQL statements of the same results (DuckDB dialect) --------------------
+# Independent restatements over the raw tables, used to check the plans.
+
+_CURRENT = "('direct', 'subtract', 'double addition', 'split', 'split addition', " \
+           "'split and split addition')"
+_POOLED = "('split addition', 'split and split addition')"
+
+CAPACITY_CTE = """
+WITH cases AS (
+    SELECT portfolio_id, publication, scenario_code, area, year FROM portfolios
+    WHERE setup_method = 'database'
+), ranked AS (
+    SELECT c.portfolio_id, upper(trim(f.product)) AS product, f.flow, f.value,
+           row_number() OVER (PARTITION BY c.portfolio_id, upper(trim(f.product)), f.flow
+                              ORDER BY f.loaded_at DESC, f.fact_id DESC) AS version_rank
+    FROM scenario_facts f
+    JOIN cases c USING (publication, scenario_code, area, year)
+    WHERE f.category = 'Capacity'
+), slice AS (
+    SELECT portfolio_id, product, flow, value FROM ranked WHERE version_rank = 1
+), shares AS (
+    SELECT DISTINCT scenario_code, year, technology, split FROM tech_shares
+), grid AS (
+    SELECT c.*, r.rule_id, r.technology, r.process, r.classification,
+           r.product AS p1, r.flow AS f1, r.product2 AS p2, r.flow2 AS f2,
+           r.product3 AS p3, r.flow3 AS f3
+    FROM cases c CROSS JOIN mapping_rules r
+), vals AS (
+    SELECT g.*, s1.value AS v1,
+           CASE WHEN g.process IN ('subtract', 'addition', 'double addition', 'split addition',
+                                   'split and split addition') THEN s2.value END AS v2,
+           CASE WHEN g.process = 'double addition' THEN s3.value END AS v3,
+           sh.split
+    FROM grid g
+    LEFT JOIN slice s1 ON s1.portfolio_id = g.portfolio_id AND s1.product = g.p1
+                      AND s1.flow = g.f1
+    LEFT JOIN slice s2 ON s2.portfolio_id = g.portfolio_id AND s2.product = g.p2
+                      AND s2.flow = g.f2
+    LEFT JOIN slice s3 ON s3.portfolio_id = g.portfolio_id AND s3.product = g.p3
+                      AND s3.flow = g.f3
+    LEFT JOIN shares sh ON sh.scenario_code = g.scenario_code AND sh.year = g.year
+                       AND sh.technology = g.technology
+), based AS (
+    SELECT *, CASE WHEN process = 'split and split addition' THEN v1 * split ELSE v1 END AS base
+    FROM vals
+), pooled AS (
+    SELECT *, sum(CASE WHEN process IN """ + _POOLED + """ THEN base END)
+                  OVER (PARTITION BY portfolio_id, p2, f2) AS pool
+    FROM based
+), mapped AS (
+    SELECT *, coalesce(1000.0 * CASE process
+        WHEN 'direct' THEN v1
+        WHEN 'subtract' THEN v1 - v2
+        WHEN 'addition' THEN v1 + v2
+        WHEN 'double addition' THEN v1 + v2 + v3
+        WHEN 'split' THEN v1 * split
+        WHEN 'split addition' THEN base + CASE WHEN pool <> 0 THEN v2 * base / pool END
+        WHEN 'split and split addition' THEN base + CASE WHEN pool <> 0 THEN v2 * base / pool END
+        END, 0.0) AS capacity_mw
+    FROM pooled
+), keys AS (
+    SELECT DISTINCT technology, reg_split_category FROM tech_dimension
+), regional AS (
+    SELECT m.portfolio_id, m.area, m.rule_id, m.technology, m.classification, m.capacity_mw,
+           rs.region, rs.factor, m.technology || '_' || rs.region AS name,
+           m.capacity_mw * rs.factor AS value_mw
+    FROM mapped m
+    LEFT JOIN keys k USING (technology)
+    LEFT JOIN regional_shares rs ON rs.scenario_code = m.scenario_code AND rs.year = m.year
+                                AND rs.area = m.area AND rs.split_key = k.reg_split_category
+    WHERE m.process IN """ + _CURRENT + """
+)
+"""
+
+
+def _process_sql(processes: str) -> str:
+    return CAPACITY_CTE + f"""
+SELECT portfolio_id, technology, capacity_mw FROM mapped WHERE process IN {processes}
+"""
+
+
+TECHNOLOGY_CAPACITY_SQL = CAPACITY_CTE + """
+SELECT portfolio_id, technology, classification, capacity_mw FROM mapped
+WHERE process IN """ + _CURRENT + "\n"
+CAPACITY_DIRECT_SQL = _process_sql("('direct')")
+CAPACITY_DIFFERENCE_SQL = _process_sql("('subtract')")
+CAPACITY_SUM2_SQL = _process_sql("('addition')")
+CAPACITY_SUM3_SQL = _process_sql("('double addition')")
+CAPACITY_SPLIT_SQL = _process_sql("('split')")
+CAPACITY_POOLED_SQL = _process_sql(_POOLED)
+
+TECHNOLOGY_EFFICIENCY_SQL = CAPACITY_CTE + """, eff_ranked AS (
+    SELECT c.portfolio_id, upper(trim(f.product)) AS product, f.flow, f.value,
+           row_number() OVER (PARTITION BY c.portfolio_id, upper(trim(f.product)), f.flow
+                              ORDER BY f.loaded_at DESC, f.fact_id DESC) AS version_rank
+    FROM scenario_facts f
+    JOIN cases c USING (publication, scenario_code, area, year)
+    WHERE f.category = 'Efficiency' AND f.unit = '%'
+)
+SELECT g.portfolio_id, g.technology, g.classification, e.value AS efficiency_pct
+FROM grid g
+LEFT JOIN eff_ranked e ON e.portfolio_id = g.portfolio_id AND e.product = g.p1
+                      AND e.flow = g.f1 AND e.version_rank = 1
+WHERE g.process IN """ + _CURRENT + "\n"
+
+HYDRO_RESPLIT_SQL = CAPACITY_CTE + """, pools AS (
+    SELECT portfolio_id, sum(value) AS pool FROM slice
+    WHERE (product = 'HYDRO' AND flow = 'LARGE') OR (product = 'HYDRO' AND flow = 'SMALL')
+    GROUP BY portfolio_id
+)
+SELECT c.portfolio_id, r.technology, 1000.0 * coalesce(p.pool, 0.0) * sh.split AS capacity_mw
+FROM cases c
+CROSS JOIN (SELECT technology FROM mapping_rules
+            WHERE process = 'split' AND classification = 'Hydro') r
+JOIN shares sh ON sh.scenario_code = c.scenario_code AND sh.year = c.year
+              AND sh.technology = r.technology AND sh.split IS NOT NULL
+LEFT JOIN pools p ON p.portfolio_id = c.portfolio_id
+"""
+
+REGIONAL_CAPACITY_SQL = CAPACITY_CTE + """
+SELECT portfolio_id, technology, region, name, capacity_mw, value_mw FROM regional
+"""
+
+RENEWABLE_CAPACITY_SQL = CAPACITY_CTE + """
+SELECT portfolio_id, technology, region, name, value_mw FROM regional
+WHERE classification IN ('Wind', 'Solar') AND value_mw > 0
+"""
+
+CAPACITY_COMPARISON_SQL = CAPACITY_CTE + """, named AS (
+    SELECT * FROM regional WHERE name IS NOT NULL
+), sums AS (
+    SELECT portfolio_id, name, sum(value_mw) AS total FROM named GROUP BY portfolio_id, name
+)
+SELECT n.area, n.name, c.portfolio_id, round_even(s.total * 1000, 0) / 1000 AS capacity_mw
+FROM (SELECT DISTINCT area, name FROM named) n
+JOIN cases c ON c.area = n.area
+LEFT JOIN sums s ON s.portfolio_id = c.portfolio_id AND s.name = n.name
+"""

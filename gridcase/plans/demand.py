@@ -28,7 +28,7 @@ from gridcase.functions.numeric import round_half_even, safe_ratio
 from gridcase.functions.timekeys import day_pattern, hour_pattern
 from gridcase.operators.relational import (broadcast_bounded_by, broadcast_if_small, dense_daily,
                                            summarize)
-from gridcase.plans.ingest import current_load
+from gridcase.plans.ingest import CURRENT_LOAD_CTE, current_load
 
 # Grain of the allocated load inside the plans; area and scenario_code ride
 # along so that later groupings stay within the partitioning of the dedup.
@@ -361,3 +361,227 @@ def demand_outputs(hourly_load, portfolios, flex_index, demand_shares) -> dict[s
         "shed_units": shed_units_from(load, flex_index),
         "shed_unit_size": shed_unit_size_from(load, flex_index),
     }
+
+
+# ---- SQL statements of the same results (DuckDB dialect) --------------------
+# Independent restatements of each result over the raw tables, used to check
+# the DataFrame plans.
+
+
+_HEADER = "CASE WHEN trim({0}) IN ('#N/A', '') THEN NULL ELSE {0} END"
+_PATTERN = "'M' || month(ts) || ',D' || day(ts) || ',H' || (hour(ts) + 1)"
+
+DEMAND_CTE = "WITH " + CURRENT_LOAD_CTE + """, flex_all AS (
+    SELECT upper(trim(end_use)) AS end_use,
+           """ + _HEADER.format("shift_header") + """ AS shift_header,
+           """ + _HEADER.format("shed_header") + """ AS shed_header,
+           shift_factor, shed_factor, availability_factor, approx_unit, max_scale, max_shift
+    FROM flex_index
+), flex AS (
+    SELECT * FROM flex_all WHERE end_use IS NOT NULL AND end_use <> ''
+), shares AS (
+    SELECT DISTINCT area, trim(end_use) AS end_use, region, factor FROM demand_shares
+), alloc AS (
+    SELECT p.portfolio_id, p.load_scaling, c.area, c.scenario_code, c.ts, s.region, c.end_use,
+           c.value_mwh * s.factor AS raw_mw
+    FROM cur c
+    JOIN portfolios p ON c.area = p.area AND c.scenario_code = p.scenario_code
+                     AND year(c.ts) = p.year
+    JOIN shares s ON s.area = c.area AND s.end_use = c.end_use
+    WHERE c.end_use <> 'TOTAL' AND c.end_use IN (SELECT end_use FROM flex)
+), totals AS (
+    SELECT portfolio_id, sum(raw_mw) AS total_mwh FROM alloc GROUP BY portfolio_id
+), load AS (
+    SELECT a.portfolio_id, a.ts, a.region, a.end_use,
+           a.raw_mw * CASE WHEN a.load_scaling IS NULL THEN 1.0
+                           WHEN a.load_scaling <= 2 THEN a.load_scaling
+                           ELSE a.load_scaling / (t.total_mwh / 1e6) END AS load_mw
+    FROM alloc a JOIN totals t USING (portfolio_id)
+), total AS (
+    SELECT portfolio_id, ts, region,
+           round_even(coalesce(sum(load_mw), 0) * 100, 0) / 100 AS total_mw
+    FROM load GROUP BY portfolio_id, ts, region
+), shift AS (
+    SELECT l.portfolio_id, l.ts, l.region, f.shift_header,
+           l.region || '_' || f.shift_header AS name,
+           coalesce(sum(l.load_mw * f.shift_factor * f.availability_factor), 0) AS shift_mw
+    FROM load l JOIN flex f ON f.end_use = l.end_use
+    WHERE f.shift_header IS NOT NULL
+    GROUP BY l.portfolio_id, l.ts, l.region, f.shift_header
+), shed AS (
+    SELECT l.portfolio_id, l.ts, l.region, f.shed_header,
+           l.region || '_' || f.shed_header AS name,
+           coalesce(sum(l.load_mw * f.shed_factor * f.availability_factor), 0) AS shed_mw
+    FROM load l JOIN flex f ON f.end_use = l.end_use
+    WHERE f.shed_header IS NOT NULL
+    GROUP BY l.portfolio_id, l.ts, l.region, f.shed_header
+), shift_class AS (
+    SELECT shift_header, max(max_scale) AS max_scale, max(max_shift) AS max_shift
+    FROM flex_all WHERE shift_header IS NOT NULL GROUP BY shift_header
+), shed_class AS (
+    SELECT shed_header, max(approx_unit) AS approx_unit
+    FROM flex_all WHERE shed_header IS NOT NULL GROUP BY shed_header
+), units AS (
+    SELECT s.portfolio_id, s.name, max(s.shed_mw) AS peak_mw, any_value(c.approx_unit) AS unit
+    FROM shed s LEFT JOIN shed_class c USING (shed_header)
+    GROUP BY s.portfolio_id, s.name
+), unit_counts AS (
+    SELECT portfolio_id, name, peak_mw,
+           CASE WHEN unit IS NULL OR unit = 0 THEN NULL
+                WHEN round_even(peak_mw / unit, 0) = 0 AND peak_mw > 0 THEN 1.0
+                ELSE round_even(peak_mw / unit, 0) END AS units
+    FROM units
+)
+"""
+
+REGIONAL_DEMAND_SQL = DEMAND_CTE + "SELECT portfolio_id, ts, region, end_use, load_mw FROM load"
+
+TOTAL_LOAD_SQL = DEMAND_CTE + """
+SELECT portfolio_id, ts, """ + _PATTERN + """ AS pattern, region, total_mw FROM total
+"""
+
+END_USE_LOAD_SQL = DEMAND_CTE + """
+SELECT portfolio_id, ts, end_use, coalesce(sum(load_mw), 0) AS load_mw
+FROM load GROUP BY portfolio_id, ts, end_use
+"""
+
+SHIFTABLE_LOAD_SQL = DEMAND_CTE + """
+SELECT portfolio_id, ts, region, shift_header, name, shift_mw FROM shift
+"""
+
+SHEDDABLE_LOAD_SQL = DEMAND_CTE + """
+SELECT portfolio_id, ts, region, shed_header, name, shed_mw FROM shed
+"""
+
+NATIVE_LOAD_SQL = DEMAND_CTE + """
+SELECT t.portfolio_id, t.ts, 'M' || month(t.ts) || ',D' || day(t.ts) || ',H' || (hour(t.ts) + 1)
+       AS pattern, t.region, t.total_mw - coalesce(s.shift_mw, 0) AS native_mw
+FROM total t
+LEFT JOIN (SELECT portfolio_id, ts, region, sum(shift_mw) AS shift_mw
+           FROM shift GROUP BY portfolio_id, ts, region) s
+       USING (portfolio_id, ts, region)
+"""
+
+DAILY_SHIFT_LIMITS_SQL = DEMAND_CTE + """, daily AS (
+    SELECT portfolio_id, name, CAST(ts AS DATE) AS day,
+           sum(round_even(shift_mw * 100, 0) / 100) AS energy
+    FROM shift GROUP BY portfolio_id, name, CAST(ts AS DATE)
+), spans AS (
+    SELECT portfolio_id, name,
+           CAST(unnest(generate_series(CAST(min(day) AS TIMESTAMP), CAST(max(day) AS TIMESTAMP),
+                                       INTERVAL 1 DAY)) AS DATE) AS day
+    FROM daily GROUP BY portfolio_id, name
+)
+SELECT s.portfolio_id, s.name, s.day, 'M' || month(s.day) || ',D' || day(s.day) AS pattern,
+       round_even(coalesce(d.energy, 0) / 1000 * 100000, 0) / 100000 AS limit_gwh
+FROM spans s LEFT JOIN daily d USING (portfolio_id, name, day)
+"""
+
+BID_QUANTITIES_SQL = DEMAND_CTE + """
+SELECT s.portfolio_id, s.name, max(s.shift_mw * c.max_scale) AS bid_mw
+FROM shift s JOIN shift_class c USING (shift_header)
+WHERE c.max_scale IS NOT NULL
+GROUP BY s.portfolio_id, s.name
+"""
+
+SHIFT_BOUNDS_SQL = DEMAND_CTE + """, peaks AS (
+    SELECT s.portfolio_id, s.region, CAST(trunc(c.max_shift) AS INTEGER) AS hours,
+           max(s.shift_mw * c.max_shift) AS bound
+    FROM shift s JOIN shift_class c USING (shift_header)
+    WHERE c.max_shift IS NOT NULL
+    GROUP BY s.portfolio_id, s.region, CAST(trunc(c.max_shift) AS INTEGER)
+)
+SELECT portfolio_id, region || '_MaxShift' || hours || 'h' AS name, bound AS value_mw FROM peaks
+UNION ALL
+SELECT portfolio_id, region || '_MinShift' || hours || 'h' AS name, -bound AS value_mw FROM peaks
+"""
+
+ALUMINIUM_ENERGY_LIMIT_SQL = DEMAND_CTE + """
+SELECT portfolio_id, name, sum(shift_mw) / 1000 AS limit_gwh
+FROM shift WHERE shift_header = 'Al' GROUP BY portfolio_id, name
+"""
+
+FLEX_CLASS_LIMITS_SQL = """
+WITH flex AS (
+    SELECT upper(trim(end_use)) AS end_use,
+           """ + _HEADER.format("shift_header") + """ AS shift_header,
+           """ + _HEADER.format("shed_header") + """ AS shed_header,
+           approx_unit, max_scale, max_shift
+    FROM flex_index
+    WHERE end_use IS NOT NULL AND trim(end_use) <> ''
+)
+SELECT 'shift' AS kind, shift_header AS header, max(max_scale) AS max_scale,
+       max(max_shift) AS max_shift, CAST(NULL AS DOUBLE) AS approx_unit
+FROM flex WHERE shift_header IS NOT NULL GROUP BY shift_header
+UNION ALL
+SELECT 'shed', shed_header, NULL, NULL, max(approx_unit)
+FROM flex WHERE shed_header IS NOT NULL GROUP BY shed_header
+"""
+
+SHED_UNITS_SQL = DEMAND_CTE + "SELECT portfolio_id, name, peak_mw, units FROM unit_counts"
+
+SHED_UNIT_SIZE_SQL = DEMAND_CTE + """
+SELECT portfolio_id, name,
+       CASE WHEN units = 0 THEN 0.0 ELSE peak_mw / units END AS unit_mw
+FROM unit_counts
+"""
+
+SHED_UNIT_RATING_SQL = DEMAND_CTE + """
+SELECT s.portfolio_id, s.ts, s.name,
+       CASE WHEN u.units = 0 THEN 0.0 ELSE s.shed_mw / u.units END AS rating_mw
+FROM shed s LEFT JOIN unit_counts u USING (portfolio_id, name)
+"""
+
+REGIONAL_CROSSTAB_SQL = DEMAND_CTE + """, cells AS (
+    SELECT e.portfolio_id, e.end_use, r.region, coalesce(sum(l.load_mw), 0) AS energy_mwh
+    FROM (SELECT DISTINCT portfolio_id, end_use FROM load) e
+    JOIN (SELECT DISTINCT portfolio_id, region FROM load) r USING (portfolio_id)
+    LEFT JOIN load l ON l.portfolio_id = e.portfolio_id AND l.end_use = e.end_use
+                    AND l.region = r.region
+    GROUP BY e.portfolio_id, e.end_use, r.region
+)
+SELECT portfolio_id, end_use, region, energy_mwh FROM cells
+UNION ALL
+SELECT portfolio_id, end_use, 'TOTAL', sum(energy_mwh) FROM cells GROUP BY portfolio_id, end_use
+"""
+
+LOAD_PROFILE_EXPORT_SQL = DEMAND_CTE + """
+SELECT portfolio_id, 'total' AS file, ts, """ + _PATTERN + """ AS pattern, region AS object,
+       total_mw AS value
+FROM total
+UNION ALL
+SELECT t.portfolio_id, 'native', t.ts, """ + _PATTERN.replace("ts", "t.ts") + """, t.region,
+       t.total_mw - coalesce(s.shift_mw, 0)
+FROM total t
+LEFT JOIN (SELECT portfolio_id, ts, region, sum(shift_mw) AS shift_mw
+           FROM shift GROUP BY portfolio_id, ts, region) s USING (portfolio_id, ts, region)
+UNION ALL
+SELECT portfolio_id, 'shift', ts, """ + _PATTERN + """, name, round_even(shift_mw * 100, 0) / 100
+FROM shift
+UNION ALL
+SELECT portfolio_id, 'shed', ts, """ + _PATTERN + """, name, shed_mw FROM shed
+"""
+
+END_USE_CALIBRATION_SQL = "WITH " + CURRENT_LOAD_CTE + """, targets AS (
+    SELECT area, upper(trim(end_use)) AS end_use, year, target_twh
+    FROM end_use_targets WHERE target_twh IS NOT NULL
+), sums AS (
+    SELECT area, scenario_code, end_use, year(ts) AS year, sum(value_mwh) AS total
+    FROM cur GROUP BY area, scenario_code, end_use, year(ts)
+), factors AS (
+    SELECT s.area, s.scenario_code, s.end_use, s.year,
+           CASE WHEN s.total = 0 THEN 0.0 ELSE t.target_twh / (s.total / 1000) END AS factor
+    FROM sums s JOIN targets t ON t.area = s.area AND t.end_use = s.end_use AND t.year = s.year
+)
+SELECT c.area, c.scenario_code, c.end_use, c.ts, c.value_mwh * f.factor AS calibrated
+FROM cur c JOIN factors f ON f.area = c.area AND f.scenario_code = c.scenario_code
+                         AND f.end_use = c.end_use AND f.year = year(c.ts)
+"""
+
+LOAD_SUMMARY_SQL = "WITH " + CURRENT_LOAD_CTE + """
+SELECT area, scenario_code, end_use, count(value_mwh) AS n, avg(value_mwh) AS mean,
+       stddev_samp(value_mwh) AS std, min(value_mwh) AS min,
+       quantile_cont(value_mwh, 0.25) AS p25, quantile_cont(value_mwh, 0.5) AS p50,
+       quantile_cont(value_mwh, 0.75) AS p75, max(value_mwh) AS max
+FROM cur GROUP BY area, scenario_code, end_use
+"""

@@ -123,3 +123,70 @@ def upsert_facts(spark: SparkSession, incoming: DataFrame, table_path: str,
     merged.write.mode("overwrite").parquet(staging_path)
     spark.read.parquet(staging_path).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
+
+
+# ---- SQL statements of the same results (DuckDB dialect) --------------------
+# They restate each result in plain SQL over the raw tables and serve as an
+# independent check of the DataFrame plans.
+
+CURRENT_LOAD_CTE = """
+tidy AS (
+    SELECT reading_id, area, scenario_code,
+           trim(replace(upper(end_use), '_' || upper(area), '')) AS end_use,
+           ts, value_mwh, loaded_at
+    FROM hourly_load
+), versions AS (
+    SELECT *, row_number() OVER (PARTITION BY area, scenario_code, end_use, ts
+                                 ORDER BY loaded_at DESC, reading_id DESC) AS version_rank
+    FROM tidy
+), cur AS (
+    SELECT area, scenario_code, end_use, ts, value_mwh, reading_id, loaded_at
+    FROM versions WHERE version_rank = 1 AND value_mwh IS NOT NULL
+)"""
+
+LOAD_INGEST_SQL = "WITH " + CURRENT_LOAD_CTE + """
+SELECT area, scenario_code, end_use, ts, value_mwh, reading_id FROM cur
+"""
+
+LOAD_QUARANTINE_SQL = """
+WITH tidy AS (
+    SELECT DISTINCT reading_id, area, scenario_code,
+           trim(replace(upper(end_use), '_' || upper(area), '')) AS end_use,
+           ts, value_mwh, loaded_at
+    FROM hourly_load
+), ranked AS (
+    SELECT *, dense_rank() OVER (PARTITION BY area, scenario_code, end_use, ts
+                                 ORDER BY loaded_at DESC, reading_id DESC) AS version_rank
+    FROM tidy
+)
+SELECT reading_id, area, scenario_code, end_use, ts, value_mwh, loaded_at,
+       CASE WHEN version_rank > 1 THEN 'superseded' ELSE 'null_value' END AS reason
+FROM ranked
+WHERE version_rank > 1 OR value_mwh IS NULL
+"""
+
+FACTS_UPSERT_SQL = """
+WITH tidy AS (
+    SELECT fact_id, publication, scenario, scenario_code, area, category, year, unit,
+           upper(trim(product)) AS product, flow, value, loaded_at
+    FROM scenario_facts
+), ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY publication, scenario_code, area, category, year, unit, product, flow
+        ORDER BY loaded_at DESC, fact_id DESC) AS version_rank
+    FROM tidy
+)
+SELECT publication, scenario_code, area, category, year, unit, product, flow, scenario,
+       value, fact_id
+FROM ranked WHERE version_rank = 1
+"""
+
+LOAD_STREAM_UPSERT_SQL = "WITH " + CURRENT_LOAD_CTE + """
+SELECT area, scenario_code, end_use, ts, value_mwh, reading_id, loaded_at FROM cur
+"""
+
+LOAD_STREAM_DAILY_ENERGY_SQL = "WITH " + CURRENT_LOAD_CTE + """
+SELECT area, scenario_code, end_use, CAST(ts AS DATE) AS day, sum(value_mwh) AS energy_mwh,
+       CAST(count(*) AS INTEGER) AS hours
+FROM cur GROUP BY area, scenario_code, end_use, CAST(ts AS DATE)
+"""

@@ -54,17 +54,27 @@ def duckdb_rows(base: str, sql: str) -> list[tuple]:
 
 
 def _norm(value):
-    if isinstance(value, float):
-        if math.isnan(value):
-            return None
-        return round(value, 6)
+    if isinstance(value, float) and math.isnan(value):
+        return None
     if isinstance(value, (list, tuple)):
         return tuple(_norm(v) for v in value)
     return value
 
 
 def _sort_key(row):
-    return tuple((v is None, str(v)) for v in row)
+    exact = tuple((v is None, str(v)) for v in row if not isinstance(v, float))
+    approx = tuple(round(v, 3) for v in row if isinstance(v, float))
+    return exact + approx
+
+
+def _close(x, y, rel):
+    if isinstance(x, float) and isinstance(y, (float, int)) and not isinstance(y, bool):
+        return math.isclose(x, float(y), rel_tol=rel, abs_tol=1e-6)
+    if isinstance(y, float) and isinstance(x, (float, int)) and not isinstance(x, bool):
+        return math.isclose(float(x), y, rel_tol=rel, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    return x == y
 
 
 def assert_same_rows(spark_rows, oracle_rows, rel=1e-9):
@@ -74,8 +84,4 @@ def assert_same_rows(spark_rows, oracle_rows, rel=1e-9):
     assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
     for a, b in zip(left, right):
         assert len(a) == len(b)
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (a, b)
-            else:
-                assert x == y, (a, b)
+        assert all(_close(x, y, rel) for x, y in zip(a, b)), (a, b)
