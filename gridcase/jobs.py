@@ -16,7 +16,9 @@ from gridcase.plans import catalog as ct
 from gridcase.plans import checks as ck
 from gridcase.plans import demand as dm
 from gridcase.plans import ingest as ig
-from gridcase.session import scratch_folder
+from gridcase.plans import setup as su
+from gridcase.session import checkpoint_dir, scratch_folder
+from gridcase.sources import files
 from gridcase.sources.tables import Tables
 from gridcase.sources.xml_exports import shred_exports
 
@@ -373,6 +375,12 @@ def solution_catalog(spark: SparkSession, base: str) -> DataFrame:
                                t.model_exports)
 
 
+def generator_parameters(spark: SparkSession, base: str) -> DataFrame:
+    """Parameters of the technology dimension attached to every declared generator and battery."""
+    t = Tables(spark, base)
+    return ct.catalog_parameters(t.mapping_rules, t.regional_shares, t.tech_dimension)
+
+
 # ---- calendar ---------------------------------------------------------------
 
 def calendar_attributes(spark: SparkSession, base: str) -> DataFrame:
@@ -418,3 +426,83 @@ def load_stream_daily_energy(spark: SparkSession, base: str) -> DataFrame:
     stream = st.read_load_stream(spark, base, file_glob="hourly_load.parquet")
     st.start_daily_energy(stream, f"{folder}/table", f"{folder}/progress").awaitTermination()
     return st.daily_from_versions(spark, f"{folder}/table")
+
+
+# ---- whole jobs -----------------------------------------------------------------
+
+def run_capacity_setup(spark: SparkSession, base: str, folder: str) -> DataFrame:
+    """Write regional capacity and efficiency per portfolio and the comparison per area.
+
+    Returns the number of lines written per output and portfolio (or area).
+    """
+    checkpoint_dir(spark)
+    t = Tables(spark, base)
+    outputs = su.capacity_outputs(t.portfolios, t.scenario_facts, t.mapping_rules,
+                                  t.tech_shares, t.tech_dimension, t.regional_shares)
+    return su.written_files(spark, su.write_capacity_setup(outputs, folder))
+
+
+def capacity_setup(spark: SparkSession, base: str) -> DataFrame:
+    """The whole capacity job, written to a new folder below the checkpoint folder."""
+    return run_capacity_setup(spark, base, scratch_folder(spark, "capacity-setup"))
+
+
+def run_demand_setup(spark: SparkSession, base: str, folder: str) -> DataFrame:
+    """Write every demand file of every portfolio below ``folder``.
+
+    Returns the number of lines written per output and portfolio.
+    """
+    checkpoint_dir(spark)
+    t = Tables(spark, base)
+    outputs = su.demand_outputs(t.hourly_load, t.portfolios, t.flex_index, t.demand_shares)
+    return su.written_files(spark, su.write_demand_setup(outputs, folder))
+
+
+def demand_setup(spark: SparkSession, base: str) -> DataFrame:
+    """The whole demand job, written to a new folder below the checkpoint folder."""
+    return run_demand_setup(spark, base, scratch_folder(spark, "demand-setup"))
+
+
+# ---- writers of single outputs ------------------------------------------------------
+
+def write_regional_capacity(spark: SparkSession, base: str, folder: str) -> None:
+    """One regional capacity CSV file per portfolio."""
+    files.write_table(regional_capacity(spark, base), folder, ["portfolio_id"])
+
+
+def write_capacity_comparison(spark: SparkSession, base: str, folder: str) -> None:
+    """One wide CSV file per area: object name, then one column per portfolio name."""
+    t = Tables(spark, base)
+    names = t.portfolios.select("portfolio_id", t.portfolios["name"].alias("portfolio"))
+    rows = capacity_comparison(spark, base).join(names, "portfolio_id")
+    files.write_wide(rows, folder, ["area"], "name", "name", "portfolio", "capacity_mw",
+                     label_header="name", drop_nulls=False)
+
+
+def write_load_profiles(spark: SparkSession, base: str, folder: str) -> None:
+    """One wide profile file per portfolio and kind (total, native, shift, shed)."""
+    su.write_load_profiles(load_profile_export(spark, base), folder)
+
+
+def write_export_objects(spark: SparkSession, base: str, path: str) -> None:
+    """The object table of all exports as Parquet, one folder per area."""
+    files.write_table(export_objects(spark, base), path, ["area"], fmt="parquet")
+
+
+def write_export_subset(spark: SparkSession, base: str, folder: str, names=None) -> None:
+    """One XML document per export holding the chosen generators (default: onshore wind)."""
+    from gridcase.sources.xml_exports import write_documents
+    exports = Tables(spark, base).model_exports
+    chosen = names if names is not None else subset_names(exports)
+    write_documents(ct.export_subset_documents(exports, chosen), folder)
+
+
+def write_load_ingest(spark: SparkSession, base: str, clean_path: str,
+                      quarantine_path: str) -> None:
+    """Clean hourly table partitioned by area, and the quarantine table with reasons."""
+    ig.write_load_ingest(spark, Tables(spark, base).hourly_load, clean_path, quarantine_path)
+
+
+def upsert_facts(spark: SparkSession, base: str, table_path: str) -> DataFrame:
+    """Merge the statistics of ``base`` into the current facts table at ``table_path``."""
+    return ig.upsert_facts(spark, Tables(spark, base).scenario_facts, table_path)

@@ -363,32 +363,116 @@ def residual_hydro_allocation(portfolios, scenario_facts, mapping_rules, tech_sh
 
 # ---- workbook capacity sheets --------------------------------------------------
 
-def labelled_capacity(sheet: DataFrame, labels: DataFrame, year: int,
-                      category: str = "Capacity") -> DataFrame:
-    """One year's technology capacity from a labelled capacity sheet.
+SHEET_KEYS = ("capacity_sheet", "label", "technology")
+
+
+def workbook_cases(portfolios: DataFrame) -> DataFrame:
+    """Portfolios whose capacity comes from a labelled capacity sheet."""
+    return (portfolios.where((F.col("setup_method") == "workbook")
+                             & F.col("capacity_sheet").isNotNull())
+            .select("portfolio_id", "capacity_sheet", "year"))
 
-    ``sheet`` is long: (label, technology, year, value); technology names
-    are cleaned (brackets removed, spaces to underscores).  Row labels match
-    ``labels`` (label, category) case-sensitively and only ``category`` rows
-    are kept.
+
+def sheet_rows(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Labelled sheet rows of each workbook portfolio's year, with their category.
+
+    ``sheet`` is wide as delivered: ``capacity_sheet``, ``label`` (the row
+    label), ``technology`` (raw text) and one column per year named by the
+    year.  ``labels`` maps ``label`` to ``category``; labels match
+    case-sensitively.  Technology names are cleaned (brackets removed,
+    spaces to underscores).  Columns: portfolio_id, technology, category,
+    value (as delivered, GW).
     """
     from gridcase.functions.labels import clean_label
-    matched = sheet.join(labels, "label").where(F.col("category") == category)
-    return (matched.where(F.col("year") == year)
-            .select(clean_label("technology").alias("technology"), "value"))
+    years = [c for c in sheet.columns if c.isdigit()]
+    long = (sheet.unpivot(list(SHEET_KEYS), years, "year", "value")
+            .withColumn("year", F.col("year").cast("int")))
+    cases = broadcast_if_small(workbook_cases(portfolios))
+    return (long.join(broadcast_if_small(labels.select("label", "category").distinct()), "label")
+            .join(cases, ["capacity_sheet", "year"])
+            .select("portfolio_id", clean_label("technology").alias("technology"), "category",
+                    "value"))
+
 
+def labelled_capacity(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame,
+                      category: str = "Capacity") -> DataFrame:
+    """One year's technology capacity in MW from each workbook portfolio's sheet.
+
+    Keeps the rows whose label maps to ``category`` and converts GW to MW.
+    Columns: portfolio_id, technology, capacity_mw.
+    """
+    rows = sheet_rows(sheet, labels, portfolios).where(F.col("category") == category)
+    return rows.select("portfolio_id", "technology",
+                       (F.col("value") * F.lit(1000.0)).alias("capacity_mw"))
 
-def collapse_category(df: DataFrame, prefix: str, name: str, keys: Sequence[str] = (),
-                      technology: str = "technology", value: str = "value") -> DataFrame:
-    """Append one row ``name`` holding the sum of rows whose technology starts with ``prefix``.
 
-    The appended value is 0 when there are no such rows.
+def collapse_category(rows: DataFrame, cases: DataFrame, member: str, name: str,
+                      keep: str = "Capacity", value: str = "value") -> DataFrame:
+    """Rows of category ``keep`` plus, per case, one row ``name`` summing category ``member``.
+
+    The appended row is 0 when a case has no ``member`` rows (or only null
+    values).  Columns: portfolio_id, technology, ``value``.
+    """
+    kept = rows.where(F.col("category") == keep).select("portfolio_id", "technology", value)
+    sums = (rows.where(F.col("category") == member).groupBy("portfolio_id")
+            .agg(F.sum(value).alias("_sum")))
+    total = (cases.select("portfolio_id").join(sums, "portfolio_id", "left")
+             .select("portfolio_id", F.lit(name).alias("technology"),
+                     F.coalesce(F.col("_sum"), F.lit(0.0)).alias(value)))
+    return kept.unionByName(total)
+
+
+def workbook_capacity(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame,
+                      battery_category: str = "Battery_Capacity",
+                      battery: str = "Battery") -> DataFrame:
+    """Capacity in MW of each workbook portfolio: its plant rows plus one battery row."""
+    rows = sheet_rows(sheet, labels, portfolios)
+    out = collapse_category(rows, workbook_cases(portfolios), battery_category, battery)
+    return out.select("portfolio_id", "technology",
+                      (F.col("value") * F.lit(1000.0)).alias("capacity_mw"))
+
+
+# ---- limits and firm capacity -----------------------------------------------------
+
+def attach_max_capacity(regional: DataFrame, limits: DataFrame,
+                        keys: Sequence[str] = ("area", "technology")) -> DataFrame:
+    """Align regional capacity with a technology-by-region maximum capacity matrix.
+
+    ``limits`` is wide: ``keys`` and one column per region holding the
+    maximum capacity in MW.  It is unpivoted, named ``{technology}_{region}``
+    and full-joined to ``regional`` (area, portfolio_id, name, value_mw) on
+    (area, name): a name with a limit but no capacity keeps its limit with a
+    null portfolio; a name without a limit gets a null limit.
+    """
+    regions = [c for c in limits.columns if c not in keys]
+    long = (limits.unpivot(list(keys), regions, "region", "max_capacity_mw")
+            .where(F.col("max_capacity_mw").isNotNull())
+            .select("area", object_name("technology", "region").alias("name"),
+                    "max_capacity_mw"))
+    return (regional.where(F.col("name").isNotNull())
+            .select("area", "portfolio_id", "name", "value_mw")
+            .join(long, ["area", "name"], "full")
+            .select("area", "name", "portfolio_id", "value_mw", "max_capacity_mw"))
+
+
+def firm_capacity(regional: DataFrame, tech_dimension: DataFrame, contributions: DataFrame,
+                  by: str = "category") -> DataFrame:
+    """Firm capacity per portfolio, region and ``by``: sum of capacity times contribution.
+
+    Regional rows (portfolio_id, technology, region, value_mw) are matched to
+    the dimension's ``by`` attribute and to ``contributions`` (technology,
+    contribution) with inner joins, so technologies missing from either are
+    left out, as they contribute nothing firm.
     """
-    member = F.col(technology).startswith(prefix)
-    total = (df.groupBy(*keys).agg(F.coalesce(F.sum(F.when(member, F.col(value))), F.lit(0.0))
-                                   .alias(value))
-             .withColumn(technology, F.lit(name)))
-    return df.unionByName(total.select(*df.columns))
+    dim = broadcast_if_small(tech_dimension.select("technology", F.col(by).alias("group"))
+                             .distinct())
+    contrib = broadcast_if_small(contributions.select("technology", "contribution").distinct())
+    rows = (regional.where(F.col("region").isNotNull())
+            .join(dim, "technology").join(contrib, "technology"))
+    return (rows.groupBy("portfolio_id", "region", "group")
+            .agg(F.coalesce(F.sum(F.col("value_mw") * F.col("contribution")), F.lit(0.0))
+                 .alias("firm_mw"))
+            .withColumnRenamed("group", by))
 
 
 # ---- SQL statements of the same results (DuckDB dialect) --------------------

@@ -382,6 +382,34 @@ def generator_parameters(catalog: DataFrame, parameters: DataFrame, key: str = "
     return gens.join(broadcast_if_small(parameters), key, "left")
 
 
+# Numeric attributes of the technology dimension that are model properties.
+TECHNOLOGY_PARAMETERS = ("inertia_low", "inertia_high", "storage_hours")
+
+
+def technology_parameters(tech_dimension: DataFrame,
+                          columns: Sequence[str] = TECHNOLOGY_PARAMETERS) -> DataFrame:
+    """Long parameter table (technology, parameter, value) from the dimension's numeric columns.
+
+    Null values are left out; repeated dimension rows give one row.
+    """
+    long = tech_dimension.unpivot(["technology"], list(columns), "parameter", "value")
+    return long.where(F.col("value").isNotNull()).distinct()
+
+
+def catalog_parameters(mapping_rules: DataFrame, regional_shares: DataFrame,
+                       tech_dimension: DataFrame) -> DataFrame:
+    """Parameters of every generator and battery of the declared generator catalog.
+
+    One row per catalog object and parameter: area, name, technology,
+    region, object_type, parameter, value.  An object whose technology has
+    no parameter keeps one row with null parameter and value.
+    """
+    catalog = generator_catalog(mapping_rules, regional_shares, tech_dimension) \
+        .select("area", "name", "technology", "region", "object_type")
+    return generator_parameters(catalog, technology_parameters(tech_dimension)) \
+        .select("area", "name", "technology", "region", "object_type", "parameter", "value")
+
+
 def _conform(df: DataFrame, extra: dict | None = None) -> DataFrame:
     cols = {c for c in df.columns}
     exprs = [F.col("area")]

@@ -348,6 +348,11 @@ def regional_series_fill(hourly_load: DataFrame, demand_shares: DataFrame) -> Da
 def demand_outputs(hourly_load, portfolios, flex_index, demand_shares) -> dict[str, DataFrame]:
     """Every demand output of the whole job, from one shared allocation."""
     load = allocated_load(hourly_load, portfolios, flex_index, demand_shares)
+    return demand_outputs_from(load, flex_index)
+
+
+def demand_outputs_from(load: DataFrame, flex_index: DataFrame) -> dict[str, DataFrame]:
+    """Every demand output derived from an allocated load (see :func:`allocated_load`)."""
     return {
         "total_load": total_load_from(load),
         "native_load": native_load_from(load, flex_index),

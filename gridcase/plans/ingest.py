@@ -99,30 +99,49 @@ def facts_current(scenario_facts: DataFrame) -> DataFrame:
     return facts_versions(scenario_facts).select(*FACT_KEY, "scenario", "value", "fact_id")
 
 
-def upsert_facts(spark: SparkSession, incoming: DataFrame, table_path: str,
-                 staging_path: str) -> DataFrame:
+def current_facts_version(spark: SparkSession, table_path: str) -> str | None:
+    """The committed snapshot version of the facts table, or None when nothing is committed."""
+    try:
+        commits = spark.read.schema("version string").parquet(f"{table_path}/commits")
+        row = commits.agg(F.max("version").alias("v")).first()
+    except Exception:  # no commit folder yet: the table does not exist
+        return None
+    return row["v"] if row else None
+
+
+def read_current_facts(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The committed facts table, or None when nothing is committed yet."""
+    version = current_facts_version(spark, table_path)
+    if version is None:
+        return None
+    return spark.read.parquet(f"{table_path}/snapshots/v={version}")
+
+
+def upsert_facts(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
     """Merge new statistics into the current facts table at ``table_path``.
 
-    The merged table is first written in full to ``staging_path`` (a new,
-    empty folder for this run) and only then copied over the target.  A stop
-    before the copy leaves the old table untouched; a stop during the copy is
-    repaired by running again, because the merge is idempotent: merging the
-    same rows twice, or in another order, gives the same table.
+    The table is a folder of immutable snapshots plus a commit log: the
+    merged table is written in full as a new snapshot, and only after that
+    write has succeeded is its version appended to ``commits``.  Readers
+    take the newest committed version, so a run stopped at any point leaves
+    the previous table readable and complete; the next run merges again.
+    The merge is idempotent: merging the same rows twice, or in another
+    order, gives the same table.
     """
+    import time
+    import uuid
     new = facts_versions(incoming)
-    try:
-        existing = spark.read.parquet(table_path)
-        existing.schema  # resolves the files, fails when there is no table yet
-    except Exception:
-        existing = None
+    existing = read_current_facts(spark, table_path)
     if existing is not None:
         both = existing.select(*new.columns).unionByName(new)
         merged = latest_version(both, FACT_KEY, ["loaded_at", "fact_id"], ["scenario", "value"])
     else:
         merged = new
-    merged.write.mode("overwrite").parquet(staging_path)
-    spark.read.parquet(staging_path).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    merged.write.mode("errorifexists").parquet(f"{table_path}/snapshots/v={version}")
+    (spark.createDataFrame([(version,)], "version string").coalesce(1)
+     .write.mode("append").parquet(f"{table_path}/commits"))
+    return read_current_facts(spark, table_path)
 
 
 # ---- SQL statements of the same results (DuckDB dialect) --------------------

@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -41,15 +42,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     missing.  Only a local-mode session, where every task runs on this
     machine, gets a fresh temporary folder when the setting is absent.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not value:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         import tempfile
         value = tempfile.mkdtemp(prefix="gridcase-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", value)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(value)
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(value)
     return value
 
 

@@ -26,9 +26,7 @@ def spark() -> SparkSession:
                             extra={"spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="gridcase-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="gridcase-ckpt-"))
     yield session
 
 
