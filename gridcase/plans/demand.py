@@ -121,14 +121,16 @@ def regional_demand(hourly_load, portfolios, flex_index, demand_shares) -> DataF
         .select("portfolio_id", "ts", "region", "end_use", "load_mw")
 
 
-def _total(load: DataFrame) -> DataFrame:
+def hourly_total(load: DataFrame) -> DataFrame:
+    """Rounded hourly total per portfolio and region (internal keys kept)."""
     return (load.groupBy(*HOUR_KEYS, "region")
             .agg(round_half_even(F.coalesce(F.sum("load_mw"), F.lit(0.0)), 2).alias("total_mw")))
 
 
-def total_load_from(load: DataFrame) -> DataFrame:
+def total_load_from(load: DataFrame, total: DataFrame | None = None) -> DataFrame:
     """Hourly total per portfolio and region, rounded half to even to 2 decimals."""
-    return _total(load).select("portfolio_id", "ts", hour_pattern("ts").alias("pattern"),
+    total = hourly_total(load) if total is None else total
+    return total.select("portfolio_id", "ts", hour_pattern("ts").alias("pattern"),
                                "region", "total_mw")
 
 
@@ -160,33 +162,39 @@ def sheddable_hourly(load: DataFrame, flex_index: DataFrame) -> DataFrame:
     return _flex_load(load, flex_index, "shed")
 
 
-def shiftable_load_from(load, flex_index) -> DataFrame:
-    return shiftable_hourly(load, flex_index).select(
+def shiftable_load_from(load, flex_index, shift: DataFrame | None = None) -> DataFrame:
+    shift = shiftable_hourly(load, flex_index) if shift is None else shift
+    return shift.select(
         "portfolio_id", "ts", "region", "shift_header", "name", "shift_mw")
 
 
-def sheddable_load_from(load, flex_index) -> DataFrame:
-    return sheddable_hourly(load, flex_index).select(
+def sheddable_load_from(load, flex_index, shed: DataFrame | None = None) -> DataFrame:
+    shed = sheddable_hourly(load, flex_index) if shed is None else shed
+    return shed.select(
         "portfolio_id", "ts", "region", "shed_header", "name", "shed_mw")
 
 
-def native_load_from(load: DataFrame, flex_index: DataFrame) -> DataFrame:
+def native_load_from(load: DataFrame, flex_index: DataFrame, shift: DataFrame | None = None,
+                     total: DataFrame | None = None) -> DataFrame:
     """Rounded total minus unrounded shiftable load; 0 is subtracted where there is none.
 
     Both sides group by keys within the partitioning of the dedup, so the
     join is co-partitioned and adds no shuffle.
     """
-    shift = (shiftable_hourly(load, flex_index).groupBy(*HOUR_KEYS, "region")
-             .agg(F.sum("shift_mw").alias("_shift")))
-    return (_total(load).join(shift, HOUR_KEYS + ["region"], "left")
+    shift = shiftable_hourly(load, flex_index) if shift is None else shift
+    total = hourly_total(load) if total is None else total
+    shift = shift.groupBy(*HOUR_KEYS, "region").agg(F.sum("shift_mw").alias("_shift"))
+    return (total.join(shift, HOUR_KEYS + ["region"], "left")
             .select("portfolio_id", "ts", hour_pattern("ts").alias("pattern"), "region",
                     (F.col("total_mw") - F.coalesce(F.col("_shift"), F.lit(0.0)))
                     .alias("native_mw")))
 
 
-def daily_shift_limits_from(load: DataFrame, flex_index: DataFrame) -> DataFrame:
+def daily_shift_limits_from(load: DataFrame, flex_index: DataFrame,
+                            shift: DataFrame | None = None) -> DataFrame:
     """Daily energy of each shift object in GWh from its rounded hourly values, dense over days."""
-    hourly = (shiftable_hourly(load, flex_index)
+    shift = shiftable_hourly(load, flex_index) if shift is None else shift
+    hourly = (shift
               .select("portfolio_id", "name", F.to_date("ts").alias("day"),
                       round_half_even(F.col("shift_mw"), 2).alias("shift_mw")))
     daily = dense_daily(hourly, ["portfolio_id", "name"], "day", "shift_mw", "_sum")
@@ -199,22 +207,26 @@ def _shift_classes(flex_index: DataFrame) -> DataFrame:
                        .select(F.col("header").alias("shift_header"), "max_scale", "max_shift"))
 
 
-def bid_quantities_from(load: DataFrame, flex_index: DataFrame) -> DataFrame:
+def bid_quantities_from(load: DataFrame, flex_index: DataFrame,
+                        shift: DataFrame | None = None) -> DataFrame:
     """Peak of shift_mw * max_scale per shift object, over all hours."""
+    shift = shiftable_hourly(load, flex_index) if shift is None else shift
     classes = _shift_classes(flex_index).where(F.col("max_scale").isNotNull())
-    return (shiftable_hourly(load, flex_index).join(classes, "shift_header")
+    return (shift.join(classes, "shift_header")
             .groupBy("portfolio_id", "name")
             .agg(F.max(F.col("shift_mw") * F.col("max_scale")).alias("bid_mw")))
 
 
-def shift_bounds_from(load: DataFrame, flex_index: DataFrame) -> DataFrame:
+def shift_bounds_from(load: DataFrame, flex_index: DataFrame,
+                      shift: DataFrame | None = None) -> DataFrame:
     """Upper and lower shift bounds per region and whole shift duration in hours.
 
     Classes of equal duration combine by maximum, not by sum.
     """
     classes = (_shift_classes(flex_index).where(F.col("max_shift").isNotNull())
                .withColumn("hours", F.col("max_shift").cast("int")))
-    peaks = (shiftable_hourly(load, flex_index).join(classes, "shift_header")
+    shift = shiftable_hourly(load, flex_index) if shift is None else shift
+    peaks = (shift.join(classes, "shift_header")
              .groupBy("portfolio_id", "region", "hours")
              .agg(F.max(F.col("shift_mw") * F.col("max_shift")).alias("bound")))
     prefix = F.concat(F.col("region"), F.lit("_"))
@@ -228,18 +240,22 @@ def shift_bounds_from(load: DataFrame, flex_index: DataFrame) -> DataFrame:
 
 
 def aluminium_energy_limit_from(load: DataFrame, flex_index: DataFrame,
-                                header: str = ALUMINIUM_HEADER) -> DataFrame:
+                                header: str = ALUMINIUM_HEADER,
+                                shift: DataFrame | None = None) -> DataFrame:
     """Annual energy (GWh) of each object of the aluminium shift class."""
-    return (shiftable_hourly(load, flex_index).where(F.col("shift_header") == header)
+    shift = shiftable_hourly(load, flex_index) if shift is None else shift
+    return (shift.where(F.col("shift_header") == header)
             .groupBy("portfolio_id", "name")
             .agg((F.sum("shift_mw") / F.lit(1000.0)).alias("limit_gwh")))
 
 
-def shed_units_from(load: DataFrame, flex_index: DataFrame) -> DataFrame:
+def shed_units_from(load: DataFrame, flex_index: DataFrame,
+                    shed: DataFrame | None = None) -> DataFrame:
     """Number of shed units per shed object: peak / approx_unit, half to even, at least 1."""
     classes = F.broadcast(header_limits(flex_index).where(F.col("kind") == "shed")
                           .select(F.col("header").alias("shed_header"), "approx_unit"))
-    peaks = (sheddable_hourly(load, flex_index).groupBy("portfolio_id", "name", "shed_header")
+    shed = sheddable_hourly(load, flex_index) if shed is None else shed
+    peaks = (shed.groupBy("portfolio_id", "name", "shed_header")
              .agg(F.max("shed_mw").alias("peak_mw")))
     ratio = F.rint(F.try_divide(F.col("peak_mw"), F.col("approx_unit")))
     units = (F.when(F.col("approx_unit").isNull() | (F.col("approx_unit") == 0),
@@ -250,9 +266,10 @@ def shed_units_from(load: DataFrame, flex_index: DataFrame) -> DataFrame:
             .select("portfolio_id", "name", "peak_mw", units.alias("units")))
 
 
-def shed_unit_size_from(load: DataFrame, flex_index: DataFrame) -> DataFrame:
+def shed_unit_size_from(load: DataFrame, flex_index: DataFrame,
+                        shed: DataFrame | None = None) -> DataFrame:
     """Capacity of one shed unit: peak / units, 0 for no units, null when units is null."""
-    units = shed_units_from(load, flex_index)
+    units = shed_units_from(load, flex_index, shed)
     return units.select("portfolio_id", "name",
                         safe_ratio(F.col("peak_mw"), F.col("units")).alias("unit_mw"))
 
@@ -351,20 +368,27 @@ def demand_outputs(hourly_load, portfolios, flex_index, demand_shares) -> dict[s
     return demand_outputs_from(load, flex_index)
 
 
-def demand_outputs_from(load: DataFrame, flex_index: DataFrame) -> dict[str, DataFrame]:
-    """Every demand output derived from an allocated load (see :func:`allocated_load`)."""
+def demand_outputs_from(load: DataFrame, flex_index: DataFrame, total: DataFrame | None = None,
+                        shift: DataFrame | None = None,
+                        shed: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Every demand output derived from an allocated load (see :func:`allocated_load`).
+
+    ``total``, ``shift`` and ``shed`` may be given precomputed (the hourly
+    aggregates of :func:`hourly_total`, :func:`shiftable_hourly` and
+    :func:`sheddable_hourly`), so that outputs sharing them read them once.
+    """
     return {
-        "total_load": total_load_from(load),
-        "native_load": native_load_from(load, flex_index),
+        "total_load": total_load_from(load, total),
+        "native_load": native_load_from(load, flex_index, shift, total),
         "end_use_load": end_use_load_from(load),
-        "shiftable_load": shiftable_load_from(load, flex_index),
-        "sheddable_load": sheddable_load_from(load, flex_index),
-        "daily_shift_limits": daily_shift_limits_from(load, flex_index),
-        "bid_quantities": bid_quantities_from(load, flex_index),
-        "shift_bounds": shift_bounds_from(load, flex_index),
-        "aluminium_energy_limit": aluminium_energy_limit_from(load, flex_index),
-        "shed_units": shed_units_from(load, flex_index),
-        "shed_unit_size": shed_unit_size_from(load, flex_index),
+        "shiftable_load": shiftable_load_from(load, flex_index, shift),
+        "sheddable_load": sheddable_load_from(load, flex_index, shed),
+        "daily_shift_limits": daily_shift_limits_from(load, flex_index, shift),
+        "bid_quantities": bid_quantities_from(load, flex_index, shift),
+        "shift_bounds": shift_bounds_from(load, flex_index, shift),
+        "aluminium_energy_limit": aluminium_energy_limit_from(load, flex_index, shift=shift),
+        "shed_units": shed_units_from(load, flex_index, shed),
+        "shed_unit_size": shed_unit_size_from(load, flex_index, shed),
     }
 
 

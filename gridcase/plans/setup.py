@@ -48,70 +48,90 @@ def capacity_outputs(portfolios, scenario_facts, mapping_rules, tech_shares, tec
 
 def write_capacity_setup(outputs: dict[str, DataFrame], folder: str) -> dict[str, tuple]:
     """Write the capacity outputs below ``folder``; returns each output's path and group."""
-    done = {}
-    path = f"{folder}/regional_capacity"
-    files.write_table(outputs["regional_capacity"], path, PORTFOLIO)
-    done["regional_capacity"] = (path, "portfolio_id")
-    path = f"{folder}/technology_efficiency"
-    files.write_table(outputs["technology_efficiency"], path, PORTFOLIO)
-    done["technology_efficiency"] = (path, "portfolio_id")
-    path = f"{folder}/capacity_comparison"
-    files.write_wide(outputs["capacity_comparison"], path, ["area"], "name", "name",
-                     "portfolio", "capacity_mw", label_header="name", drop_nulls=False)
-    done["capacity_comparison"] = (path, "area")
-    return done
+    run_all([
+        lambda: files.write_table(outputs["regional_capacity"], f"{folder}/regional_capacity",
+                                  PORTFOLIO),
+        lambda: files.write_table(outputs["technology_efficiency"],
+                                  f"{folder}/technology_efficiency", PORTFOLIO),
+        lambda: files.write_wide(outputs["capacity_comparison"], f"{folder}/capacity_comparison",
+                                 ["area"], "name", "name", "portfolio", "capacity_mw",
+                                 label_header="name", drop_nulls=False),
+    ], 3)
+    return {"regional_capacity": (f"{folder}/regional_capacity", "portfolio_id"),
+            "technology_efficiency": (f"{folder}/technology_efficiency", "portfolio_id"),
+            "capacity_comparison": (f"{folder}/capacity_comparison", "area")}
 
 
 # ---- demand -----------------------------------------------------------------
 
 def demand_outputs(hourly_load, portfolios, flex_index, demand_shares) -> dict[str, DataFrame]:
-    """Every demand output, all derived from one checkpointed regional allocation."""
+    """Every demand output from one checkpointed regional allocation.
+
+    The allocation and its three hourly aggregates that several files share
+    (total, shiftable and sheddable load per region) are each computed once
+    and checkpointed; every file is then derived from them.
+    """
+    from concurrent.futures import ThreadPoolExecutor
     load = dm.allocated_load(hourly_load, portfolios, flex_index, demand_shares).checkpoint()
-    return dm.demand_outputs_from(load, flex_index)
+    parts = [dm.hourly_total(load), dm.shiftable_hourly(load, flex_index),
+             dm.sheddable_hourly(load, flex_index)]
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        total, shift, shed = pool.map(lambda df: df.checkpoint(), parts)
+    return dm.demand_outputs_from(load, flex_index, total, shift, shed)
 
 
-def write_demand_setup(outputs: dict[str, DataFrame], folder: str) -> dict[str, tuple]:
+def write_demand_setup(outputs: dict[str, DataFrame], folder: str,
+                       parallel_writes: int = 4) -> dict[str, tuple]:
     """Write the demand files of every portfolio below ``folder``.
 
     Profiles (one wide file per portfolio, rows in time order): total,
     native, shiftable (rounded to 2 places), sheddable, the end-use check
     (with its timestamp) and the daily shift limits.  Properties
     (``NAME, pattern, 1``): bid quantities, shift bounds, shed units, shed
-    unit sizes and the aluminium annual limit.
+    unit sizes and the aluminium annual limit.  The files are independent,
+    so up to ``parallel_writes`` of their Spark jobs run at the same time.
     """
-    done = {}
-
-    def profile(name, df, label, column, value, **options):
-        path = f"{folder}/{name}"
-        files.write_wide(df, path, PORTFOLIO, "ts", label, column, value, **options)
-        done[name] = (path, "portfolio_id")
-
-    def prop(name, df, value):
-        path = f"{folder}/{name}"
-        files.write_properties(df, path, PORTFOLIO, "name", value)
-        done[name] = (path, "portfolio_id")
-
-    profile("total_load", outputs["total_load"], "pattern", "region", "total_mw")
-    profile("native_load", outputs["native_load"], "pattern", "region", "native_mw")
     shift = outputs["shiftable_load"].withColumn("pattern", hour_pattern("ts")) \
         .withColumn("shift_mw", round_half_even(F.col("shift_mw"), 2))
-    profile("DSM_shift", shift, "pattern", "name", "shift_mw")
     shed = outputs["sheddable_load"].withColumn("pattern", hour_pattern("ts"))
-    profile("DSM_shed", shed, "pattern", "name", "shed_mw")
     check = outputs["end_use_load"].withColumn("pattern", hour_pattern("ts"))
-    profile("end_use_load_check", check, "pattern", "end_use", "load_mw",
-            extra_label="datetime")
     limits = outputs["daily_shift_limits"].withColumnRenamed("day", "ts")
-    path = f"{folder}/DSM_dayLimits"
-    files.write_wide(limits, path, PORTFOLIO, "ts", "pattern", "name", "limit_gwh",
-                     label_header="Pattern", drop_nulls=False)
-    done["DSM_dayLimits"] = (path, "portfolio_id")
-    prop("DSM_bidQuantities", outputs["bid_quantities"], "bid_mw")
-    prop("DSM_MaxShift", outputs["shift_bounds"], "value_mw")
-    prop("Al_AnnualLim", outputs["aluminium_energy_limit"], "limit_gwh")
-    prop("shed_units", outputs["shed_units"], "units")
-    prop("shed_max_cap", outputs["shed_unit_size"], "unit_mw")
-    return done
+    profiles = {
+        "total_load": (outputs["total_load"], "pattern", "region", "total_mw", {}),
+        "native_load": (outputs["native_load"], "pattern", "region", "native_mw", {}),
+        "DSM_shift": (shift, "pattern", "name", "shift_mw", {}),
+        "DSM_shed": (shed, "pattern", "name", "shed_mw", {}),
+        "end_use_load_check": (check, "pattern", "end_use", "load_mw",
+                               {"extra_label": "datetime"}),
+        "DSM_dayLimits": (limits, "pattern", "name", "limit_gwh",
+                          {"label_header": "Pattern", "drop_nulls": False}),
+    }
+    properties = {
+        "DSM_bidQuantities": (outputs["bid_quantities"], "bid_mw"),
+        "DSM_MaxShift": (outputs["shift_bounds"], "value_mw"),
+        "Al_AnnualLim": (outputs["aluminium_energy_limit"], "limit_gwh"),
+        "shed_units": (outputs["shed_units"], "units"),
+        "shed_max_cap": (outputs["shed_unit_size"], "unit_mw"),
+    }
+    writes = []
+    for name, (df, label, column, value, options) in profiles.items():
+        writes.append(lambda df=df, name=name, label=label, column=column, value=value,
+                      options=options: files.write_wide(
+                          df, f"{folder}/{name}", PORTFOLIO, "ts", label, column, value,
+                          **options))
+    for name, (df, value) in properties.items():
+        writes.append(lambda df=df, name=name, value=value: files.write_properties(
+            df, f"{folder}/{name}", PORTFOLIO, "name", value))
+    run_all(writes, parallel_writes)
+    return {name: (f"{folder}/{name}", "portfolio_id") for name in [*profiles, *properties]}
+
+
+def run_all(writes, parallel: int) -> None:
+    """Run independent write actions, ``parallel`` at a time; re-raise the first failure."""
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(w) for w in writes]:
+            future.result()
 
 
 def write_load_profiles(profiles_long: DataFrame, folder: str) -> None:
