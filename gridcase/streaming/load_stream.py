@@ -10,11 +10,11 @@ current while corrections keep arriving:
   table is the latest version of each key over all batches
   (:func:`current_from_versions`), which makes the result independent of
   arrival order and batch boundaries.
-* :func:`start_daily_energy` keeps, per (area, scenario, end use, day), the
-  current version of each hour in Spark's state store
+* :func:`start_daily_energy` keeps, per (area, scenario, day), the current
+  version of each end use's hours in Spark's state store
   (``applyInPandasWithState``), so a late correction replaces the hour it
-  corrects and the day's total is re-emitted.  Emitted day totals are
-  versioned the same way.
+  corrects and the day totals of the touched end uses are re-emitted.
+  Emitted day totals are versioned the same way.
 
 Progress lives in the checkpoint folder of each query; restarting a query
 with the same folders resumes where it stopped.
@@ -84,34 +84,46 @@ def current_from_versions(spark: SparkSession, target: str) -> DataFrame:
 
 # ---- daily energy ---------------------------------------------------------------
 
-STATE_SCHEMA = ("hours array<long>, loaded array<long>, readings array<long>, "
-                "values array<double>")
+STATE_SCHEMA = ("end_uses array<string>, hours array<long>, loaded array<long>, "
+                "readings array<long>, values array<double>")
 DAY_SCHEMA = ("area string, scenario_code string, end_use string, day date, "
               "energy_mwh double, hours int")
+# State is kept per (area, scenario, day): one group holds at most 24 hours (25 on a
+# clock change) of each end use of one series, so no group grows with the data.
+STATE_KEY = ["area", "scenario_code", "day"]
+_VERSION = ["end_use", "hour_us", "loaded_us", "reading_id"]
 
 
 def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold new hourly versions of one day into its state and emit the day's total."""
-    current: dict[int, tuple[int, int, float | None]] = {}
+    """Fold new hourly versions of one series-day into its state and emit its end-use totals.
+
+    The state holds the current version (latest ``loaded_at``, then
+    ``reading_id``) of every (end use, hour).  New rows replace older
+    versions; every end use touched by the batch gets its day total again.
+    """
+    new = pd.concat(list(batches), ignore_index=True)
+    frames = [new[_VERSION + ["value_mwh"]]]
     if state.exists:
-        hours, loaded, readings, values = state.get
-        for h, lo, r, v in zip(hours, loaded, readings, values):
-            current[int(h)] = (int(lo), int(r), None if v is None or pd.isna(v) else float(v))
-    for pdf in batches:
-        for h, lo, r, v in zip(pdf["hour_us"], pdf["loaded_us"], pdf["reading_id"],
-                               pdf["value_mwh"]):
-            h, version = int(h), (int(lo), int(r))
-            old = current.get(h)
-            if old is None or version > old[:2]:
-                current[h] = (version[0], version[1], None if pd.isna(v) else float(v))
-    hours = sorted(current)
-    state.update((hours, [current[h][0] for h in hours], [current[h][1] for h in hours],
-                  [current[h][2] for h in hours]))
-    kept = [current[h][2] for h in hours if current[h][2] is not None]
-    area, scenario, end_use, day = key
-    yield pd.DataFrame({"area": [area], "scenario_code": [scenario], "end_use": [end_use],
-                        "day": [day], "energy_mwh": [float(sum(kept)) if kept else None],
-                        "hours": [len(kept)]})
+        end_uses, hours, loaded, readings, values = state.get
+        frames.insert(0, pd.DataFrame({"end_use": list(end_uses), "hour_us": list(hours),
+                                       "loaded_us": list(loaded), "reading_id": list(readings),
+                                       "value_mwh": pd.array(list(values), dtype="Float64")}))
+    both = pd.concat(frames, ignore_index=True)
+    both["value_mwh"] = both["value_mwh"].astype("Float64")
+    current = (both.sort_values(_VERSION, kind="stable")
+               .drop_duplicates(["end_use", "hour_us"], keep="last"))
+    state.update((current["end_use"].tolist(), current["hour_us"].astype("int64").tolist(),
+                  current["loaded_us"].astype("int64").tolist(),
+                  current["reading_id"].astype("int64").tolist(),
+                  [None if pd.isna(v) else float(v) for v in current["value_mwh"]]))
+    touched = current[current["end_use"].isin(new["end_use"].unique())]
+    per_use = touched.groupby("end_use", sort=True)["value_mwh"]
+    sums, counts = per_use.sum(min_count=1), per_use.count()
+    area, scenario, day = key
+    yield pd.DataFrame({"area": area, "scenario_code": scenario, "end_use": sums.index,
+                        "day": day,
+                        "energy_mwh": [None if pd.isna(v) else float(v) for v in sums.values],
+                        "hours": counts.reindex(sums.index).astype("int32").values})
 
 
 def daily_energy_updates(stream: DataFrame) -> DataFrame:
@@ -121,7 +133,7 @@ def daily_energy_updates(stream: DataFrame) -> DataFrame:
                     F.unix_micros(F.col("ts").cast("timestamp")).alias("hour_us"),
                     F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
                     "reading_id", "value_mwh"))
-    return rows.groupBy(*DAY_KEY).applyInPandasWithState(
+    return rows.groupBy(*STATE_KEY).applyInPandasWithState(
         _update_day, DAY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
 
