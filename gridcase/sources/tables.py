@@ -82,3 +82,24 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base, name)
+
+
+# Text that spreadsheet exports use for "no value" in lookup sheets.
+CSV_NULL_TOKENS = ("#N/A", "None", "NA", "")
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: StructType,
+                   null_tokens=CSV_NULL_TOKENS) -> DataFrame:
+    """Read a headed CSV lookup sheet with ``schema``, nulling spreadsheet null tokens.
+
+    Every column is read as text first, so a token such as ``#N/A`` in a
+    numeric column becomes null instead of failing the cast; values are then
+    trimmed of the tokens and cast to the declared types.
+    """
+    from pyspark.sql import functions as F
+    text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
+    raw = spark.read.option("header", True).schema(text).csv(path)
+    tokens = list(null_tokens)
+    return raw.select(*[
+        F.when(F.trim(F.col(f.name)).isin(tokens), F.lit(None)).otherwise(F.col(f.name))
+        .cast(f.dataType).alias(f.name) for f in schema.fields])
