@@ -406,10 +406,39 @@ def catalog_parameters(mapping_rules: DataFrame, regional_shares: DataFrame,
     """
     catalog = generator_catalog(mapping_rules, regional_shares, tech_dimension) \
         .select("area", "name", "technology", "region", "object_type")
-    return generator_parameters(catalog, technology_parameters(tech_dimension)) \
+    return generator_parameters(catalog.distinct(), technology_parameters(tech_dimension)) \
         .select("area", "name", "technology", "region", "object_type", "parameter", "value")
 
 
+# The same result in SQL (DuckDB dialect), used to check the plan.
+GENERATOR_PARAMETERS_SQL = """
+WITH techs AS (
+    SELECT DISTINCT technology FROM mapping_rules
+    WHERE process IN ('direct', 'subtract', 'addition', 'double addition', 'split',
+                      'split addition', 'split and split addition')
+), regions AS (
+    SELECT DISTINCT area, region FROM regional_shares
+), dim AS (
+    SELECT technology,
+           CASE WHEN trim(object_type) IN ('#N/A', 'None', '') THEN NULL ELSE object_type END
+               AS object_type
+    FROM tech_dimension
+), catalog AS (
+    SELECT DISTINCT r.area, t.technology || '_' || r.region AS name, t.technology, r.region,
+           d.object_type
+    FROM regions r CROSS JOIN techs t LEFT JOIN dim d USING (technology)
+), params AS (
+    SELECT DISTINCT technology, parameter, value
+    FROM (UNPIVOT tech_dimension ON inertia_low, inertia_high, storage_hours
+          INTO NAME parameter VALUE value)
+    WHERE value IS NOT NULL
+)
+SELECT c.area, c.name, c.technology, c.region, c.object_type, p.parameter, p.value
+FROM catalog c LEFT JOIN params p USING (technology)
+WHERE c.object_type IN ('Generator', 'Battery')
+"""
+
+
 def _conform(df: DataFrame, extra: dict | None = None) -> DataFrame:
     cols = {c for c in df.columns}
     exprs = [F.col("area")]
