@@ -378,15 +378,19 @@ def sheet_rows(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame) -> Da
 
     ``sheet`` is wide as delivered: ``capacity_sheet``, ``label`` (the row
     label), ``technology`` (raw text) and one column per year named by the
-    year.  ``labels`` maps ``label`` to ``category``; labels match
-    case-sensitively.  Technology names are cleaned (brackets removed,
-    spaces to underscores).  Columns: portfolio_id, technology, category,
-    value (as delivered, GW).
+    year; or already long with ``year`` and ``value`` columns (see
+    :func:`sheet_from_cells`).  ``labels`` maps ``label`` to ``category``;
+    labels match case-sensitively.  Technology names are cleaned (brackets
+    removed, spaces to underscores).  Columns: portfolio_id, technology,
+    category, value (as delivered, GW).
     """
     from gridcase.functions.labels import clean_label
-    years = [c for c in sheet.columns if c.isdigit()]
-    long = (sheet.unpivot(list(SHEET_KEYS), years, "year", "value")
-            .withColumn("year", F.col("year").cast("int")))
+    if "year" in sheet.columns and "value" in sheet.columns:
+        long = sheet.select(*SHEET_KEYS, "year", "value")
+    else:
+        years = [c for c in sheet.columns if c.isdigit()]
+        long = (sheet.unpivot(list(SHEET_KEYS), years, "year", "value")
+                .withColumn("year", F.col("year").cast("int")))
     cases = broadcast_if_small(workbook_cases(portfolios))
     return (long.join(broadcast_if_small(labels.select("label", "category").distinct()), "label")
             .join(cases, ["capacity_sheet", "year"])
@@ -394,6 +398,30 @@ def sheet_rows(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame) -> Da
                     "value"))
 
 
+def sheet_from_cells(cells: DataFrame, label_header: str = "Unnamed: 0",
+                     technology_header: str = "Unnamed: 1", header_row: int = 1) -> DataFrame:
+    """Long capacity sheet rows from workbook cells (:mod:`gridcase.sources.workbooks`).
+
+    The sheet name is the capacity sheet's name.  Each row below the header
+    row gives its label and technology cells and one value per column whose
+    header is a year.  Columns: capacity_sheet, label, technology, year, value.
+    """
+    from gridcase.sources.workbooks import sheet_table
+    table = sheet_table(cells, header_row)
+    row_key = ["path", "sheet", "row"]
+    labels = table.where(F.col("header") == label_header) \
+        .select(*row_key, F.col("value").alias("label"))
+    techs = table.where(F.col("header") == technology_header) \
+        .select(*row_key, F.col("value").alias("technology"))
+    years = (table.where(F.col("header").rlike(r"^[0-9]{4}(\.0)?$"))
+             .select(*row_key, F.col("header").try_cast("double").cast("int").alias("year"),
+                     F.when(F.col("kind") == "n", F.col("value").try_cast("double"))
+                     .alias("value")))
+    return (years.join(labels, row_key).join(techs, row_key)
+            .select(F.col("sheet").alias("capacity_sheet"), "label", "technology", "year",
+                    "value"))
+
+
 def labelled_capacity(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame,
                       category: str = "Capacity") -> DataFrame:
     """One year's technology capacity in MW from each workbook portfolio's sheet.

@@ -103,3 +103,32 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType,
     return raw.select(*[
         F.when(F.trim(F.col(f.name)).isin(tokens), F.lit(None)).otherwise(F.col(f.name))
         .cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def scan_table(source: DataFrame, columns=None, conditions: dict | None = None) -> DataFrame:
+    """Projection plus ANDed equality (scalar) or IN (list) conditions over a source.
+
+    ``source`` is any scan (Parquet, or ``spark.read.jdbc`` for a statistics
+    database); the conditions are column predicates, so they reach the
+    source as pushed filters instead of being written into query text.
+    Raises ``ValueError`` when a requested or filtered column is absent.
+    """
+    from pyspark.sql import functions as F
+    wanted = list(columns) if columns else list(source.columns)
+    missing = [c for c in wanted + list(conditions or {}) if c not in source.columns]
+    if missing:
+        raise ValueError(f"columns not in the source: {missing}")
+    cond = F.lit(True)
+    for name, value in (conditions or {}).items():
+        if isinstance(value, (list, tuple, set)):
+            cond = cond & F.col(name).isin(list(value))
+        else:
+            cond = cond & (F.col(name) == F.lit(value))
+    return source.where(cond).select(*wanted)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str, properties: dict | None = None,
+                    columns=None, conditions: dict | None = None) -> DataFrame:
+    """A database table through Spark's JDBC source, projected and filtered at the database."""
+    source = spark.read.jdbc(url, table, properties=properties or {})
+    return scan_table(source, columns, conditions)

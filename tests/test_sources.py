@@ -23,3 +23,20 @@ def test_csv_lookup_sheet_nulls_tokens(spark):
         ("TOTAL", None, None, None, None, 1.0, 10.0, None, None),
         (" IND_STEEL ", None, "Shed1h", 0.0, 0.25, 0.9, 50.0, 1.0, None),
     ]
+
+
+def test_scan_table_pushes_conditions(spark):
+    import pytest
+    from gridcase.sources.tables import read_table, scan_table
+    from tests.conftest import data_dir
+    facts = read_table(spark, data_dir("sf0.01"), "scenario_facts")
+    out = scan_table(facts, ["area", "product", "value"],
+                     {"category": "Capacity", "year": [2030, 2035]})
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters" in plan and "EqualTo(category,Capacity)" in plan
+    assert "In(year" in plan
+    assert out.columns == ["area", "product", "value"]
+    want = facts.where("category = 'Capacity' AND year IN (2030, 2035)").count()
+    assert out.count() == want
+    with pytest.raises(ValueError):
+        scan_table(facts, ["no_such_column"])
