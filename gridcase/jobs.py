@@ -497,6 +497,13 @@ def write_export_subset(spark: SparkSession, base: str, folder: str, names=None)
     write_documents(ct.export_subset_documents(exports, chosen), folder)
 
 
+def write_solution_catalog(spark: SparkSession, base: str, path: str,
+                           force: bool = False) -> DataFrame:
+    """Write the object catalog as CSV unless one exists (or ``force``); return what is there."""
+    files.write_table(solution_catalog(spark, base), path, mode="overwrite" if force else "ignore")
+    return spark.read.option("header", True).schema(solution_catalog(spark, base).schema).csv(path)
+
+
 def write_load_ingest(spark: SparkSession, base: str, clean_path: str,
                       quarantine_path: str) -> None:
     """Clean hourly table partitioned by area, and the quarantine table with reasons."""

@@ -81,3 +81,13 @@ def test_facts_upsert_in_parts_and_after_a_stop(spark, folder):
     ig.upsert_facts(spark, second, table)  # replaying a part changes nothing
     got = ig.read_current_facts(spark, table).select(*ig.FACT_KEY, "scenario", "value", "fact_id")
     assert_same_rows(got.collect(), duckdb_rows(base, ig.FACTS_UPSERT_SQL))
+
+
+def test_catalog_is_reused_unless_forced(spark):
+    base, out = data_dir("odd"), f"{_fresh('catalog')}/catalog"
+    first = jobs.write_solution_catalog(spark, base, out).count()
+    assert first == jobs.solution_catalog(spark, base).count()
+    stamp = {p: os.path.getmtime(os.path.join(out, p)) for p in os.listdir(out)}
+    jobs.write_solution_catalog(spark, base, out)  # exists: kept as it is
+    assert {p: os.path.getmtime(os.path.join(out, p)) for p in os.listdir(out)} == stamp
+    assert jobs.write_solution_catalog(spark, base, out, force=True).count() == first
