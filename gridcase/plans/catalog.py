@@ -39,6 +39,17 @@ CATALOG_COLUMNS = [
 ]
 
 
+def elements_of(exports_or_elements: DataFrame) -> DataFrame:
+    """The element table: shredded from ``model_exports``, or passed through if already shredded.
+
+    Family functions accept either, so a caller that builds several families
+    shreds the documents once and hands the same element table to each.
+    """
+    if "elem_id" in exports_or_elements.columns:
+        return exports_or_elements
+    return shred_exports(exports_or_elements)
+
+
 def bounded_values(df: DataFrame, column: str, max_values: int = 10_000) -> list:
     """Distinct non-null values of a small dimension column, refusing unbounded input."""
     values = df.select(column).where(F.col(column).isNotNull()).distinct()
@@ -93,12 +104,12 @@ def export_objects_from(elements: DataFrame, types: Sequence[str] = EXPORTED_TYP
 
 def export_objects(model_exports: DataFrame) -> DataFrame:
     """Named objects of every export with type, identifiers and first linked node."""
-    return export_objects_from(shred_exports(model_exports)).drop("elem_id")
+    return export_objects_from(elements_of(model_exports)).drop("elem_id")
 
 
 def line_catalog(model_exports: DataFrame) -> DataFrame:
     """Transmission lines with their from and to nodes."""
-    lines = export_objects_from(shred_exports(model_exports), ["Line"])
+    lines = export_objects_from(elements_of(model_exports), ["Line"])
     return lines.select("export_id", "name", "node_from", "node_to")
 
 
@@ -109,7 +120,7 @@ def _clean_dim(tech_dimension: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def flex_catalog_exported(model_exports: DataFrame, tech_dimension: DataFrame) -> DataFrame:
     """Purchasers, and generators with ``Shed`` in the name, with region and flexibility class."""
-    elements = shred_exports(model_exports)
+    elements = elements_of(model_exports)
     objs = export_objects_from(elements, ["Purchaser", "Generator"])
     objs = objs.where((F.col("object_type") == "Purchaser") | F.col("name").contains("Shed"))
     classes = tech_dimension.where(F.col("flex_category").isin(list(FLEX_CLASSES)))
@@ -123,7 +134,7 @@ def flex_catalog_exported(model_exports: DataFrame, tech_dimension: DataFrame) -
 
 def node_catalog_exported(model_exports: DataFrame, tech_dimension: DataFrame) -> DataFrame:
     """Regions, zones, areas and nodes with their class attributes (types in the dimension only)."""
-    elements = shred_exports(model_exports)
+    elements = elements_of(model_exports)
     objs = objects(elements, NETWORK_TYPES)
     links = first_links(elements)
     objs = with_link(objs, links, F.lit("Node_Region"), "_node_region")
@@ -148,7 +159,7 @@ def region_patterns(elements: DataFrame) -> DataFrame:
 
 def emission_catalog(model_exports: DataFrame) -> DataFrame:
     """Emission objects with the pollutant left after removing region codes from the name."""
-    elements = shred_exports(model_exports)
+    elements = elements_of(model_exports)
     emissions = objects(elements, ["Emission"])
     patterns = region_patterns(elements)
     regex = F.concat(F.lit("_?(?:"), F.col("region_pattern"), F.lit(")_?"))
@@ -160,7 +171,7 @@ def emission_catalog(model_exports: DataFrame) -> DataFrame:
 
 def class_catalog(model_exports: DataFrame, tech_dimension: DataFrame) -> DataFrame:
     """Reserves, variables, fuels and fuel contracts with their class attributes."""
-    objs = objects(shred_exports(model_exports), CLASS_TYPES)
+    objs = objects(elements_of(model_exports), CLASS_TYPES)
     dim = broadcast_if_small(_clean_dim(tech_dimension, ["operating_class", "category"])
                              .distinct())
     objs = (objs.drop("category")
@@ -182,7 +193,7 @@ def _generators(elements: DataFrame, latest_per_name: bool = False) -> DataFrame
 
 def object_attributes(model_exports: DataFrame) -> DataFrame:
     """Per generator, ``{tag}_{attribute}`` of every descendant with its values in document order."""
-    elements = shred_exports(model_exports)
+    elements = elements_of(model_exports)
     gens = _generators(elements, latest_per_name=True).select(
         "export_id", F.col("elem_id").alias("_gen"), "name")
     desc = (elements.where(F.size("attr_names") > 0)
@@ -215,7 +226,7 @@ def _generator_properties(elements: DataFrame, nested: bool) -> DataFrame:
 
 def property_vocabulary(model_exports: DataFrame) -> DataFrame:
     """Distinct non-empty property names used by generators, with how many generators use each."""
-    props = _generator_properties(shred_exports(model_exports), nested=True)
+    props = _generator_properties(elements_of(model_exports), nested=True)
     return (props.where(F.col("property").isNotNull() & (F.col("property") != ""))
             .groupBy(F.col("property").alias("property_name"))
             .agg(F.count_distinct("export_id", "generator").alias("n_generators")))
@@ -223,7 +234,7 @@ def property_vocabulary(model_exports: DataFrame) -> DataFrame:
 
 def property_signatures(model_exports: DataFrame) -> DataFrame:
     """Generators grouped by the sorted multiset of their direct property names."""
-    elements = shred_exports(model_exports)
+    elements = elements_of(model_exports)
     gens = _generators(elements).select("export_id", "elem_id", "name")
     props = _generator_properties(elements, nested=False)
     sigs = (props.groupBy("export_id", F.col("_gen").alias("elem_id"))
@@ -292,7 +303,7 @@ def regional_share_derivation(model_exports: DataFrame,
     are taken at every underscore of the name and equi-joined to the export's
     regions, so no generator is paired with every region.
     """
-    elements = shred_exports(model_exports)
+    elements = elements_of(model_exports)
     gens = _generators(elements).select("export_id", "elem_id", "name")
     regions = objects(elements, ["Region"]).select("export_id", F.col("name").alias("region")) \
         .distinct()
@@ -454,21 +465,27 @@ def _conform(df: DataFrame, extra: dict | None = None) -> DataFrame:
 
 def solution_catalog(mapping_rules: DataFrame, regional_shares: DataFrame,
                      tech_dimension: DataFrame, model_exports: DataFrame) -> DataFrame:
-    """All object families stacked into one 18-column catalog (duplicates are kept)."""
-    areas = model_exports.select("export_id", "area")
+    """All object families stacked into one 18-column catalog (duplicates are kept).
+
+    ``model_exports`` may also be the element table (see :func:`elements_of`).
+    """
+    areas = broadcast_if_small(model_exports.select("export_id", "area"))
+    # Each family builds its own element plan from the documents (a caller that
+    # keeps a written element table passes it in place of model_exports).
+    elements = model_exports
 
     def by_export(df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(areas), "export_id")
+        return df.join(areas, "export_id")
 
     parts = [
         _conform(generator_catalog(mapping_rules, regional_shares, tech_dimension)),
         _conform(flex_catalog_declared(tech_dimension, regional_shares)),
-        _conform(by_export(flex_catalog_exported(model_exports, tech_dimension))),
-        _conform(by_export(node_catalog_exported(model_exports, tech_dimension))),
+        _conform(by_export(flex_catalog_exported(elements, tech_dimension))),
+        _conform(by_export(node_catalog_exported(elements, tech_dimension))),
         _conform(node_catalog_declared(tech_dimension, regional_shares)),
-        _conform(by_export(line_catalog(model_exports)), {"object_type": F.lit("Line")}),
-        _conform(by_export(emission_catalog(model_exports)),
+        _conform(by_export(line_catalog(elements)), {"object_type": F.lit("Line")}),
+        _conform(by_export(emission_catalog(elements)),
                  {"object_type": F.lit("Emission"), "technology": F.col("pollutant")}),
-        _conform(by_export(class_catalog(model_exports, tech_dimension))),
+        _conform(by_export(class_catalog(elements, tech_dimension))),
     ]
     return union_tables(parts)
