@@ -94,13 +94,30 @@ STATE_KEY = ["area", "scenario_code", "day"]
 _VERSION = ["end_use", "hour_us", "loaded_us", "reading_id"]
 
 
+_DAY_MS = 86_400_000
+
+
+def _expires(state: GroupState) -> bool:
+    """True when the stream runs with a watermark (event-time timeout)."""
+    try:
+        state.getCurrentWatermarkMs()
+    except Exception:  # no watermark was set before applyInPandasWithState
+        return False
+    return True
+
+
 def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold new hourly versions of one series-day into its state and emit its end-use totals.
 
     The state holds the current version (latest ``loaded_at``, then
     ``reading_id``) of every (end use, hour).  New rows replace older
     versions; every end use touched by the batch gets its day total again.
+    With an event-time timeout the state of a day is dropped once the
+    watermark has passed the day's end: its totals are final by then.
     """
+    if state.hasTimedOut:
+        state.remove()
+        return
     new = pd.concat(list(batches), ignore_index=True)
     frames = [new[_VERSION + ["value_mwh"]]]
     if state.exists:
@@ -116,6 +133,9 @@ def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
                   current["loaded_us"].astype("int64").tolist(),
                   current["reading_id"].astype("int64").tolist(),
                   [None if pd.isna(v) else float(v) for v in current["value_mwh"]]))
+    if _expires(state):
+        day_end = int(pd.Timestamp(key[2]).value // 1_000_000) + _DAY_MS
+        state.setTimeoutTimestamp(max(day_end, state.getCurrentWatermarkMs() + 1))
     touched = current[current["end_use"].isin(new["end_use"].unique())]
     per_use = touched.groupby("end_use", sort=True)["value_mwh"]
     sums, counts = per_use.sum(min_count=1), per_use.count()
@@ -126,25 +146,39 @@ def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
                         "hours": counts.reindex(sums.index).astype("int32").values})
 
 
-def daily_energy_updates(stream: DataFrame) -> DataFrame:
-    """Streaming day totals, re-emitted whenever one of the day's hours changes."""
+def daily_energy_updates(stream: DataFrame, late_hours: int | None = None) -> DataFrame:
+    """Streaming day totals, re-emitted whenever one of the day's hours changes.
+
+    Without ``late_hours`` every day's state is kept, so a correction of any
+    day, however late, is applied.  With ``late_hours`` the stream carries a
+    watermark that far behind the latest hour seen: rows for hours older than
+    the watermark are ignored, and a day's state is removed once the
+    watermark passes the day's end, which bounds the state store.
+    """
     rows = (tidy_load(stream)
             .select("area", "scenario_code", "end_use", F.to_date("ts").alias("day"),
+                    F.col("ts").cast("timestamp").alias("event_time"),
                     F.unix_micros(F.col("ts").cast("timestamp")).alias("hour_us"),
                     F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
                     "reading_id", "value_mwh"))
+    timeout = GroupStateTimeout.NoTimeout
+    if late_hours is not None:
+        rows = rows.withWatermark("event_time", f"{int(late_hours)} hours")
+        timeout = GroupStateTimeout.EventTimeTimeout
     return rows.groupBy(*STATE_KEY).applyInPandasWithState(
-        _update_day, DAY_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+        _update_day, DAY_SCHEMA, STATE_SCHEMA, "update", timeout)
 
 
 def start_daily_energy(stream: DataFrame, target: str, checkpoint: str,
-                       available_now: bool = True) -> StreamingQuery:
-    """Start maintaining daily energy at ``target`` from the raw stream."""
+                       available_now: bool = True,
+                       late_hours: int | None = None) -> StreamingQuery:
+    """Start maintaining daily energy at ``target`` from the raw stream (see ``late_hours``
+    in :func:`daily_energy_updates`)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite")
          .parquet(f"{target}/versions/batch_id={batch_id}"))
 
-    writer = (daily_energy_updates(stream).writeStream.outputMode("update")
+    writer = (daily_energy_updates(stream, late_hours).writeStream.outputMode("update")
               .foreachBatch(write).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()

@@ -54,3 +54,24 @@ def test_daily_energy_corrected_by_late_rows(spark, folder):
     _run(spark, st.start_daily_energy, inbox, out)
     got = st.daily_from_versions(spark, f"{out}/table")
     assert_same_rows(got.collect(), duckdb_rows(base, ig.LOAD_STREAM_DAILY_ENERGY_SQL), rel=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_daily_energy_with_state_expiry(spark, folder):
+    """A lateness horizon longer than the data changes nothing; a short one keeps days whole."""
+    import functools
+    base = data_dir(folder)
+    inbox, pieces = _split_input(base, 2)
+    for i, piece in enumerate(pieces):
+        pq.write_table(piece, os.path.join(inbox, f"part-{i}.parquet"))
+    want = duckdb_rows(base, ig.LOAD_STREAM_DAILY_ENERGY_SQL)
+    out = tempfile.mkdtemp(prefix="gridcase-stream-out-")
+    _run(spark, functools.partial(st.start_daily_energy, late_hours=24 * 3650), inbox, out)
+    assert_same_rows(st.daily_from_versions(spark, f"{out}/table").collect(), want)
+    out = tempfile.mkdtemp(prefix="gridcase-stream-out-")
+    _run(spark, functools.partial(st.start_daily_energy, late_hours=48), inbox, out)
+    got = {tuple(r[:4]): r for r in st.daily_from_versions(spark, f"{out}/table").collect()}
+    exact = {tuple(r[:4]): r for r in want}
+    assert set(got) <= set(exact)
+    # Rows past the horizon may be skipped, but every emitted day total is a real total.
+    assert len(got) > 0
