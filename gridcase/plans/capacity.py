@@ -303,15 +303,16 @@ def weighted_remap(df: DataFrame, crosswalk: DataFrame, source: str, value: str)
             .drop("target", "weight"))
 
 
-def hydro_crosswalk(spark) -> DataFrame:
-    """Fixed remap of older hydro statistics to model technologies.
+# Fixed remap of older hydro statistics to model technologies: (statistic, technology, weight).
+# Small hydro goes half to run-of-river and half to pondage, large hydro to reservoir, and
+# pumped storage keeps its capacity under the model name.
+HYDRO_CROSSWALK = [("HYDRO/SMALL", "Hydro_RunOfRiver", 0.5), ("HYDRO/SMALL", "Hydro_Pondage", 0.5),
+                   ("HYDRO/LARGE", "Hydro_Reservoir", 1.0), ("STORAGE/PUMPED", "Pumped_Storage", 1.0)]
 
-    Small hydro goes half to run-of-river and half to pondage, large hydro
-    to reservoir, and pumped storage keeps its capacity under the model name.
-    """
-    rows = [("HYDRO/SMALL", "Hydro_RunOfRiver", 0.5), ("HYDRO/SMALL", "Hydro_Pondage", 0.5),
-            ("HYDRO/LARGE", "Hydro_Reservoir", 1.0), ("STORAGE/PUMPED", "Pumped_Storage", 1.0)]
-    return spark.createDataFrame(rows, "source string, target string, weight double")
+
+def hydro_crosswalk(spark) -> DataFrame:
+    """The fixed hydro remap (:data:`HYDRO_CROSSWALK`) as a DataFrame."""
+    return spark.createDataFrame(HYDRO_CROSSWALK, "source string, target string, weight double")
 
 
 def remapped_statistics(portfolios, scenario_facts, crosswalk: DataFrame) -> DataFrame:
@@ -641,3 +642,60 @@ FROM (SELECT DISTINCT area, name FROM named) n
 JOIN cases c ON c.area = n.area
 LEFT JOIN sums s ON s.portfolio_id = c.portfolio_id AND s.name = n.name
 """
+
+CALIBRATE_TO_TOTALS_SQL = CAPACITY_CTE + """, groups AS (
+    SELECT DISTINCT technology, category AS grp FROM tech_dimension
+), grouped AS (
+    SELECT m.portfolio_id, m.technology, g.grp, m.capacity_mw
+    FROM mapped m LEFT JOIN groups g USING (technology)
+    WHERE m.process IN """ + _CURRENT + """
+), totals AS (
+    SELECT portfolio_id, product AS upper_grp, value * 1000.0 AS target FROM slice
+    WHERE flow = 'TOTAL'
+), sums AS (
+    SELECT portfolio_id, grp, sum(capacity_mw) AS total FROM grouped
+    WHERE grp IS NOT NULL GROUP BY portfolio_id, grp
+), factors AS (
+    SELECT s.portfolio_id, s.grp,
+           coalesce(CASE WHEN s.total <> 0 THEN t.target / s.total END, 0.0) AS factor
+    FROM sums s LEFT JOIN totals t ON t.portfolio_id = s.portfolio_id
+                                  AND t.upper_grp = upper(s.grp)
+)
+SELECT r.portfolio_id, r.technology, r.grp AS "group",
+       r.capacity_mw * CASE WHEN r.grp IS NULL THEN 1.0 ELSE f.factor END AS capacity_mw
+FROM grouped r LEFT JOIN factors f ON f.portfolio_id = r.portfolio_id AND f.grp = r.grp
+"""
+
+WEIGHTED_REMAP_SQL = CAPACITY_CTE + """, crosswalk(source, target, weight) AS (
+    VALUES """ + ", ".join(f"('{a}', '{b}', {w})" for a, b, w in HYDRO_CROSSWALK) + """
+), stats AS (
+    SELECT portfolio_id, product || '/' || flow AS source, value * 1000.0 AS capacity_mw
+    FROM slice
+)
+SELECT s.portfolio_id, s.source, coalesce(c.target, s.source) AS technology,
+       s.capacity_mw * coalesce(c.weight, 1.0) AS capacity_mw
+FROM stats s LEFT JOIN crosswalk c USING (source)
+"""
+
+RESIDUAL_HYDRO_ALLOCATION_SQL = CAPACITY_CTE + """, existing AS (
+    SELECT portfolio_id, name, coalesce(value_mw, 0.0) AS value_mw FROM regional
+    WHERE classification = 'Hydro' AND name IS NOT NULL
+), national AS (
+    SELECT portfolio_id, coalesce(sum(value), 0.0) * 1000.0 AS total FROM slice
+    WHERE product = 'HYDRO' AND flow IN ('LARGE', 'SMALL') GROUP BY portfolio_id
+), kept AS (
+    SELECT portfolio_id, sum(value_mw) AS kept FROM existing GROUP BY portfolio_id
+), residual AS (
+    SELECT c.portfolio_id, c.scenario_code, c.year, c.area,
+           coalesce(n.total, 0.0) - coalesce(k.kept, 0.0) AS residual
+    FROM cases c LEFT JOIN national n USING (portfolio_id) LEFT JOIN kept k USING (portfolio_id)
+), spread AS (
+    SELECT r.portfolio_id, 'Hydro_Pondage_' || p.region AS name, r.residual * p.factor AS value_mw
+    FROM residual r JOIN regional_shares p
+      ON p.scenario_code = r.scenario_code AND p.year = r.year AND p.area = r.area
+     AND p.split_key = 'HYDRO_POND'
+)
+SELECT portfolio_id, name, sum(value_mw) AS value_mw
+FROM (SELECT * FROM existing UNION ALL SELECT * FROM spread)
+GROUP BY portfolio_id, name
+"""

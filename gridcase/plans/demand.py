@@ -614,3 +614,30 @@ SELECT area, scenario_code, end_use, count(value_mwh) AS n, avg(value_mwh) AS me
        quantile_cont(value_mwh, 0.75) AS p75, max(value_mwh) AS max
 FROM cur GROUP BY area, scenario_code, end_use
 """
+
+REGIONAL_SERIES_FILL_SQL = "WITH " + CURRENT_LOAD_CTE + """, shares AS (
+    SELECT DISTINCT area, trim(end_use) AS end_use, region, factor FROM demand_shares
+), series AS (
+    SELECT c.area, c.scenario_code, s.region, c.end_use, c.ts, c.value_mwh * s.factor AS value_mw
+    FROM cur c JOIN shares s ON s.area = c.area AND s.end_use = c.end_use
+    WHERE c.end_use <> 'TOTAL'
+), regions AS (
+    SELECT DISTINCT area, region FROM shares
+), present AS (
+    SELECT DISTINCT area, scenario_code, region FROM series
+), missing AS (
+    SELECT s.area, s.scenario_code, r.region
+    FROM (SELECT DISTINCT area, scenario_code FROM present) s JOIN regions r USING (area)
+    WHERE NOT EXISTS (SELECT 1 FROM present p WHERE p.area = s.area
+                      AND p.scenario_code = s.scenario_code AND p.region = r.region)
+), firsts AS (
+    SELECT area, scenario_code, min(region) AS region FROM present GROUP BY area, scenario_code
+), template AS (
+    SELECT s.area, s.scenario_code, s.end_use, s.ts
+    FROM series s JOIN firsts f USING (area, scenario_code, region)
+)
+SELECT area, scenario_code, region, end_use, ts, value_mw FROM series
+UNION ALL
+SELECT t.area, t.scenario_code, m.region, t.end_use, t.ts, 0.0
+FROM template t JOIN missing m USING (area, scenario_code)
+"""
