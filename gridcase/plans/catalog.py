@@ -489,3 +489,58 @@ def solution_catalog(mapping_rules: DataFrame, regional_shares: DataFrame,
         _conform(by_export(class_catalog(elements, tech_dimension))),
     ]
     return union_tables(parts)
+
+
+def _token_null_sql(column: str) -> str:
+    return f"CASE WHEN trim({column}) IN ('#N/A', 'None', '') THEN NULL ELSE {column} END"
+
+
+GENERATOR_CATALOG_SQL = """
+WITH techs AS (
+    SELECT DISTINCT technology FROM mapping_rules
+    WHERE process IN ('direct', 'subtract', 'addition', 'double addition', 'split',
+                      'split addition', 'split and split addition')
+), regions AS (
+    SELECT DISTINCT area, region FROM regional_shares
+), dim AS (
+    SELECT technology, """ + ", ".join(
+    f"{_token_null_sql(c)} AS {c}"
+    for c in ("object_type", "operating_class", "category", "flex_category", "scale_category")) + """,
+           inertia_low, inertia_high
+    FROM tech_dimension
+)
+SELECT DISTINCT r.area, t.technology || '_' || r.region AS name, t.technology, r.region,
+       d.object_type, d.operating_class, d.category, d.flex_category, d.scale_category,
+       d.inertia_low, d.inertia_high
+FROM regions r CROSS JOIN techs t LEFT JOIN dim d USING (technology)
+"""
+
+FLEX_CATALOG_DECLARED_SQL = """
+WITH classes AS (
+    SELECT DISTINCT technology, object_type, flex_category FROM tech_dimension
+    WHERE flex_category IN ('Shift', 'Shed')
+), regions AS (
+    SELECT DISTINCT area, region FROM regional_shares
+)
+SELECT r.area, r.region || '_' || c.technology AS name, r.region, c.technology, c.object_type,
+       c.flex_category
+FROM regions r CROSS JOIN classes c
+"""
+
+NODE_CATALOG_DECLARED_SQL = """
+WITH dim AS (
+    SELECT technology, """ + ", ".join(
+    f"{_token_null_sql(c)} AS {c}" for c in ("object_type", "operating_class", "category")) + """
+    FROM tech_dimension
+), regions AS (
+    SELECT DISTINCT area, region FROM regional_shares
+)
+SELECT DISTINCT * FROM (
+    SELECT r.area, r.region AS name, d.object_type, r.region, d.operating_class, d.category
+    FROM regions r CROSS JOIN dim d WHERE d.technology IN ('Region', 'Node')
+    UNION ALL
+    SELECT a.area, a.area AS name, d.object_type, NULL AS region, d.operating_class, d.category
+    FROM (SELECT DISTINCT area FROM regions) a CROSS JOIN dim d
+    WHERE d.technology IN ('Zone', 'Area')
+)
+"""
