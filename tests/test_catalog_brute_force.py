@@ -235,3 +235,65 @@ def test_export_subset_documents(spark, folder):
         assert [_shape(c) for c in written] == gens
     rows = ct.export_subset(spark.read.parquet(f"{base}/model_exports.parquet"), names)
     assert rows.count() == sum(len(g) for _, g in want.values())
+
+
+def _dimension(base):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(f"{base}/tech_dimension.parquet").to_pylist()
+    null = lambda v: None if v is None or v.strip() in ("#N/A", "None", "") else v
+    return rows, null
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_flex_catalog_exported(spark, folder):
+    base = data_dir(folder)
+    dim, _ = _dimension(base)
+    classes = {(r["technology"], r["flex_category"]) for r in dim
+               if r["flex_category"] in ("Shift", "Shed")}
+    tokens = sorted({t for t, _ in classes if t})
+    want = []
+    for export_id, _, root in _documents(spark, base):
+        for elem, _ in _walk(root):
+            kind, name = _local(elem.tag), elem.get("Name")
+            if name is None or not (kind == "Purchaser" or (kind == "Generator" and "Shed" in name)):
+                continue
+            nodes = [c.get("Node") for c in elem if _local(c.tag) == f"{kind}_Nodes"]
+            hits = [(name.find(t), -len(t), t) for t in tokens if t in name]
+            token = min(hits)[2] if hits else None
+            cats = sorted({c for t, c in classes if t == token}) or [None]
+            for cat in cats:
+                want.append((export_id, kind, name, nodes[0] if nodes else None, token, cat))
+    key = lambda row: tuple("" if v is None else str(v) for v in row)
+    got = [tuple(r) for r in jobs.flex_catalog_exported(spark, base).collect()]
+    assert sorted(got, key=key) == sorted(want, key=key)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_node_and_class_catalogs(spark, folder):
+    base = data_dir(folder)
+    dim, null = _dimension(base)
+    attrs = defaultdict(set)
+    for r in dim:
+        attrs[r["technology"]].add((null(r["operating_class"]), null(r["category"])))
+    nodes, classes = set(), set()
+    for export_id, _, root in _documents(spark, base):
+        for elem, _ in _walk(root):
+            kind, name = _local(elem.tag), elem.get("Name")
+            if name is None:
+                continue
+            if kind in ("Region", "Zone", "Area", "Node"):
+                if kind == "Node":
+                    links = [c.get("Node") for c in elem if _local(c.tag) == "Node_Region"]
+                    region = links[0] if links else None
+                else:
+                    region = name
+                for op, cat in attrs.get(kind, ()):
+                    nodes.add((export_id, kind, name, region, op, cat))
+            if kind in ("Reserve", "Variable", "Fuel", "Fuel_Contract"):
+                for op, cat in attrs.get(kind.replace("_", " "), {(None, None)}):
+                    classes.add((export_id, kind, name, op, cat))
+    key = lambda row: tuple("" if v is None else str(v) for v in row)
+    got = [tuple(r) for r in jobs.node_catalog_exported(spark, base).collect()]
+    assert sorted(got, key=key) == sorted(nodes, key=key)
+    got = [tuple(r) for r in jobs.class_catalog(spark, base).collect()]
+    assert sorted(got, key=key) == sorted(classes, key=key)
