@@ -1,0 +1,42 @@
+"""Latest version per key: the packed hash-aggregate path equals the generic one."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from gridcase.operators.relational import latest_version
+
+
+def _generic(df, keys, order, carry):
+    packed = F.max(F.struct(*[F.col(c) for c in order + carry])).alias("_l")
+    return df.groupBy(*keys).agg(packed).select(
+        *keys, *[F.col(f"_l.{c}").alias(c) for c in order + carry])
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_packed_path_matches_generic(spark, zone):
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        t = dt.datetime
+        # Versions in a daylight-saving gap, far past and future, negative and extreme ids,
+        # null values, exact copies and a key whose only version has a null id.
+        rows = [
+            ("a", t(2030, 3, 10, 2, 30), 5, 1.0), ("a", t(2030, 3, 10, 3, 30), 1, 2.0),
+            ("b", t(2030, 11, 3, 1, 30), -7, None), ("b", t(2030, 11, 3, 1, 30), -8, 4.0),
+            ("c", t(1, 1, 1), 2**63 - 1, 5.0), ("c", t(9999, 12, 31, 23, 59, 59, 999999),
+                                                -2**63, 6.0),
+            ("d", t(2030, 1, 1), 3, 7.0), ("d", t(2030, 1, 1), 3, 7.0),
+            ("e", t(2030, 1, 1), None, 8.0),
+        ]
+        df = spark.createDataFrame(rows, "k string, loaded_at timestamp_ntz, rid long, v double")
+        got = latest_version(df, ["k"], ["loaded_at", "rid"], ["v"])
+        assert "HashAggregate" in got._jdf.queryExecution().executedPlan().toString()
+        want = _generic(df, ["k"], ["loaded_at", "rid"], ["v"])
+        assert sorted(map(tuple, got.collect()), key=str) == \
+            sorted(map(tuple, want.collect()), key=str)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -17,6 +17,20 @@ from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 FOLDERS = ["sf0.01", "odd"]
 
 
+def _same_cells(got, want, unit):
+    """Same cells; values equal up to one rounding unit.
+
+    The file and the query are two runs of the same sums, whose order of
+    addition may differ; a sum lying on a rounding boundary can then round
+    either way.
+    """
+    got, want = dict(((a, b, c), v) for a, b, c, v in got), dict(((a, b, c), v)
+                                                                   for a, b, c, v in want)
+    assert got.keys() == want.keys()
+    for key, value in want.items():
+        assert abs(got[key] - value) <= unit * 1.000001, (key, got[key], value)
+
+
 def _fresh(prefix):
     return tempfile.mkdtemp(prefix=f"gridcase-{prefix}-")
 
@@ -29,8 +43,9 @@ def test_demand_setup_files(spark, folder):
             "DSM_bidQuantities", "DSM_MaxShift", "shed_units", "shed_max_cap"} <= written
     back = files.read_wide(spark, f"{out}/total_load", "portfolio_id").collect()
     want = jobs.total_load(spark, base).collect()
-    assert sorted((r["portfolio_id"], r["label"], r["column"], r["value"]) for r in back) == \
-        sorted((r["portfolio_id"], r["pattern"], r["region"], r["total_mw"]) for r in want)
+    _same_cells([(r["portfolio_id"], r["label"], r["column"], r["value"]) for r in back],
+                [(r["portfolio_id"], r["pattern"], r["region"], r["total_mw"]) for r in want],
+                unit=0.01)
     bids = (spark.read.option("header", True).schema("NAME string, pattern string, v double")
             .csv(f"{out}/DSM_bidQuantities").collect())
     want = jobs.bid_quantities(spark, base).collect()
@@ -47,8 +62,9 @@ def test_capacity_setup_files(spark, folder):
     back = files.read_wide(spark, f"{out}/capacity_comparison", "area").collect()
     want = [r for r in jobs.capacity_comparison(spark, base).collect()
             if r["capacity_mw"] is not None]
-    assert sorted((r["area"], r["label"], r["column"], r["value"]) for r in back) == \
-        sorted((r["area"], r["name"], names[r["portfolio_id"]], r["capacity_mw"]) for r in want)
+    _same_cells([(r["area"], r["label"], r["column"], r["value"]) for r in back],
+                [(r["area"], r["name"], names[r["portfolio_id"]], r["capacity_mw"])
+                 for r in want], unit=0.001)
     regional = (spark.read.option("header", True)
                 .schema("technology string, classification string, region string, name string, "
                         "capacity_mw double, value_mw double, portfolio_id long")
