@@ -12,7 +12,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, NumericType, TimestampNTZType
 
 # Largest number of rows a side may have to be broadcast on our say-so.
 DEFAULT_BROADCAST_ROWS = 1_000_000
@@ -45,63 +44,15 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     Implemented as ``max(struct(order..., carry...))``, a plain aggregate, so
     Spark combines map-side before the shuffle and never sorts a group.
-    Exact copies of a row collapse into one.  When the order is a zone-less
-    timestamp and an integer id and every carried column is numeric, the
-    version is packed into one exact decimal and the aggregate runs as a hash
-    aggregate instead (:func:`_latest_by_packed_version`); the result is the
-    same.
+    Exact copies of a row collapse into one.  (Packing the order into one
+    exact decimal turns this into a hash aggregate, but 38-digit decimal
+    arithmetic per row costs more than the sort it saves.)
     """
-    types = dict((f.name, f.dataType) for f in df.schema.fields)
-    if (len(order) == 2 and isinstance(types.get(order[0]), TimestampNTZType)
-            and isinstance(types.get(order[1]), (LongType, IntegerType))
-            and all(isinstance(types.get(c), NumericType) for c in carry)):
-        return _latest_by_packed_version(df, keys, order[0], order[1], carry)
     packed = F.max(F.struct(*[F.col(c) for c in list(order) + list(carry)])).alias("_latest")
     out = df.groupBy(*keys).agg(packed)
     return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in list(order) + list(carry)])
 
 
-_DEC = "DECIMAL(38,0)"
-# Packing of (timestamp, id) into one decimal: time code * 2**65 + id code, where a code
-# of 0 stands for null and otherwise the value is shifted to be positive (microseconds
-# since 1970 + 10**17 + 1, which covers years 1 to 9999; id + 2**63 + 1).
-_ID_SPAN = "36893488147419103232"
-_ID_SHIFT = "9223372036854775809"
-_TIME_SHIFT = "100000000000000001"
-
-
-def _dec(digits: str) -> Column:
-    return F.expr(f"CAST('{digits}' AS {_DEC})")
-
-
-def ntz_micros(col) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
-    c = F.col(col) if isinstance(col, str) else col
-    return (F.datediff(F.to_date(c), F.to_date(F.lit("1970-01-01"))).cast("long")
-            * F.lit(86_400_000_000)
-            + F.hour(c).cast("long") * F.lit(3_600_000_000)
-            + F.minute(c).cast("long") * F.lit(60_000_000)
-            + (F.extract(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long"))
-
-
-def _latest_by_packed_version(df: DataFrame, keys: Sequence[str], time_col: str, id_col: str,
-                              carry: Sequence[str]) -> DataFrame:
-    time_code = F.coalesce(ntz_micros(time_col).cast(_DEC) + _dec(_TIME_SHIFT),
-                           F.lit(0).cast(_DEC))
-    id_code = F.coalesce(F.col(id_col).cast(_DEC) + _dec(_ID_SHIFT), F.lit(0).cast(_DEC))
-    version = time_code * _dec(_ID_SPAN) + id_code
-    out = df.groupBy(*keys).agg(F.max(version).alias("_version"),
-                                *[F.max_by(c, version).alias(c) for c in carry])
-    time_part = F.expr(f"_version div CAST('{_ID_SPAN}' AS {_DEC})")
-    id_part = F.col("_version") % _dec(_ID_SPAN)
-    id_type = df.schema[id_col].dataType.simpleString()
-    when_time = F.when(time_part > 0, F.expr(
-        f"timestampadd(MICROSECOND, (_version div CAST('{_ID_SPAN}' AS {_DEC})) - {_TIME_SHIFT},"
-        " TIMESTAMP_NTZ'1970-01-01 00:00:00')"))
-    when_id = F.when(id_part > 0, (id_part - _dec(_ID_SHIFT)).cast(id_type))
-    return out.select(*keys, when_time.alias(time_col), when_id.alias(id_col), *carry)
-
-
 def filter_rows(df: DataFrame, equals: dict | None = None, isin: dict | None = None,
                 not_in: dict | None = None, at_least: dict | None = None) -> DataFrame:
     """ANDed equality, IN, NOT IN and threshold predicates.
