@@ -504,6 +504,31 @@ def write_solution_catalog(spark: SparkSession, base: str, path: str,
     return spark.read.option("header", True).schema(solution_catalog(spark, base).schema).csv(path)
 
 
+def write_export_elements(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """Shred every export once into a Parquet element table at ``path``, one folder per area.
+
+    Catalog jobs accept this table in place of ``model_exports`` (see
+    :func:`gridcase.plans.catalog.elements_of`), so documents are parsed once
+    however many object families are built from them.
+    """
+    files.write_table(shred_exports(Tables(spark, base).model_exports), path, ["area"],
+                      fmt="parquet")
+    return read_export_elements(spark, path)
+
+
+def read_export_elements(spark: SparkSession, path: str) -> DataFrame:
+    """A stored element table with its declared schema."""
+    from gridcase.sources.xml_exports import ELEMENT_SCHEMA
+    return spark.read.schema(ELEMENT_SCHEMA).parquet(path)
+
+
+def solution_catalog_from_elements(spark: SparkSession, base: str, path: str) -> DataFrame:
+    """The object catalog built from a stored element table instead of re-parsing exports."""
+    t = Tables(spark, base)
+    return ct.solution_catalog(t.mapping_rules, t.regional_shares, t.tech_dimension,
+                               read_export_elements(spark, path))
+
+
 def write_load_ingest(spark: SparkSession, base: str, clean_path: str,
                       quarantine_path: str) -> None:
     """Clean hourly table partitioned by area, and the quarantine table with reasons."""

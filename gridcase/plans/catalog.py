@@ -469,7 +469,7 @@ def solution_catalog(mapping_rules: DataFrame, regional_shares: DataFrame,
 
     ``model_exports`` may also be the element table (see :func:`elements_of`).
     """
-    areas = broadcast_if_small(model_exports.select("export_id", "area"))
+    areas = broadcast_if_small(model_exports.select("export_id", "area").distinct())
     # Each family builds its own element plan from the documents (a caller that
     # keeps a written element table passes it in place of model_exports).
     elements = model_exports

@@ -12,6 +12,7 @@ from gridcase import jobs
 from gridcase.plans import ingest as ig
 from gridcase.sources import files
 from gridcase.sources.tables import Tables
+from gridcase.sources.xml_exports import shred_exports
 from tests.conftest import assert_same_rows, data_dir, duckdb_rows
 
 FOLDERS = ["sf0.01", "odd"]
@@ -107,3 +108,16 @@ def test_catalog_is_reused_unless_forced(spark):
     jobs.write_solution_catalog(spark, base, out)  # exists: kept as it is
     assert {p: os.path.getmtime(os.path.join(out, p)) for p in os.listdir(out)} == stamp
     assert jobs.write_solution_catalog(spark, base, out, force=True).count() == first
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_catalog_from_stored_elements(spark, folder):
+    base, out = data_dir(folder), f"{_fresh('elements')}/elements"
+    stored = jobs.write_export_elements(spark, base, out)
+    assert {d.split("=")[0] for d in os.listdir(out) if "=" in d} == {"area"}
+    assert stored.count() == shred_exports(Tables(spark, base).model_exports).count()
+    key = lambda row: tuple("" if v is None else str(v) for v in row)
+    got = sorted(map(tuple, jobs.solution_catalog_from_elements(spark, base, out).collect()),
+                 key=key)
+    want = sorted(map(tuple, jobs.solution_catalog(spark, base).collect()), key=key)
+    assert got == want
