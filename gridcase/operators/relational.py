@@ -118,6 +118,29 @@ def assign_by_rules(default: Column, rules: Sequence[tuple[Column, Column]]) ->
     return default if expr is None else expr.otherwise(default)
 
 
+def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str],
+                max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Left join to a dimension where null keys match each other, as spreadsheet merges do.
+
+    Repeated dimension keys multiply rows.  The dimension is broadcast only
+    when its row count is proven within ``max_rows``; otherwise the planner
+    picks a shuffle join.
+    """
+    right = dim.select(*[F.col(k).alias(f"_dim_{k}") for k in on],
+                       *[c for c in dim.columns if c not in on])
+    cond = None
+    for k in on:
+        part = df[k].eqNullSafe(right[f"_dim_{k}"])
+        cond = part if cond is None else cond & part
+    joined = df.join(broadcast_if_small(right, max_rows), cond, "left")
+    return joined.drop(*[f"_dim_{k}" for k in on])
+
+
+def order_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending by ``keys`` with nulls last (a global sort, for final reports only)."""
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def union_tables(frames: Iterable[DataFrame]) -> DataFrame:
     """UNION ALL by column name; columns missing from a frame become null."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), list(frames))

@@ -74,3 +74,13 @@ def test_strip_region_codes_longest_first(spark):
     pattern = labels.alternation(["QAAAC", "QAAANC", "QAAAN"])
     got = _one(spark, labels.strip_codes("n", F.lit(pattern)), "n string", ("CO2_QAAANC",))
     assert got == "CO2"
+
+
+def test_lookup_join_matches_null_keys_and_multiplies_repeats(spark):
+    from gridcase.operators.relational import lookup_join, order_rows
+    df = spark.createDataFrame([(1, "a"), (2, None), (3, "z")], "id int, k string")
+    dim = spark.createDataFrame([("a", 10), ("a", 11), (None, 20)], "k string, v int")
+    got = sorted(tuple(r) for r in lookup_join(df, dim, ["k"]).collect())
+    assert got == [(1, "a", 10), (1, "a", 11), (2, None, 20), (3, "z", None)]
+    names = [r["k"] for r in order_rows(df, ["k"]).collect()]
+    assert names == ["a", "z", None]
