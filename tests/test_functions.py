@@ -84,3 +84,12 @@ def test_lookup_join_matches_null_keys_and_multiplies_repeats(spark):
     assert got == [(1, "a", 10), (1, "a", 11), (2, None, 20), (3, "z", None)]
     names = [r["k"] for r in order_rows(df, ["k"]).collect()]
     assert names == ["a", "z", None]
+
+
+def test_pattern_parse_inverts_pattern_over_a_leap_year(spark):
+    hours = spark.range(1).select(F.explode(timekeys.hours_of_year(2040)).alias("ts"))
+    back = hours.select("ts", timekeys.pattern_to_timestamp(timekeys.hour_pattern("ts"), 2040)
+                        .alias("parsed"))
+    assert back.count() == 8784
+    assert back.where(F.col("ts") != F.col("parsed")).count() == 0
+    assert back.where(F.col("parsed").isNull()).count() == 0

@@ -88,3 +88,22 @@ def test_allocation_conserves_where_shares_sum_to_one(spark, folder):
             assert math.isclose(r["v"], r["capacity_mw"], rel_tol=1e-9, abs_tol=1e-6)
             checked += 1
     assert checked or folder == "odd"
+
+
+@pytest.mark.parametrize("folder", ["odd"])
+def test_results_do_not_depend_on_partitioning(spark, folder):
+    base = data_dir(folder)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        results = []
+        for partitions in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            results.append({tuple(r[:4]): r["total_mw"]
+                            for r in jobs.total_load(spark, base).collect()})
+        assert results[0].keys() == results[1].keys()
+        # Sums added in another order may differ in the last bit, which a value lying on
+        # a rounding boundary turns into one unit of the 2-decimal rounding.
+        for key, value in results[0].items():
+            assert abs(value - results[1][key]) <= 0.01 + 1e-9, key
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
