@@ -107,3 +107,21 @@ def test_results_do_not_depend_on_partitioning(spark, folder):
             assert abs(value - results[1][key]) <= 0.01 + 1e-9, key
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_calibration_reaches_its_targets(spark):
+    # Made-up rows: group g1 has a target, g2 has none, one row has no group, g3 sums to 0.
+    rows = spark.createDataFrame(
+        [(1, "a", "g1", 2.0), (1, "b", "g1", 6.0), (1, "c", "g2", 5.0), (1, "d", None, 7.0),
+         (1, "e", "g3", 0.0), (2, "a", "g1", 1.0)],
+        "p int, technology string, grp string, capacity_mw double")
+    targets = spark.createDataFrame([(1, "g1", 4.0), (1, "g3", 9.0), (2, "g1", 3.0)],
+                                    "p int, grp string, target double")
+    out = {(r["p"], r["technology"]): r["capacity_mw"]
+           for r in cp.calibrate_to_totals(rows, ["p"], "grp", "capacity_mw", targets).collect()}
+    assert out[(1, "a")] + out[(1, "b")] == pytest.approx(4.0)
+    assert out[(1, "a")] == pytest.approx(1.0)
+    assert out[(1, "c")] == 0.0          # no target: zeroed
+    assert out[(1, "d")] == 7.0          # no group: unchanged
+    assert out[(1, "e")] == 0.0          # zero sum: factor 0
+    assert out[(2, "a")] == pytest.approx(3.0)
