@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from gridcase.llm.words import mix, text_buffer
 
-KEPT_WORDS = 400_000   # words whose ids a task remembers
+KEPT_WORDS = 300_000   # words whose ids a task remembers, and as many older ones
 GROUP_CHARS = 1 << 17  # characters that advance together
 COLUMNS = 4096         # end positions for which candidate pieces are held at a time
 BORDERS = 20           # bits of the table that remembers which pieces may follow each other
@@ -72,6 +72,7 @@ class PieceModel:
         self.first = np.searchsorted(bucket, np.arange(1 << 18))
         self.depth = int(np.bincount(bucket).max())
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.border_keys = np.full(1 << BORDERS, -1)
         self.border_open = np.zeros(1 << BORDERS, bool)
 
@@ -166,7 +167,7 @@ class PieceModel:
             out[:, length - 1:, length - 1] = ids
         return out
 
-    def _viterbi(self, words: list[str]) -> list[list[int]]:
+    def _viterbi(self, words: list[str]) -> list[bytes]:
         """The pieces of equally long words."""
         codes = self._codes(words)
         count, size = codes.shape
@@ -182,30 +183,54 @@ class PieceModel:
                 good = self._may_follow(piece[word, end - 1 - length], ids)
                 word, length = word[good], length[good]
                 back[word, end], piece[word, end] = length + 1, ids[good]
-        out: list[list[int]] = [[] for _ in words]
-        for row, (steps, ids) in enumerate(zip(back.tolist(), piece.tolist())):
-            end = size
-            while end:
-                if ids[end] >= 0:
-                    out[row].append(ids[end])
-                else:
-                    sign = words[row][end - 1].replace(LITERAL, SPACE)
-                    out[row].extend(self.byte_ids[b] for b in reversed(sign.encode()))
-                end -= steps[end]
-            out[row].reverse()
+        return self._traced(words, back, piece)
+
+    def _traced(self, words: list[str], back: np.ndarray, piece: np.ndarray) -> list[bytes]:
+        """Ids along the backpointers, as little-endian 32-bit numbers."""
+        row, end = np.arange(len(words)), np.full(len(words), back.shape[1] - 1)
+        rows, ids, bare = [], [], set()
+        while row.size:
+            found = piece[row, end]
+            if found.min() < 0:
+                bare.update(row[found < 0].tolist())
+            rows.append(row)
+            ids.append(found)
+            end = end - back[row, end]
+            row, end = row[end > 0], end[end > 0]
+        rows, ids = np.concatenate(rows[::-1]), np.concatenate(ids[::-1])
+        flat = ids[np.argsort(rows, kind="stable")].astype("<i4").tobytes()
+        ends = (4 * np.cumsum(np.bincount(rows, minlength=len(words)))).tolist()
+        out = [flat[a:b] for a, b in zip([0, *ends], ends)]
+        for i in bare:  # characters without a piece
+            out[i] = self._with_bytes(words[i], out[i])
         return out
 
+    def _with_bytes(self, word: str, coded: bytes) -> bytes:
+        ids, at = [], 0
+        for i in np.frombuffer(coded, "<i4").tolist():
+            if i < 0:
+                sign = word[at].replace(LITERAL, SPACE)
+                ids.extend(self.byte_ids[b] for b in sign.encode())
+                at += 1
+            else:
+                ids.append(i)
+                at += len(self.output[i].decode())
+        return np.array(ids, "<i4").tobytes()
+
     def _learn(self, words: set[str]) -> None:
+        """Find the ids of new words; those met before the last clearing are taken over."""
         groups: dict[int, list[str]] = {}
         for word in words:
-            groups.setdefault(len(word), []).append(word)
+            if (ids := self.older.get(word)) is not None:
+                self.known[word] = ids
+            else:
+                groups.setdefault(len(word), []).append(word)
         for size, group in groups.items():
             width = max(1, GROUP_CHARS // (size + 1))
             for i in range(0, len(group), width):
                 part = group[i:i + width]
-                ids = self._viterbi([SPACE + w.replace(SPACE, LITERAL).replace(" ", SPACE)
-                                     for w in part])
-                self.known.update(zip(part, (np.array(x, "<i4").tobytes() for x in ids)))
+                self.known.update(zip(part, self._viterbi(
+                    [SPACE + w.replace(SPACE, LITERAL).replace(" ", SPACE) for w in part])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as little-endian 32-bit numbers.
@@ -217,7 +242,7 @@ class PieceModel:
                  or t[-1:] == " " else t.split(" ") if t else [] for t in texts]
         new = set().union(*split).difference(self.known)
         if len(self.known) + len(new) > KEPT_WORDS:
-            self.known.clear()
+            self.older, self.known = self.known, {}
             new = set().union(*split)
         self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]

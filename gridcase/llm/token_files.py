@@ -21,7 +21,7 @@ from gridcase.llm.words import text_buffer
 from gridcase.session import scratch_folder
 
 BLOCK_IDS = 1 << 21
-KEPT_WORDS = 400_000  # words whose ids a task remembers
+KEPT_WORDS = 900_000  # words whose ids a task remembers
 END = 1
 
 
