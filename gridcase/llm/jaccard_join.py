@@ -2,9 +2,11 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold.
 
-1. Documents with equal sets are one node.  Each node offers the shingles of its *prefix*: so
-   many, rarest first, that two similar nodes must share one.  Nodes that share a prefix shingle
-   are neighbours, and the components of that rough graph hold all links.
+1. Documents with equal sets are one node.  Each node offers the shingles of its *prefix*: about
+   half of them, rarest first, so that two similar nodes share at least a quarter of the smaller
+   set there.  A node that shares fewer with all others together has no link and drops out.  The
+   others are neighbours where they share a shingle, and the components of that rough graph hold all
+   links.
 2. Components are packed into groups of bounded size; a component that is larger is cut into
    blocks, and every pair of blocks is a group.
 3. Each group is searched with inverted lists: for every node, the occurrences of the other
@@ -19,7 +21,7 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcase.llm.components import connected_components
@@ -92,8 +94,19 @@ def _common_shingles(texts: DataFrame, length: int, count: int) -> np.ndarray:
     return np.sort(found.column(0).to_numpy().astype(np.uint64))
 
 
+def _prefix(sizes, percent: int):
+    """Length of the prefix, for which ``_least_shared`` holds."""
+    return sizes - -(-percent * sizes // 100) + np.maximum(1, sizes // 4)
+
+
+def _least_shared(sizes: Column, percent: int) -> Column:
+    """Shingles that a node's prefix shares with that of any similar node, which may be smaller."""
+    return F.greatest(F.lit(1), F.floor(F.ceil(sizes * percent / 100) / 4))
+
+
 def _rough_edges(texts: DataFrame, length: int, percent: int, common, parts: int) -> DataFrame:
-    """Links from nodes to the smallest node with which they share a prefix shingle."""
+    """From each node ``a`` to the smallest node ``b`` with which its prefix shares shingles, and how
+    many, ``n``; where it is the smallest itself, ``b`` is ``a``.  ``n`` may be too large, not too small."""
     def offer(batches):
         for sets in _chunks(batches, length):
             tokens, nodes = [], []
@@ -102,47 +115,48 @@ def _rough_edges(texts: DataFrame, length: int, percent: int, common, parts: int
                 at = np.searchsorted(known, shingles)
                 is_common = known[np.minimum(at, known.size - 1)] == shingles if known.size \
                     else np.zeros(shingles.size, bool)
-                prefix = shingles.size - -(-percent * shingles.size // 100) + 1
+                prefix = _prefix(shingles.size, percent)
                 order = np.concatenate([shingles[~is_common], shingles[is_common]])
                 tokens.append(order[:prefix])
                 nodes.append(np.full(prefix, _set_id(shingles)))
-            tokens, nodes = np.concatenate(tokens), np.concatenate(nodes)
-            token, node, a, b = _smallest(tokens, nodes)
-            to = np.concatenate([token % _U(parts), a.astype(np.uint64) % _U(parts)]).astype(np.int32)
-            order = np.argsort(to, kind="stable")
-            first = np.concatenate([token.astype(np.int64), a])[order]
-            second = np.concatenate([node, b])[order]
-            link = (np.arange(to.size) >= token.size)[order]
-            cuts = np.flatnonzero(np.diff(to[order])) + 1
-            pieces = [np.split(x, cuts) for x in (first, second, link)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.unique(to), pa.int32())] + [pa.array([x.tobytes() for x in p], pa.binary())
-                                                         for p in pieces], ["part", "first", "second", "link"])
+            token, node, links = _smallest(np.concatenate(tokens), np.concatenate(nodes))
+            part = (token % _U(parts)).astype(np.int64)
+            order = np.lexsort((node, part))  # equal nodes side by side compress well
+            token, node, part = token[order], node[order], part[order]
+            to = links[0].astype(np.uint64) % _U(parts)
+            for name in np.unique(np.append(part, to.astype(np.int64))):
+                low, high = np.searchsorted(part, [name, name + 1])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([name], pa.int32())] + [pa.array([x.tobytes()], pa.binary()) for x in (
+                        token[low:high], node[low:high], links[:, to == name])],
+                    ["part", "tokens", "nodes", "links"])
 
     def meet(batches):
-        columns = [[], [], []]
+        tokens, nodes, links = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
         for batch in batches:
-            for held, column, kind in zip(columns, batch.columns[1:], (np.int64, np.int64, bool)):
-                held.extend(np.frombuffer(x.as_buffer(), kind) for x in column)
-        if columns[0]:
-            first, second, link = map(np.concatenate, columns)
-            _, _, a, b = _smallest(first[~link], second[~link])
-            pairs = np.unique(np.stack([np.append(first[link], a), np.append(second[link], b)]), axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            tokens.extend(np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1))
+            nodes.extend(np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(2))
+            links.extend(np.frombuffer(x.as_buffer(), np.int64).reshape(3, -1) for x in batch.column(3))
+        links.append(_smallest(np.concatenate(tokens), np.concatenate(nodes))[2])
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(links, axis=1))), ["a", "b", "n"])
 
-    return (texts.mapInArrow(offer, "part int, first binary, second binary, link binary")
-            .repartition(parts, "part").mapInArrow(meet, "a long, b long"))
+    return (texts.mapInArrow(offer, "part int, tokens binary, nodes binary, links binary")
+            .repartition(parts, "part").mapInArrow(meet, "a long, b long, n long"))
 
 
 def _smallest(tokens: np.ndarray, nodes: np.ndarray):
-    """Each token with its smallest node, and links from its other nodes to that one."""
+    """Each token with its smallest node, and (a, b, n): nodes share n tokens whose smallest is b."""
     order = np.lexsort((nodes, tokens))
     tokens, nodes = tokens[order], nodes[order]
     first = np.append(True, tokens[1:] != tokens[:-1])[:tokens.size]
-    least = nodes[first][np.cumsum(first) - 1] if tokens.size else nodes
-    other = nodes != least
-    pairs = np.unique(np.stack([nodes[other], least[other]]), axis=1)
-    return tokens[first], nodes[first], pairs[0], pairs[1]
+    group = np.cumsum(first) - 1
+    shared = (np.bincount(group) > 1)[group] if tokens.size else first
+    pairs = np.stack([nodes[shared], nodes[first][group[shared]]])
+    order = np.lexsort(pairs)
+    pairs = pairs[:, order]
+    new = np.flatnonzero(np.append(True, (pairs[:, 1:] != pairs[:, :-1]).any(axis=0))[:pairs.shape[1]])
+    count = np.diff(np.append(new, pairs.shape[1]))
+    return tokens[first], nodes[first], np.stack([*pairs[:, new], count]).astype(np.int64)
 
 
 def similar_nodes(sets: list[np.ndarray], asks: np.ndarray, held: np.ndarray, percent: int):
@@ -217,11 +231,17 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
 
     common = spark.sparkContext.broadcast(_common_shingles(source.select("text"), shingle, full.count()))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rough = connected_components(_rough_edges(source.select("text"), shingle, percent, common, parts))
-
-    # One document stands for each node that has neighbours.
-    chosen = full.groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n")).join(
-        rough, "node")
+    _rough_edges(source.select("text"), shingle, percent, common, parts).write.parquet(f"{folder}/rough")
+    edges = spark.read.parquet(f"{folder}/rough")
+
+    # One document stands for each node that shares enough.
+    sharing = full.groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n")).join(
+        edges.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("shared")), "node"
+    ).where(F.col("shared") >= _least_shared(F.col("n"), percent)).drop("shared")
+    sharing.write.parquet(f"{folder}/sharing")
+    sharing = spark.read.parquet(f"{folder}/sharing")
+    rough = connected_components(edges.join(sharing, edges["a"] == sharing["node"], "left_semi"))
+    chosen = sharing.join(rough, "node")
     chosen.write.parquet(f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen")
     sizes = chosen.groupBy("component").agg(F.sum("n").alias("total"))
