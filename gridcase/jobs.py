@@ -217,6 +217,12 @@ def technology_efficiency(spark: SparkSession, base: str) -> DataFrame:
     return cp.technology_efficiency(p, f, r)
 
 
+def efficiency_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Efficiency of each technology side by side for the portfolios of an area."""
+    p, f, r, _, _, _ = _capacity_tables(spark, base)
+    return cp.efficiency_comparison(p, f, r)
+
+
 def hydro_resplit(spark: SparkSession, base: str) -> DataFrame:
     """Pooled large and small hydro redistributed to hydro subtypes by share."""
     p, f, r, s, _, _ = _capacity_tables(spark, base)
@@ -285,9 +291,16 @@ def duplicate_keys_check(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- catalog ----------------------------------------------------------------
 
+def _stored_elements(spark: SparkSession, base: str) -> DataFrame:
+    """The elements of all exports, parsed once and kept below the checkpoint folder."""
+    folder = scratch_folder(spark, "export-elements")
+    shred_exports(Tables(spark, base).model_exports).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def export_objects(spark: SparkSession, base: str) -> DataFrame:
     """Every named object of the model exports with type, identifiers and first node."""
-    return ct.export_objects(Tables(spark, base).model_exports)
+    return ct.export_objects(_stored_elements(spark, base))
 
 
 def generator_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -372,7 +385,7 @@ def solution_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Declared and exported object families stacked into one catalog."""
     t = Tables(spark, base)
     return ct.solution_catalog(t.mapping_rules, t.regional_shares, t.tech_dimension,
-                               t.model_exports)
+                               _stored_elements(spark, base))
 
 
 def generator_parameters(spark: SparkSession, base: str) -> DataFrame:
@@ -414,7 +427,7 @@ def load_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """
     from gridcase import streaming as st
     folder = scratch_folder(spark, "load-upsert")
-    stream = st.read_load_stream(spark, base, file_glob="hourly_load.parquet")
+    stream = st.read_load_stream(spark, f"{base}/hourly_load.parquet")
     st.start_load_upsert(stream, f"{folder}/table", f"{folder}/progress").awaitTermination()
     return st.current_from_versions(spark, f"{folder}/table")
 
@@ -423,7 +436,7 @@ def load_stream_daily_energy(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw hourly demand into daily energy corrected by late rows; return the table."""
     from gridcase import streaming as st
     folder = scratch_folder(spark, "daily-energy")
-    stream = st.read_load_stream(spark, base, file_glob="hourly_load.parquet")
+    stream = st.read_load_stream(spark, f"{base}/hourly_load.parquet")
     st.start_daily_energy(stream, f"{folder}/table", f"{folder}/progress").awaitTermination()
     return st.daily_from_versions(spark, f"{folder}/table")
 

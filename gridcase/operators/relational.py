@@ -176,8 +176,7 @@ def dense_daily(df: DataFrame, keys: Sequence[str], day: str, value: str,
                  .withColumn(alias, F.coalesce(F.col(alias), F.lit(0.0))))
 
 
-def summarize(df: DataFrame, keys: Sequence[str], value: str,
-              exact_rows: int = 400_000, accuracy: int = 200_000) -> DataFrame:
+def summarize(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Count, mean, sample deviation, minimum, exact quartiles and maximum per group.
 
     Quartiles are exact with linear interpolation between closest ranks
@@ -187,64 +186,34 @@ def summarize(df: DataFrame, keys: Sequence[str], value: str,
     v = F.col("_v")
     extra = [F.count(v).alias("n"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
              F.min(v).alias("min"), F.max(v).alias("max")]
-    out = exact_quantiles(df, keys, value, (0.25, 0.5, 0.75), ("p25", "p50", "p75"),
-                          exact_rows, accuracy, extra)
+    out = exact_quantiles(df, keys, value, (0.25, 0.5, 0.75), ("p25", "p50", "p75"), extra)
     return out.select(*keys, "n", "mean", "std", "min", "p25", "p50", "p75", "max")
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    names: Sequence[str], exact_rows: int = 400_000,
-                    accuracy: int = 200_000, extra: Sequence[Column] = ()) -> DataFrame:
+                    names: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """Exact quantiles (linear interpolation between closest ranks) of ``value`` per group.
 
-    ``percentile`` keeps every distinct value of a group in one task, which a
-    hot group (one key holding a large share of all rows) cannot afford.
-    Groups of at most ``exact_rows`` values still use it.  For larger groups
-    a first pass takes a bounded-size quantile sketch (``percentile_approx``
-    with rank error ``n / accuracy``) at ``p - 3/accuracy`` and
-    ``p + 3/accuracy``; the exact value at the target rank lies between
-    them.  A second pass counts the values below the lower bound and
-    collects only the values between the bounds (about ``6 n / accuracy``
-    per quantile), sorts them and reads the two ranks to interpolate.
-    ``exact_rows`` must be at least ``2 * accuracy`` for the bounds to hold.
-
-    ``extra`` are further aggregates over the non-null values (column
-    ``_v``) computed in the first pass and returned alongside.
+    Equal values are counted first, with map-side combining, so a value that fills most of a
+    group is one row from then on.  Running counts over the distinct values give the ranks.
+    Groups of any size take the same path, and none is held in memory as a whole.
+
+    ``extra`` are further aggregates over the non-null values (column ``_v``), returned alongside.
     """
-    if exact_rows < 2 * accuracy:
-        raise ValueError("exact_rows must be at least 2 * accuracy")
     rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("_v"))
-    delta = 3.0 / accuracy
-    bounds = ([max(0.0, p - delta) for p in probs] + [min(1.0, p + delta) for p in probs])
-    stats = rows.groupBy(*keys).agg(
-        F.count("_v").alias("_n"),
-        F.when(F.count("_v") > exact_rows,
-               F.percentile_approx("_v", bounds, accuracy)).alias("_b"),
-        *extra)
-    carried = [c for c in stats.columns if c not in list(keys) + ["_n", "_b"]]
-    tagged = rows.join(stats, list(keys))
-    small_value = F.when(F.col("_n") <= exact_rows, F.col("_v"))
-    large = F.col("_n") > exact_rows
-    k = len(probs)
-    aggs = [F.first(c).alias(c) for c in ["_n", *carried]]
-    for i, p in enumerate(probs):
-        lo, hi = F.col("_b")[i], F.col("_b")[k + i]
-        # Rows of small groups feed the exact aggregate; large groups feed it nothing.
-        aggs.append(F.percentile(small_value, p).alias(f"_exact{i}"))
-        aggs.append(F.count_if(large & (F.col("_v") < lo)).alias(f"_below{i}"))
-        aggs.append(F.array_sort(F.collect_list(
-            F.when(large & (F.col("_v") >= lo) & (F.col("_v") <= hi), F.col("_v"))))
-            .alias(f"_w{i}"))
-    second = tagged.groupBy(*keys).agg(*aggs)
-    picked = []
-    for i, (p, name) in enumerate(zip(probs, names)):
-        pos = F.lit(float(p)) * (F.col("_n") - 1)
-        first, below, win = F.floor(pos), F.col(f"_below{i}"), F.col(f"_w{i}")
-        low = F.element_at(win, (first - below + 1).cast("int"))
-        high = F.element_at(win, (F.ceil(pos) - below + 1).cast("int"))
-        picked.append(F.when(F.col("_n") <= exact_rows, F.col(f"_exact{i}"))
-                      .otherwise(low + (pos - first) * (high - low)).alias(name))
-    return second.select(*keys, *carried, *picked)
+    stats = rows.groupBy(*keys).agg(F.count("_v").alias("_n"), *extra)
+    upto = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (rows.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+              .withColumn("_upto", F.sum("_c").over(upto))
+              .join(stats.select(*keys, "_n"), list(keys)))
+    at = [F.lit(float(p)) * (F.col("_n") - 1) for p in probs]
+    ends = ranked.groupBy(*keys).agg(
+        *[F.min(F.when(F.col("_upto") > rank(p), F.col("_v"))).alias(f"_{side}{i}")
+          for i, p in enumerate(at) for side, rank in (("low", F.floor), ("high", F.ceil))])
+    carried = [c for c in stats.columns if c not in [*keys, "_n"]]
+    return stats.join(ends, list(keys)).select(*keys, *carried, *[
+        (F.col(f"_low{i}") + (p - F.floor(p)) * (F.col(f"_high{i}") - F.col(f"_low{i}"))).alias(name)
+        for i, (p, name) in enumerate(zip(at, names))])
 
 
 def crosstab_totals(df: DataFrame, keys: Sequence[str], row: str, column: str, value: str,
@@ -265,13 +234,10 @@ def crosstab_totals(df: DataFrame, keys: Sequence[str], row: str, column: str, v
     return cells.unionByName(totals)
 
 
-def expand_by(df: DataFrame, dim: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Pair every row of ``df`` with every row of a small, size-checked dimension.
+def expand_by(df: DataFrame, dim: DataFrame) -> DataFrame:
+    """Pair every row of ``df`` with every row of a dimension.
 
-    Used only where the output grain is defined as such a product, for
-    example every technology in every region.  The dimension must be proven
-    small; otherwise this raises instead of building a huge product.
+    Used only where the output grain is defined as such a product, for example every technology
+    in every region.  The planner broadcasts the smaller side if it is small.
     """
-    if not row_count_at_most(dim, max_rows):
-        raise ValueError(f"dimension has more than {max_rows} rows; refusing to expand by it")
-    return df.crossJoin(F.broadcast(dim))
+    return df.crossJoin(dim)

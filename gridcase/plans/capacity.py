@@ -162,6 +162,25 @@ def technology_efficiency(portfolios, scenario_facts, mapping_rules) -> DataFram
                     F.col("value").alias("efficiency_pct")))
 
 
+def efficiency_comparison(portfolios, scenario_facts, mapping_rules) -> DataFrame:
+    """Efficiency (%) of every technology of an area in each of the area's portfolios.
+
+    All technologies that any database portfolio of the area maps are listed for every such
+    portfolio, with null where it has no value.  Of several rules for a technology and
+    classification the first counts.
+    """
+    rules = (mapping_rules.where(F.col("process").isin(list(CURRENT_PROCESSES)))
+             .groupBy("technology", "classification")
+             .agg(F.min_by(F.struct("product", "flow"), "rule_id").alias("operand")))
+    cases = portfolios.where(F.col("setup_method") == "database").select(
+        "area", "portfolio_id", F.col("name").alias("portfolio_name"))
+    eff = fact_slice(portfolios, scenario_facts, category="Efficiency", unit="%")
+    return (expand_by(cases, rules).select("*", "operand.*")
+            .join(eff, ["portfolio_id", "product", "flow"], "left")
+            .select("area", "technology", "classification", "portfolio_id", "portfolio_name",
+                    F.col("value").alias("efficiency_pct")))
+
+
 def hydro_resplit(portfolios, scenario_facts, mapping_rules, tech_shares,
                   members: Sequence[tuple[str, str]] = (("HYDRO", "LARGE"), ("HYDRO", "SMALL")),
                   classification: str = "Hydro") -> DataFrame:
@@ -200,13 +219,13 @@ def regional_allocation(capacity: DataFrame, tech_dimension: DataFrame,
     keeps one row with null region, name and value.  Factors are not
     normalized.
     """
-    keys = broadcast_if_small(
-        tech_dimension.select("technology", F.col("reg_split_category")).distinct())
-    shares = broadcast_if_small(regional_shares.select(
+    keys = tech_dimension.select("technology", "reg_split_category").distinct()
+    shares = regional_shares.select(
         "scenario_code", "year", "area", F.col("split_key").alias("reg_split_category"),
-        "region", "factor"))
-    with_key = capacity.join(keys, "technology", "left")
-    return (with_key.join(shares, ["scenario_code", "year", "area", "reg_split_category"], "left")
+        "region", "factor")
+    # Joined first, so that one split category without factors leaves no empty row beside another.
+    factors = broadcast_if_small(keys.join(shares, "reg_split_category"))
+    return (capacity.join(factors, ["scenario_code", "year", "area", "technology"], "left")
             .withColumn("name", object_name("technology", "region"))
             .withColumn("value_mw", F.col("capacity_mw") * F.col("factor")))
 
@@ -272,13 +291,14 @@ def calibrated_capacity(portfolios, scenario_facts, mapping_rules, tech_shares,
                         tech_dimension, total_flow: str = "TOTAL") -> DataFrame:
     """Technology capacity calibrated to the statistics' totals of its category.
 
-    The group of a technology is its category in the technology dimension;
+    The group of a technology is its category in the technology dimension, the
+    first in alphabetical order if there are several;
     the control total of a group is the portfolio's statistic
     (upper-cased category, ``TOTAL``) in MW.
     """
     cap = mapped_capacity(portfolios, scenario_facts, mapping_rules, tech_shares)
     groups = broadcast_if_small(
-        tech_dimension.select("technology", F.col("category").alias("group")).distinct())
+        tech_dimension.groupBy("technology").agg(F.min("category").alias("group")))
     totals = (fact_slice(portfolios, scenario_facts).where(F.col("flow") == total_flow)
               .select("portfolio_id", F.col("product").alias("_upper_group"),
                       (F.col("value") * F.lit(1000.0)).alias("target")))
@@ -490,12 +510,13 @@ def firm_capacity(regional: DataFrame, tech_dimension: DataFrame, contributions:
 
     Regional rows (portfolio_id, technology, region, value_mw) are matched to
     the dimension's ``by`` attribute and to ``contributions`` (technology,
-    contribution) with inner joins, so technologies missing from either are
+    contribution; of several for one technology the smallest) with inner joins, so technologies missing from either are
     left out, as they contribute nothing firm.
     """
     dim = broadcast_if_small(tech_dimension.select("technology", F.col(by).alias("group"))
                              .distinct())
-    contrib = broadcast_if_small(contributions.select("technology", "contribution").distinct())
+    contrib = broadcast_if_small(contributions.groupBy("technology")
+                                 .agg(F.min("contribution").alias("contribution")))
     rows = (regional.where(F.col("region").isNotNull())
             .join(dim, "technology").join(contrib, "technology"))
     return (rows.groupBy("portfolio_id", "region", "group")
@@ -565,15 +586,16 @@ WITH cases AS (
         END, 0.0) AS capacity_mw
     FROM pooled
 ), keys AS (
-    SELECT DISTINCT technology, reg_split_category FROM tech_dimension
+    SELECT d.technology, s.*
+    FROM (SELECT DISTINCT technology, reg_split_category FROM tech_dimension) d
+    JOIN regional_shares s ON s.split_key = d.reg_split_category
 ), regional AS (
     SELECT m.portfolio_id, m.area, m.rule_id, m.technology, m.classification, m.capacity_mw,
            rs.region, rs.factor, m.technology || '_' || rs.region AS name,
            m.capacity_mw * rs.factor AS value_mw
     FROM mapped m
-    LEFT JOIN keys k USING (technology)
-    LEFT JOIN regional_shares rs ON rs.scenario_code = m.scenario_code AND rs.year = m.year
-                                AND rs.area = m.area AND rs.split_key = k.reg_split_category
+    LEFT JOIN keys rs ON rs.technology = m.technology AND rs.scenario_code = m.scenario_code
+                     AND rs.year = m.year AND rs.area = m.area
     WHERE m.process IN """ + _CURRENT + """
 )
 """
@@ -644,7 +666,7 @@ LEFT JOIN sums s ON s.portfolio_id = c.portfolio_id AND s.name = n.name
 """
 
 CALIBRATE_TO_TOTALS_SQL = CAPACITY_CTE + """, groups AS (
-    SELECT DISTINCT technology, category AS grp FROM tech_dimension
+    SELECT technology, min(category) AS grp FROM tech_dimension GROUP BY technology
 ), grouped AS (
     SELECT m.portfolio_id, m.technology, g.grp, m.capacity_mw
     FROM mapped m LEFT JOIN groups g USING (technology)

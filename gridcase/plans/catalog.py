@@ -14,8 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcase.functions.labels import NULL_TOKENS, extract_token, null_if_token, object_name
-from gridcase.operators.relational import (broadcast_if_small, expand_by, row_count_at_most,
+from gridcase.functions.labels import NULL_TOKENS, null_if_token, object_name
+from gridcase.operators.relational import (broadcast_if_small, expand_by,
                                            union_tables)
 from gridcase.sources.xml_exports import attr, shred_exports
 
@@ -50,12 +50,22 @@ def elements_of(exports_or_elements: DataFrame) -> DataFrame:
     return shred_exports(exports_or_elements)
 
 
-def bounded_values(df: DataFrame, column: str, max_values: int = 10_000) -> list:
-    """Distinct non-null values of a small dimension column, refusing unbounded input."""
-    values = df.select(column).where(F.col(column).isNotNull()).distinct()
-    if not row_count_at_most(values, max_values):
-        raise ValueError(f"more than {max_values} distinct values of {column}")
-    return [r[0] for r in values.collect()]
+def first_names(texts: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """For each distinct text, the leftmost of ``names`` (longest at a tie) that it contains.
+
+    ``names`` has one string column.  Every part of a text that is as long as some name is joined to
+    the names on equality, so neither side has to be small.  Texts without a name are left out.
+    """
+    name = names.columns[0]
+    names = names.where(F.length(name) > 0).distinct()
+    sizes = names.select(F.length(name).alias("_size")).distinct()
+    parts = (texts.select(column).distinct().crossJoin(sizes)
+             .where(F.length(column) >= F.col("_size"))
+             .select(column, "_size", F.explode(F.sequence(
+                 F.lit(1), F.length(column) - F.col("_size") + 1)).alias("_at"))
+             .withColumn(name, F.substring(column, F.col("_at"), F.col("_size"))))
+    return (parts.join(names, name).groupBy(column)
+            .agg(F.min_by(name, F.struct("_at", -F.col("_size"))).alias(name)))
 
 
 # ---- exported objects ---------------------------------------------------------
@@ -124,9 +134,9 @@ def flex_catalog_exported(model_exports: DataFrame, tech_dimension: DataFrame) -
     objs = export_objects_from(elements, ["Purchaser", "Generator"])
     objs = objs.where((F.col("object_type") == "Purchaser") | F.col("name").contains("Shed"))
     classes = tech_dimension.where(F.col("flex_category").isin(list(FLEX_CLASSES)))
-    tokens = bounded_values(classes, "technology")
+    found = first_names(objs, "name", classes.select("technology"))
     cats = broadcast_if_small(classes.select("technology", "flex_category").distinct())
-    return (objs.withColumn("technology", extract_token("name", tokens))
+    return (objs.join(found, "name", "left")
             .join(cats, "technology", "left")
             .select("export_id", "object_type", "name", F.col("node").alias("region"),
                     "technology", "flex_category"))

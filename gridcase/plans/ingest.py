@@ -15,6 +15,7 @@ that hour.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridcase.functions.labels import normalize_end_use, normalize_key
@@ -77,11 +78,10 @@ def write_load_ingest(spark: SparkSession, hourly_load: DataFrame, clean_path: s
     partition overwrite), and a Spark write commits its files at job end, so
     a stopped run leaves the previous table and a re-run never duplicates rows.
     """
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    (load_ingest(hourly_load).write.mode("overwrite").partitionBy("area")
-        .parquet(clean_path))
-    (load_quarantine(hourly_load).write.mode("overwrite").partitionBy("area")
-        .parquet(quarantine_path))
+    for table, path in ((load_ingest(hourly_load), clean_path),
+                        (load_quarantine(hourly_load), quarantine_path)):
+        (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("area").parquet(path))
 
 
 def facts_versions(scenario_facts: DataFrame) -> DataFrame:
@@ -100,13 +100,18 @@ def facts_current(scenario_facts: DataFrame) -> DataFrame:
 
 
 def current_facts_version(spark: SparkSession, table_path: str) -> str | None:
-    """The committed snapshot version of the facts table, or None when nothing is committed."""
+    """The committed snapshot version of the facts table, or None when nothing is committed.
+
+    Only a missing commit folder means that.  A commit file that cannot be read raises, so that no
+    merge goes on without the rows already in the table.
+    """
     try:
         commits = spark.read.schema("version string").parquet(f"{table_path}/commits")
-        row = commits.agg(F.max("version").alias("v")).first()
-    except Exception:  # no commit folder yet: the table does not exist
-        return None
-    return row["v"] if row else None
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+    return commits.agg(F.max("version")).first()[0]
 
 
 def read_current_facts(spark: SparkSession, table_path: str) -> DataFrame | None:

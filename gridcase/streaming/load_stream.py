@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -146,6 +146,13 @@ def _update_day(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iter
                         "hours": counts.reindex(sums.index).astype("int32").values})
 
 
+def _micros(column: str) -> Column:
+    """Microseconds since 1970 of a time without zone, the same in every session time zone."""
+    seconds = (F.unix_date(F.to_date(column)).cast("long") * 86_400 + F.hour(column) * 3_600
+               + F.minute(column) * 60)
+    return seconds * 1_000_000 + F.expr(f"cast(extract(SECOND FROM {column}) * 1000000 AS long)")
+
+
 def daily_energy_updates(stream: DataFrame, late_hours: int | None = None) -> DataFrame:
     """Streaming day totals, re-emitted whenever one of the day's hours changes.
 
@@ -158,8 +165,7 @@ def daily_energy_updates(stream: DataFrame, late_hours: int | None = None) -> Da
     rows = (tidy_load(stream)
             .select("area", "scenario_code", "end_use", F.to_date("ts").alias("day"),
                     F.col("ts").cast("timestamp").alias("event_time"),
-                    F.unix_micros(F.col("ts").cast("timestamp")).alias("hour_us"),
-                    F.unix_micros(F.col("loaded_at").cast("timestamp")).alias("loaded_us"),
+                    _micros("ts").alias("hour_us"), _micros("loaded_at").alias("loaded_us"),
                     "reading_id", "value_mwh"))
     timeout = GroupStateTimeout.NoTimeout
     if late_hours is not None:

@@ -20,10 +20,10 @@ def test_large_groups_match_numpy(spark, seed):
     rows += [("hot", None), ("tiny", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(7)
     probs, names = (0.0, 0.25, 0.5, 0.75, 1.0), ("q0", "q25", "q50", "q75", "q100")
-    # Small thresholds force the sketch-and-window path for every group but the tiny one.
-    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names,
-                                               exact_rows=200, accuracy=100).collect()}
-    for group in ("hot", "mid", "ties", "tiny"):
+    rows += [("zeros", 0.0)] * 900 + [("zeros", float(i)) for i in range(90)]  # one value fills it
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    got = {r["g"]: r for r in exact_quantiles(df, ["g"], "v", probs, names).collect()}
+    for group in ("hot", "mid", "ties", "tiny", "zeros"):
         values = np.array([v for g, v in rows if g == group and v is not None])
         want = np.quantile(values, probs)  # linear interpolation between closest ranks
         assert [got[group][n] for n in names] == pytest.approx(list(want), rel=1e-12, abs=1e-12)
