@@ -4,9 +4,10 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a t
 
 1. Documents with equal sets are one node.  Each node offers the shingles of its *prefix*: about
    half of them, rarest first, so that two similar nodes share at least a quarter of the smaller
-   set there.  A node that shares fewer with all others together has no link and drops out.  The
-   others are neighbours where they share a shingle, and the components of that rough graph hold all
-   links.
+   set there.  A node that shares fewer with all others together has no link and drops out.
+   Among those left, which shingles are rare is settled anew, so that passages which many texts
+   quote come last.  Then nodes are neighbours where they share a shingle, and the components of that
+   rough graph hold all links.
 2. Components are packed into groups of bounded size; a component that is larger is cut into
    blocks, and every pair of blocks is a group.
 3. Each group is searched with inverted lists: for every node, the occurrences of the other
@@ -104,9 +105,14 @@ def _least_shared(sizes: Column, percent: int) -> Column:
     return F.greatest(F.lit(1), F.floor(F.ceil(sizes * percent / 100) / 4))
 
 
-def _rough_edges(texts: DataFrame, length: int, percent: int, common, parts: int) -> DataFrame:
+def _shared(texts: DataFrame, length: int, percent: int, count: int, pairs: bool) -> DataFrame:
     """From each node ``a`` to the smallest node ``b`` with which its prefix shares shingles, and how
-    many, ``n``; where it is the smallest itself, ``b`` is ``a``.  ``n`` may be too large, not too small."""
+    many, ``n``; where it is the smallest itself, ``b`` is ``a``.  ``n`` may be too large, not too small.
+    Without ``pairs``, ``b`` is always ``a`` and ``n`` a sum."""
+    spark = texts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    common = spark.sparkContext.broadcast(_common_shingles(texts, length, count))
+
     def offer(batches):
         for sets in _chunks(batches, length):
             tokens, nodes = [], []
@@ -138,7 +144,11 @@ def _rough_edges(texts: DataFrame, length: int, percent: int, common, parts: int
             nodes.extend(np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(2))
             links.extend(np.frombuffer(x.as_buffer(), np.int64).reshape(3, -1) for x in batch.column(3))
         links.append(_smallest(np.concatenate(tokens), np.concatenate(nodes))[2])
-        yield pa.RecordBatch.from_arrays(list(map(pa.array, np.concatenate(links, axis=1))), ["a", "b", "n"])
+        a, b, n = np.concatenate(links, axis=1)
+        if not pairs:
+            b, node = np.unique(a, return_inverse=True)
+            a, n = b, np.bincount(node, n, b.size).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n)], ["a", "b", "n"])
 
     return (texts.mapInArrow(offer, "part int, tokens binary, nodes binary, links binary")
             .repartition(parts, "part").mapInArrow(meet, "a long, b long, n long"))
@@ -229,19 +239,24 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     nodes = spark.read.parquet(f"{folder}/nodes")
     full = nodes.where("n_shingles > 0")
 
-    common = spark.sparkContext.broadcast(_common_shingles(source.select("text"), shingle, full.count()))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    _rough_edges(source.select("text"), shingle, percent, common, parts).write.parquet(f"{folder}/rough")
-    edges = spark.read.parquet(f"{folder}/rough")
-
-    # One document stands for each node that shares enough.
-    sharing = full.groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n")).join(
-        edges.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("shared")), "node"
-    ).where(F.col("shared") >= _least_shared(F.col("n"), percent)).drop("shared")
-    sharing.write.parquet(f"{folder}/sharing")
-    sharing = spark.read.parquet(f"{folder}/sharing")
-    rough = connected_components(edges.join(sharing, edges["a"] == sharing["node"], "left_semi"))
-    chosen = sharing.join(rough, "node")
+    def sharing(texts: DataFrame, among: DataFrame, name: str, pairs: bool) -> tuple[DataFrame, DataFrame]:
+        """The nodes of ``among`` that share enough, and what was found shared."""
+        _shared(texts.select("text"), shingle, percent, among.count(), pairs).write.parquet(f"{folder}/{name}")
+        found = spark.read.parquet(f"{folder}/{name}")
+        total = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("shared"))
+        return found, among.join(total, "node").where(
+            F.col("shared") >= _least_shared(F.col("n"), percent)).drop("shared")
+
+    # One document stands for each node.
+    each = full.groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
+    _, left = sharing(source, each, "counts", False)
+    source.join(left, "key").write.parquet(f"{folder}/left")
+    left = spark.read.parquet(f"{folder}/left")
+    edges, near = sharing(left, left.drop("text"), "edges", True)
+    near.write.parquet(f"{folder}/near")
+    near = spark.read.parquet(f"{folder}/near")
+    rough = connected_components(edges.join(near, edges["a"] == near["node"], "left_semi"))
+    chosen = near.join(rough, "node")
     chosen.write.parquet(f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen")
     sizes = chosen.groupBy("component").agg(F.sum("n").alias("total"))
@@ -261,7 +276,7 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
                 [*batch.columns[1:], pa.array([s.tobytes() for s in sets], pa.binary())],
                 ["node", "blocks", "pack", "block", "shingles"]).filter(pa.array(own, pa.bool_()))
 
-    groups = source.join(placed, "key").select("text", "node", "blocks", "pack", "block").mapInArrow(
+    groups = left.select("node", "text").join(placed, "node").select("text", "node", "blocks", "pack", "block").mapInArrow(
         shingled, "node long, blocks long, pack long, block int, shingles binary")
     groups = groups.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks").cast("int") - 1)))
     links = (groups.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
