@@ -2,12 +2,12 @@
 
 Two documents link when the Jaccard similarity of their shingle sets reaches a threshold.
 
-1. Documents with equal sets are one node.  Each node offers the shingles of its *prefix*: about
-   half of them, rarest first, so that two similar nodes share at least a quarter of the smaller
-   set there.  A node that shares fewer with all others together has no link and drops out.
-   Among those left, which shingles are rare is settled anew, so that passages which many texts
-   quote come last.  Then nodes are neighbours where they share a shingle, and the components of that
-   rough graph hold all links.
+1. Documents with equal sets are one node.  Each node offers about half of its shingles, common
+   ones last, so that two similar nodes share at least a quarter of the smaller set there.  A node
+   that shares fewer with all others together has no link and drops out.
+   Among those left, shingles are ordered by the number of nodes that have them, and nodes are
+   neighbours where the first quarters of their sets share a shingle.  The components of that rough
+   graph hold all links, and passages that many texts quote seldom connect it.
 2. Components are packed into groups of bounded size; a component that is larger is cut into
    blocks, and every pair of blocks is a group.
 3. Each group is searched with inverted lists: for every node, the occurrences of the other
@@ -33,6 +33,8 @@ SHINGLE = 5
 PERCENT = 75
 GROUP_SHINGLES = 2_000_000  # shingles that one search task indexes at a time
 CHUNK_SHINGLES = 2_000_000  # shingles that a scanning task gathers before it passes them on
+MAP_BITS = 1 << 26          # size of the map that marks keys before a join
+OFTEN = 1 << 30             # stands for the number of nodes that have a common shingle
 COMMON = 3_000              # a shingle in more than one of so many documents is common
 
 _U = np.uint64
@@ -47,17 +49,32 @@ def _shingles(text, length: int) -> np.ndarray:
     return shingle_set(word_hashes(text_buffer(text)), length)
 
 
-def _nodes(length: int):
+def _documents(length: int):
+    """Size and identity of each text's set, and how often shingles recur among texts of one task."""
     def scan(batches):
+        held, size = [], 0
         for batch in batches:
-            sizes, ids = [], []
-            for text in batch.column(1):
-                shingles = _shingles(text, length)
-                sizes.append(shingles.size)
-                ids.append(_set_id(shingles))
+            sets = [_shingles(text, length) for text in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64())],
-                ["key", "n_shingles", "node"])
+                [batch.column(0), pa.array([s.size for s in sets], pa.int64()),
+                 pa.array([_set_id(s) for s in sets], pa.int64()),
+                 pa.nulls(len(sets), pa.int64()), pa.nulls(len(sets), pa.int64())], names)
+            kind = batch.schema.field(0).type
+            held.extend(sets)
+            size += sum(s.size for s in sets)
+            if size >= CHUNK_SHINGLES:
+                yield recurring(held, kind)
+                held, size = [], 0
+        if size:
+            yield recurring(held, kind)
+
+    def recurring(sets, kind):
+        shingles, times = _recurring(sets)
+        none = pa.nulls(shingles.size, pa.int64())
+        return pa.RecordBatch.from_arrays(
+            [pa.nulls(shingles.size, kind), none, none, pa.array(shingles), pa.array(times)], names)
+
+    names = ["key", "n_shingles", "node", "shingle", "times"]
     return scan
 
 
@@ -77,81 +94,189 @@ def _chunks(batches, length: int):
         yield held
 
 
-def _common_shingles(texts: DataFrame, length: int, count: int) -> np.ndarray:
-    """Shingles of more than one in ``COMMON`` documents, as far as single tasks notice them.
+def _recurring(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that more than one set has, and in how many they are."""
+    shingles, times = np.unique(np.concatenate(sets), return_counts=True)
+    return shingles[times > 1].astype(np.int64), times[times > 1].astype(np.int64)
+
+
+def _common(recurring: DataFrame, count: int) -> np.ndarray:
+    """Shingles of more than one in ``COMMON`` of ``count`` documents, as far as single tasks notice.
 
     There are at most ``COMMON`` times as many as an average document has shingles, whatever the
     size of the table.  They only decide which shingles count as rare, never a link.
     """
-    def scan(batches):
-        for sets in _chunks(batches, length):
-            shingles, times = np.unique(np.concatenate(sets), return_counts=True)
-            often = times > 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(shingles[often].astype(np.int64)), pa.array(times[often])], ["shingle", "n"])
-
-    found = (texts.mapInArrow(scan, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    found = (recurring.groupBy("shingle").agg(F.sum("times").alias("n"))
              .where(F.col("n") > max(4, count / COMMON)).select("shingle").toArrow())
     return np.sort(found.column(0).to_numpy().astype(np.uint64))
 
 
-def _prefix(sizes, percent: int):
-    """Length of the prefix, for which ``_least_shared`` holds."""
-    return sizes - -(-percent * sizes // 100) + np.maximum(1, sizes // 4)
+def _is_common(known: np.ndarray, shingles: np.ndarray) -> np.ndarray:
+    if not known.size:
+        return np.zeros(shingles.size, bool)
+    return known[np.minimum(np.searchsorted(known, shingles), known.size - 1)] == shingles
 
 
 def _least_shared(sizes: Column, percent: int) -> Column:
-    """Shingles that a node's prefix shares with that of any similar node, which may be smaller."""
+    """Shingles that half a node shares with that of any similar node, which may be smaller."""
     return F.greatest(F.lit(1), F.floor(F.ceil(sizes * percent / 100) / 4))
 
 
-def _shared(texts: DataFrame, length: int, percent: int, count: int, pairs: bool) -> DataFrame:
-    """From each node ``a`` to the smallest node ``b`` with which its prefix shares shingles, and how
-    many, ``n``; where it is the smallest itself, ``b`` is ``a``.  ``n`` may be too large, not too small.
-    Without ``pairs``, ``b`` is always ``a`` and ``n`` a sum."""
+def _packed(part: np.ndarray, *columns: np.ndarray):
+    """One row for each part, with its entries of all columns as bytes."""
+    order = np.argsort(part, kind="stable")
+    part, columns = part[order], [c[order] for c in columns]
+    starts = np.flatnonzero(np.append(True, part[1:] != part[:-1])[:part.size])
+    for low, high in zip(starts, np.append(starts[1:], part.size)):
+        yield [part[low], *(c[low:high].tobytes() for c in columns)]
+
+
+def _unpacked(batches, *kinds) -> list[np.ndarray]:
+    """The columns of ``_packed`` rows, joined."""
+    held = [[np.zeros(0, kind)] for kind in kinds]
+    for batch in batches:
+        for column, values, kind in zip(held, batch.columns[1:], kinds):
+            column.extend(np.frombuffer(x.as_buffer(), kind) for x in values)
+    return [np.concatenate(column) for column in held]
+
+
+def _part(values: np.ndarray, parts: int) -> np.ndarray:
+    return (values.astype(np.uint64) % _U(parts)).astype(np.int64)
+
+
+def _meeting(tokens: np.ndarray, nodes: np.ndarray, parts: int):
+    """Send each shingle with its smallest node to the shingle's part, and the links found so far."""
+    token, node, (a, b, n) = _smallest(tokens, nodes)
+    order = np.argsort(node, kind="stable")  # equal nodes side by side compress well
+    token, node = token[order], node[order]
+    none = np.zeros(0, np.int64).tobytes()
+    for part, *columns in _packed(_part(token, parts), token, node):
+        yield _row(MEETING, part, *columns, none, none, none)
+    for part, *columns in _packed(_part(a, parts), a, b, n):
+        yield _row(MEETING, part, none, none, *columns)
+
+
+def _row(schema: str, part: int, *columns: bytes) -> pa.RecordBatch:
+    names = [field.split()[0] for field in schema.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), *(pa.array([c], pa.binary()) for c in columns)], names)
+
+
+MEETING = "part int, tokens binary, nodes binary, a binary, b binary, n binary"
+LISTED = "part int, tokens binary, nodes binary, spare binary, often binary"
+
+
+def _met(batches) -> np.ndarray:
+    """(a, b, n): node ``a`` shares ``n`` shingles whose smallest node is ``b``, maybe ``a`` itself."""
+    tokens, nodes, a, b, n = _unpacked(batches, np.uint64, *[np.int64] * 4)
+    return np.concatenate([np.stack([a, b, n]), _smallest(tokens, nodes)[2]], axis=1)
+
+
+def _shared_counts(texts: DataFrame, length: int, percent: int, known: np.ndarray) -> DataFrame:
+    """For each ``node``, how many shingles of its rarer half other nodes have in theirs.
+
+    Two similar nodes share at least a quarter of the smaller set there.  ``shared`` may be too
+    large, not too small.
+    """
     spark = texts.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    common = spark.sparkContext.broadcast(_common_shingles(texts, length, count))
+    common = spark.sparkContext.broadcast(known)
 
     def offer(batches):
         for sets in _chunks(batches, length):
             tokens, nodes = [], []
             for shingles in sets:
-                known = common.value
-                at = np.searchsorted(known, shingles)
-                is_common = known[np.minimum(at, known.size - 1)] == shingles if known.size \
-                    else np.zeros(shingles.size, bool)
-                prefix = _prefix(shingles.size, percent)
-                order = np.concatenate([shingles[~is_common], shingles[is_common]])
-                tokens.append(order[:prefix])
-                nodes.append(np.full(prefix, _set_id(shingles)))
-            token, node, links = _smallest(np.concatenate(tokens), np.concatenate(nodes))
-            part = (token % _U(parts)).astype(np.int64)
-            order = np.lexsort((node, part))  # equal nodes side by side compress well
-            token, node, part = token[order], node[order], part[order]
-            to = links[0].astype(np.uint64) % _U(parts)
-            for name in np.unique(np.append(part, to.astype(np.int64))):
-                low, high = np.searchsorted(part, [name, name + 1])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([name], pa.int32())] + [pa.array([x.tobytes()], pa.binary()) for x in (
-                        token[low:high], node[low:high], links[:, to == name])],
-                    ["part", "tokens", "nodes", "links"])
+                half = shingles.size - -(-percent * shingles.size // 100) + max(1, shingles.size // 4)
+                often = _is_common(common.value, shingles)
+                tokens.append(np.concatenate([shingles[~often], shingles[often]])[:half])
+                nodes.append(np.full(half, _set_id(shingles)))
+            yield from _meeting(np.concatenate(tokens), np.concatenate(nodes), parts)
 
     def meet(batches):
-        tokens, nodes, links = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], []
-        for batch in batches:
-            tokens.extend(np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(1))
-            nodes.extend(np.frombuffer(x.as_buffer(), np.int64) for x in batch.column(2))
-            links.extend(np.frombuffer(x.as_buffer(), np.int64).reshape(3, -1) for x in batch.column(3))
-        links.append(_smallest(np.concatenate(tokens), np.concatenate(nodes))[2])
-        a, b, n = np.concatenate(links, axis=1)
-        if not pairs:
-            b, node = np.unique(a, return_inverse=True)
-            a, n = b, np.bincount(node, n, b.size).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(n)], ["a", "b", "n"])
+        a, _, n = _met(batches)
+        node, at = np.unique(a, return_inverse=True)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(node), pa.array(np.bincount(at, n, node.size).astype(np.int64))], ["node", "shared"])
+
+    return (texts.mapInArrow(offer, MEETING).repartition(parts, "part")
+            .mapInArrow(meet, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared")))
+
+
+def _candidate_links(texts: DataFrame, length: int, percent: int, known: np.ndarray) -> DataFrame:
+    """Links ``a``, ``b`` whose components hold all similar nodes.
+
+    Shingles are ordered by the number of nodes that have them, common ones last.  In that order the
+    first quarter of a node and that of any similar node have a shingle in common.  A passage that
+    many texts quote comes after the words of their own, so it seldom links them.
+    """
+    spark = texts.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    common = spark.sparkContext.broadcast(known)
+
+    def listed(batches):
+        """Rare shingles go to the shingle's part; common ones in the first quarter to the node's."""
+        for sets in _chunks(batches, length):
+            rare, quoted = [], []
+            for shingles in sets:
+                node = _set_id(shingles)
+                often = _is_common(common.value, shingles)
+                spare = shingles.size - -(-percent * shingles.size // 100) + 1 - int((~often).sum())
+                rare.append((shingles[~often], node, spare))
+                if spare > 0:
+                    quoted.append((shingles[often][:spare], node, spare))
+            for entries, often in ((rare, 0), (quoted, OFTEN)):
+                if entries:
+                    sizes = [e[0].size for e in entries]
+                    token = np.concatenate([e[0] for e in entries])
+                    node = np.repeat(np.array([e[1] for e in entries], np.int64), sizes)
+                    spare = np.repeat(np.array([e[2] for e in entries], np.int32), sizes)
+                    for row in _packed(_part(node if often else token, parts), token, node, spare,
+                                       np.full(token.size, often, np.int32)):
+                        yield _row(LISTED, *row)
+
+    def counted(batches):
+        """Shingles that several nodes have go to the node's part with their number of nodes."""
+        token, node, spare, often = _unpacked(batches, np.uint64, np.int64, np.int32, np.int32)
+        rare = np.flatnonzero(often == 0)
+        _, at, times = np.unique(token[rare], return_inverse=True, return_counts=True)
+        often = often.copy()
+        often[rare] = times[at]
+        keep = np.flatnonzero(often > 1)
+        keep = keep[np.argsort(node[keep], kind="stable")]
+        for row in _packed(_part(node[keep], parts), token[keep], node[keep], spare[keep], often[keep]):
+            yield _row(LISTED, *row)
+
+    def first(batches):
+        """The first quarter of each node without the shingles that it alone has."""
+        token, node, spare, often = _unpacked(batches, np.uint64, np.int64, np.int32, np.int32)
+        order = np.lexsort((token, often, node))
+        token, node, spare = token[order], node[order], spare[order]
+        starts = np.flatnonzero(np.append(True, node[1:] != node[:-1])[:node.size])
+        sizes = np.diff(np.append(starts, node.size))
+        taken = np.arange(node.size) - np.repeat(starts, sizes) < np.repeat(sizes, sizes) + np.minimum(spare, 0)
+        yield from _meeting(token[taken], node[taken], parts)
+
+    def meet(batches):
+        a, b, _ = _met(batches)
+        yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    return (texts.mapInArrow(listed, LISTED).repartition(parts, "part")
+            .mapInArrow(counted, LISTED).repartition(parts, "part")
+            .mapInArrow(first, MEETING).repartition(parts, "part").mapInArrow(meet, "a long, b long"))
+
 
-    return (texts.mapInArrow(offer, "part int, tokens binary, nodes binary, links binary")
-            .repartition(parts, "part").mapInArrow(meet, "a long, b long, n long"))
+def _perhaps_in(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows whose ``key`` may be among ``keys``, so that few others are shuffled by a join.
+
+    The keys' hashes are marked in a map of ``MAP_BITS`` bits, whatever their number.
+    """
+    place = F.pmod(F.xxhash64("key"), F.lit(MAP_BITS)) + 1
+    bits = keys.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    placed = rows.withColumn("bucket", F.bitmap_bucket_number(place)).withColumn("bit", F.bitmap_bit_position(place))
+    byte = F.conv(F.hex(F.expr("substring(bits, cast(bit div 8 as int) + 1, 1)")), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.expr("shiftleft(1, cast(bit % 8 as int))")) != 0
+    return placed.join(F.broadcast(bits), "bucket").where(marked).select(rows.columns)
 
 
 def _smallest(tokens: np.ndarray, nodes: np.ndarray):
@@ -234,28 +359,27 @@ def similar_documents(docs: DataFrame, *, key: str = "doc_id", text: str = "text
     folder = scratch_folder(spark, "similar")
     source = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = source.schema["key"].dataType.simpleString()
-    source.mapInArrow(_nodes(shingle), f"key {kind}, n_shingles long, node long").write.parquet(
-        f"{folder}/nodes")
-    nodes = spark.read.parquet(f"{folder}/nodes")
-    full = nodes.where("n_shingles > 0")
-
-    def sharing(texts: DataFrame, among: DataFrame, name: str, pairs: bool) -> tuple[DataFrame, DataFrame]:
-        """The nodes of ``among`` that share enough, and what was found shared."""
-        _shared(texts.select("text"), shingle, percent, among.count(), pairs).write.parquet(f"{folder}/{name}")
-        found = spark.read.parquet(f"{folder}/{name}")
-        total = found.groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("shared"))
-        return found, among.join(total, "node").where(
-            F.col("shared") >= _least_shared(F.col("n"), percent)).drop("shared")
+    source.mapInArrow(_documents(shingle), f"key {kind}, n_shingles long, node long, shingle long, times long"
+                      ).write.parquet(f"{folder}/scanned")
+    scanned = spark.read.parquet(f"{folder}/scanned")
+    nodes = scanned.where("node is not null").select("key", "n_shingles", "node")
+    recurring = scanned.where("shingle is not null").select("shingle", "times")
 
     # One document stands for each node.
-    each = full.groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
-    _, left = sharing(source, each, "counts", False)
-    source.join(left, "key").write.parquet(f"{folder}/left")
-    left = spark.read.parquet(f"{folder}/left")
-    edges, near = sharing(left, left.drop("text"), "edges", True)
-    near.write.parquet(f"{folder}/near")
+    each = nodes.where("n_shingles > 0").groupBy("node").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n"))
+    shared = _shared_counts(source.select("text"), shingle, percent, _common(recurring, each.count()))
+    each.join(shared, "node").where(F.col("shared") >= _least_shared(F.col("n"), percent)).drop("shared").write.parquet(
+        f"{folder}/near")
     near = spark.read.parquet(f"{folder}/near")
-    rough = connected_components(edges.join(near, edges["a"] == near["node"], "left_semi"))
+    _perhaps_in(source, near).join(near, "key").write.parquet(f"{folder}/left")
+    left = spark.read.parquet(f"{folder}/left")
+
+    def recur(batches):
+        for sets in _chunks(batches, shingle):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in _recurring(sets)], ["shingle", "times"])
+
+    known = _common(left.select("text").mapInArrow(recur, "shingle long, times long"), near.count())
+    rough = connected_components(_candidate_links(left.select("text"), shingle, percent, known))
     chosen = near.join(rough, "node")
     chosen.write.parquet(f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen")
