@@ -9,6 +9,7 @@ results into the files a model expects.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcase.plans import calendar as cl
 from gridcase.plans import capacity as cp
@@ -16,6 +17,7 @@ from gridcase.plans import catalog as ct
 from gridcase.plans import checks as ck
 from gridcase.plans import demand as dm
 from gridcase.plans import ingest as ig
+from gridcase.plans import portfolio_tables as pt
 from gridcase.plans import setup as su
 from gridcase.session import checkpoint_dir, scratch_folder
 from gridcase.sources import files
@@ -551,3 +553,74 @@ def write_load_ingest(spark: SparkSession, base: str, clean_path: str,
 def upsert_facts(spark: SparkSession, base: str, table_path: str) -> DataFrame:
     """Merge the statistics of ``base`` into the current facts table at ``table_path``."""
     return ig.upsert_facts(spark, Tables(spark, base).scenario_facts, table_path)
+
+
+# ---- jobs that write their tables and return them -------------------------------
+
+def _stored(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table and read it again, so that later steps don't compute it anew."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
+def workbook_capacity_setup(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Regional capacity of workbook portfolios.
+
+    Writes CSV tables below ``folder`` (default: the shared checkpoint folder): ``capacity`` per
+    portfolio, ``repeated`` (technologies named by several rows of a sheet) and ``without_factor``
+    (technologies with capacity that no region receives).
+    """
+    t = Tables(spark, base)
+    folder = folder or scratch_folder(spark, "workbook-capacity")
+    rows = pt.sheet_values(t.portfolios, t.capacity_sheets)
+    technologies = pt.workbook_technologies(rows, t.mapping_rules, t.tech_shares)
+    regional = _stored(pt.workbook_regions(technologies, t.tech_dimension, t.regional_shares),
+                       scratch_folder(spark, "workbook-regions"))
+    files.write_table(pt.repeated_technologies(rows), f"{folder}/repeated")
+    files.write_table(regional.where("region is null and capacity_mw > 0"), f"{folder}/without_factor")
+    files.write_table(regional, f"{folder}/capacity", ["portfolio_id"])
+    return regional
+
+
+def generator_property_tables(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """All properties of every regional generator; writes one CSV table per portfolio."""
+    t = Tables(spark, base)
+    regional = _stored(regional_capacity(spark, base), scratch_folder(spark, "regional-capacity"))
+    found = _stored(pt.generator_properties(regional, t.portfolios, t.scenario_facts, t.mapping_rules,
+                                            t.max_capacity, t.generator_parameter_tables),
+                    scratch_folder(spark, "generator-properties"))
+    files.write_table(found, folder or scratch_folder(spark, "property-tables"), ["portfolio_id"])
+    return found
+
+
+def regional_adequacy(spark: SparkSession, base: str) -> DataFrame:
+    """Firm capacity against peak load per portfolio and region."""
+    t = Tables(spark, base)
+    return pt.regional_adequacy(regional_capacity(spark, base), total_load(spark, base),
+                                t.capacity_contributions, t.portfolios)
+
+
+def older_index_demand_setup(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Hourly load by a flexibility index in the older layout; one wide file per portfolio and kind."""
+    t = Tables(spark, base)
+    found = _stored(pt.demand_by_older_index(t.hourly_load, t.portfolios, t.older_flex_index, t.demand_shares),
+                    scratch_folder(spark, "older-index-demand"))
+    files.write_wide(found, folder or scratch_folder(spark, "older-index-files"), ["portfolio_id", "kind"],
+                     "ts", "pattern", "object", "value_mw")
+    return found.drop("pattern")
+
+
+def export_objects_written(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the object table of all exports, one folder per area, and count what can be read back."""
+    elements = _stored_elements(spark, base)
+    folder = folder or scratch_folder(spark, "export-objects")
+    # The folder's name is a copy, since Spark changes the values of columns that it takes from names.
+    files.write_table(ct.export_objects(elements).withColumn("area_folder", F.col("area")), folder,
+                      ["area_folder"], fmt="parquet")
+    read = spark.read.parquet(folder).groupBy("export_id", "area").agg(F.count("*").alias("n_read"))
+    expected = ct.objects(elements, ct.EXPORTED_TYPES).groupBy("export_id").agg(F.count("*").alias("n_expected"))
+    count = {c: F.coalesce(c, F.lit(0)) for c in ("n_expected", "n_read")}
+    return (Tables(spark, base).model_exports.select("export_id", "area")
+            .join(expected, "export_id", "left").join(read, ["export_id", "area"], "left")
+            .select("export_id", "area", *[c.alias(name) for name, c in count.items()],
+                    (count["n_expected"] == count["n_read"]).alias("complete")))

@@ -59,6 +59,19 @@ SCHEMAS: dict[str, StructType] = {
     # Model database exports as XML text.
     "model_exports": _schema(("export_id", L), ("area", S), ("file_name", S),
                              ("exported_at", T), ("document", S)),
+    # Labelled capacity sheets of workbook portfolios, GW per year.
+    "capacity_sheets": _schema(("row_id", L), ("area", S), ("capacity_sheet", S), ("label", S),
+                               ("technology", S), *[(f"y{y}", D) for y in (2023, 2030, 2035, 2040, 2050)]),
+    # Share of a technology's capacity that counts as firm.
+    "capacity_contributions": _schema(("technology", S), ("contribution", D)),
+    # Largest capacity that may be built, in MW, one column per compass suffix of a region.
+    "max_capacity": _schema(("area", S), ("technology", S), *[
+        (suffix, D) for suffix in ("N", "NE", "E", "SE", "S", "SW", "W", "NW", "C", "NC")]),
+    # Operating parameters by technology.
+    "generator_parameter_tables": _schema(("technology", S), ("parameter", S), ("value", D)),
+    # Demand flexibility by end use, one factor and type per row.
+    "older_flex_index": _schema(("end_use", S), ("flex_factor", D), ("flex_type", S), ("header", S),
+                                ("approx_unit", D), ("max_scale", D), ("max_shift", D)),
 }
 
 
