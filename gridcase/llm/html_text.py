@@ -1,15 +1,16 @@
 """Main text of web pages, taken from the container on which the pages of a host agree.
 
-First every page names the container that holds most of its running text, as a path of tags
-and classes without their numbers.  The pages of a host vote on those paths in one grouped
-aggregation, and then every page is read again through the winning path of its host.  A page
-that lacks this path is read through its own.
+First every page names its container, as a path of tags and classes without their numbers: the
+article or main element around its running text, or else the smallest element around all of it.
+The pages of a host vote on those paths in one grouped aggregation, and then every page is read
+again through the winning path of its host.  A page that has running text outside this path is
+read through its own, so the path of the host only takes away stray labels.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 
 from gridcase.session import scratch_folder
 
-MOST = 0.8  # share of a page's running text that its container must hold
+MOST = 0.8  # share of a page's running text that makes its articles the container
+LABEL = 80  # characters of a text that can be a label
 
 _TAG = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|math|object|textarea|select)\b
@@ -33,6 +35,11 @@ _NO_TEXT = frozenset("""head nav footer aside form button dialog menu audio vide
     map fieldset""".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                       "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Parts of a text, which never are the container of it.
+_PARTS = _INLINE | _HEADINGS | frozenset("""p ul ol dl li dt dd table caption thead tbody tfoot tr th
+    pre blockquote figure figcaption details summary address header hgroup""".split())
+_SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f\u0964\u06d4\u061f]")
 _ROLES = frozenset("""navigation banner contentinfo complementary search dialog alert alertdialog
     menu menubar toolbar form""".split())
 # Words in class names and ids that mark parts around an article.
@@ -53,8 +60,6 @@ class _Node:
     dropped: bool
     linked: bool
     parent: _Node | None
-    good: int = 0
-    blocks: list = field(default_factory=list)
 
 
 def _attributes(text: str) -> dict[str, str]:
@@ -77,10 +82,10 @@ def _open(tag: str, attributes: str, parent: _Node) -> _Node:
                  parent.linked or tag == "a", parent)
 
 
-def _blocks(html: str) -> tuple[list[tuple[_Node, str, int]], list[_Node]]:
+def _blocks(html: str) -> list[tuple[_Node, str, int]]:
     """The page's text blocks outside dropped parts, each with its element and linked length."""
     root = _Node("", "", False, False, None)
-    node, nodes, blocks = root, [], []
+    node, blocks = root, []
     text: list[str] = []
     linked = at = 0
 
@@ -130,38 +135,67 @@ def _blocks(html: str) -> tuple[list[tuple[_Node, str, int]], list[_Node]]:
                     node = up.parent
                 up = up.parent
         node = _open(tag, match[4], node)
-        nodes.append(node)
     add(html[at:])
     flush()
-    return blocks, nodes
+    return blocks
+
+
+def _running(owner: _Node, block: str, linked: int) -> int:
+    """Length of a block's running text; headings are running text even if they are links."""
+    return len(block) if owner.tag in _HEADINGS else max(0, len(block) - 2 * linked)
+
+
+def _line(node: _Node | None) -> list[_Node]:
+    """The elements from the root down to ``node``."""
+    line = []
+    while node is not None:
+        line.append(node)
+        node = node.parent
+    return line[::-1]
+
+
+def _container(blocks: list[tuple[_Node, str, int]]) -> tuple[str, int]:
+    lines = [(_line(block[0]), size) for block in blocks if (size := _running(*block))]
+    total = sum(size for _, size in lines)
+    inside = [(line, size) for line, size in lines if any(n.tag in ("article", "main") for n in line)]
+    if sum(size for _, size in inside) >= MOST * total:
+        lines = inside
+    shared = lines[0][0] if lines else []
+    for line, _ in lines:
+        shared = [a for a, b in zip(shared, line) if a is b]
+    article = next((n for n in shared if n.tag in ("article", "main")), None)
+    while shared and shared[-1].tag in _PARTS:
+        shared.pop()
+    around = article or (shared[-1] if shared else None)
+    return around.path if around else "", total
 
 
 def page_container(html: str) -> tuple[str, int]:
-    """Path of the deepest element with most of the page's running text, and that text's length."""
-    blocks, nodes = _blocks(html)
-    total = 0
-    for owner, block, linked in blocks:
-        size = max(0, len(block) - 2 * linked)
-        total += size
-        up = owner
-        while up is not None:
-            up.good += size
-            up = up.parent
-    best, depth = "", -1
-    for node in nodes:
-        if total and node.good >= MOST * total and node.tag not in ("p", *_INLINE) \
-                and node.path.count("/") > depth:
-            best, depth = node.path, node.path.count("/")
-    return best, total
+    """Path of the element around the page's article, and the length of the page's running text."""
+    return _container(_blocks(html))
+
+
+def _within(owner: _Node, path: str) -> bool:
+    return not path or owner.path == path or owner.path.startswith(path + "/")
+
+
+def _is_label(owner: _Node, block: str) -> bool:
+    """Whether a block is a few words that are neither marked up as text nor a sentence."""
+    return owner.tag not in _PARTS and len(block) <= LABEL and not _SENTENCE.search(block)
 
 
 def main_text(html: str, path: str | None) -> str:
-    """The blocks inside the elements at ``path``, one per line; without it, inside the page's own."""
-    blocks, nodes = _blocks(html)
-    if not path or all(node.path != path for node in nodes):
-        path = page_container(html)[0]
-    return "\n".join(block for owner, block, _ in blocks
-                     if owner.path == path or owner.path.startswith(path + "/") or not path)
+    """The blocks inside the elements at ``path``, one per line.
+
+    Where the page's own container has running text outside them, the blocks of that container.
+    """
+    blocks = _blocks(html)
+    own = _container(blocks)[0]
+    if not path or not any(_within(block[0], path) for block in blocks) or any(
+            _within(block[0], own) and not _within(block[0], path) and _running(*block)
+            and not _is_label(*block[:2]) for block in blocks):
+        path = own
+    return "\n".join(block for owner, block, _ in blocks if _within(owner, path))
 
 
 def extract_pages(pages: DataFrame, *, url: str = "url", html: str = "html",

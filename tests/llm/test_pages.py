@@ -30,6 +30,28 @@ def test_pages_of_a_host_agree_on_their_container(spark):
     assert html_text.extract_pages(frame.limit(0)).count() == 0
 
 
+def test_all_parts_of_an_article_are_kept(spark):
+    body = "<div class=body>" + "<p>A long story is told here.</p>" * 20 + "</div>"
+    story = "\n".join(["A long story is told here."] * 20)
+    items = "<ul>" + "<li>One of very many things.</li>" * 400 + "</ul>"
+    few = "<ul><li>A thing.</li></ul>"
+    page = "<html><body><nav>Menu</nav>{}<footer>End</footer></body></html>"
+    rows = [  # the second page outweighs all others of its host
+        (1, "http://a.org/1", f"<article><h1>Head</h1><p>Lead.</p>{body}</article>"),
+        (2, "http://a.org/2", f"<article><h1>Things</h1>{items}</article>"),
+        (3, "http://a.org/3", f"<article><h1>Head</h1>{few}{body}</article>"),
+        (4, "http://b.org/1", f"<div class=post><h1><a href=/1>Head</a></h1><p>Lead.</p>{body}</div>"),
+        (5, "http://b.org/2", f"<div class=post><p>Teaser.</p></div><div class=long>{body}</div>"),
+        (6, "http://c.org/1", f"<main><h1>Head</h1><article>{body}</article></main>"),
+        (7, "http://d.org/1", f"<article class=a>{body}</article><article class=b><p>Short.</p></article>")]
+    frame = spark.createDataFrame([(i, u, page.format(h)) for i, u, h in rows],
+                                  "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_pages(frame).collect()}
+    assert got == {1: f"Head\nLead.\n{story}", 2: "\n".join(["Things"] + ["One of very many things."] * 400),
+                   3: f"Head\nA thing.\n{story}", 4: f"Head\nLead.\n{story}", 5: f"Teaser.\n{story}",
+                   6: f"Head\n{story}", 7: f"{story}\nShort."}
+
+
 def test_hosts_paths_and_rules(spark):
     rows = [("HTTP://WWW.Example.NET/en/a?x://y", "www.example.net", "/en/a", "example.net/en/"),
             ("http://example.net", "example.net", "", None), ("//x.net/a", "", "", None),
