@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gridcase.llm.words import text_buffer
 from gridcase.session import scratch_folder
 
-TRAINING_ROWS = 5_000  # documents with a declared language that fit the trigrams, about
+TRAINING_ROWS = 5_000  # documents of every declared language that fit its trigrams, about
 TABLE = 1 << 16        # trigram slots
 PRIOR_ROWS = 20.0      # documents that a suffix or a whole table counts for in a host's share
 OVERLAP = 3.0          # every letter is in three trigrams, which are not independent evidence
@@ -72,10 +72,18 @@ class TextModel:
 
 
 def fit_text_model(docs: DataFrame, size: int = TRAINING_ROWS) -> TextModel:
-    """Trigram counts of about ``size`` documents with a declared language, chosen by hash."""
+    """Trigram counts of about ``size`` documents of every declared language, chosen by hash.
+
+    Languages with fewer documents are learned from all of them.
+    """
     labelled = docs.where("declared is not null")
-    share = min(1.0, size / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < math.ceil(share * (1 << 20))
+    frequent = labelled.groupBy("declared").count().where(F.col("count") > size).collect()
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    chosen = F.lit(True)
+    if frequent:
+        limits = F.create_map(*[F.lit(x) for name, n in frequent
+                                for x in (name, math.ceil(size / n * (1 << 20)))])
+        chosen = place < F.coalesce(limits[F.col("declared")], F.lit(1 << 20))
 
     def count(batches):
         totals: dict[str, np.ndarray] = {}
@@ -91,11 +99,12 @@ def fit_text_model(docs: DataFrame, size: int = TRAINING_ROWS) -> TextModel:
 
     found = (labelled.where(chosen).select("declared", "text")
              .mapInArrow(count, "declared string, gram int, n long")
-             .groupBy("declared", "gram").agg(F.sum("n").alias("n")).collect())
-    languages = sorted({r.declared for r in found})
+             .groupBy("declared", "gram").agg(F.sum("n").alias("n")).toArrow())
+    names = found["declared"].combine_chunks().dictionary_encode()
+    order = np.argsort(names.dictionary.to_pylist())
+    languages = [names.dictionary[int(i)].as_py() for i in order]
     counts = np.zeros((len(languages), TABLE))
-    for name, gram, n in found:
-        counts[languages.index(name), gram] = n
+    counts[np.argsort(order)[names.indices.to_numpy()], found["gram"].to_numpy()] = found["n"].to_numpy()
     return TextModel(languages, counts)
 
 

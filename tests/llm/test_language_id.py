@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import known_language
 from gridcase.llm.language_id import identify_languages, markup_language, primary_subtag
 
 WORDS = {"en": "the and this with water house under never there".split(),
@@ -35,6 +36,27 @@ def test_evidence_is_combined(spark):
     assert identify_languages(docs.limit(0), declared=F.col("lang")).count() == 0
 
 
+def test_rare_languages_are_known(spark):
+    rng = random.Random(2)
+    text = lambda tag: " ".join(rng.choice(WORDS[tag]) for _ in range(40))
+    rows = [(i, text("en"), "en") for i in range(2000)] + [(i, text("de"), "de") for i in range(2000, 2010)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = identify_languages(docs, declared=F.col("lang"), size=20)
+    assert {(r.lang, r.language) for r in found.collect()} == {("en", "en"), ("de", "de")}
+
+
+def test_texts_without_labels_stay_in_the_corpus(spark):
+    rows = [(i, text, None, None) for i, (_, text, *_) in enumerate(documents())]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = known_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    letters = {i for i, text, *_ in rows if any(c.isalpha() for c in text or "")}
+    assert {r.doc_id for r in kept.collect()} == letters
+    some = spark.createDataFrame(documents(), "doc_id long, text string, lang string, source string, n int")
+    tags = {r.doc_id: r.lang for r in known_language(spark, some, "").collect()}
+    assert tags[105] is None and tags[101] == "de-AT" and not {102, 103, 104} & set(tags)
+
+
 def test_declarations(spark):
     frame = spark.createDataFrame([("<!doctype html>\n<HTML class=a lang='de-CH'>",), ("<p lang=en>",)], "html string")
     tags = [r[0] for r in frame.select(primary_subtag(markup_language(F.col("html")))).collect()]
