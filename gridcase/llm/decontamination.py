@@ -15,6 +15,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -273,3 +274,56 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, *, text: str = "
 
         docs = docs.mapInArrow(keep, docs.schema)
     return docs
+
+
+def _without_spans(text: bytes, spans: list[dict]) -> bytes:
+    """The text without the words of the spans; what stands between words stays."""
+    letters = np.frombuffer(text.translate(_LETTERS), np.uint8) != 32
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], letters, [0]])))
+    start, end = edges[::2], edges[1::2]
+    parts, at = [], 0
+    for span in spans:
+        parts.append(text[at:start[span["start"]]])
+        at = end[span["end"] - 1]
+    return b"".join([*parts, text[at:]])
+
+
+def without_passages(docs: DataFrame, benchmark: DataFrame, *, text: str = "text",
+                     item: str = "item_id", item_text: str = "text",
+                     window: int = WINDOW) -> DataFrame:
+    """The documents with all their columns, and benchmark passages cut out of their texts.
+
+    A document of which no word is left goes.  Items shorter than the window are not cut out, as
+    a few words also occur in texts that do not quote the benchmark.
+    """
+    place, name = docs.columns.index(text), "_".join([*docs.columns, "spans"])
+    found = docs.withColumn(name, F.array().cast("array<struct<start:long,end:long>>"))
+    schema = found.schema
+    blocks = [docs.sparkSession.sparkContext.broadcast(Phrases(
+        [(i, t) for i, t in block if len(split_words(t)) >= window], window))
+        for block in _item_blocks(benchmark, item, item_text)]
+    for phrases in blocks:
+
+        def search(batches, phrases=phrases):
+            for batch in batches:
+                _, spans, _ = _search_shard(batch.column(place), phrases.value)
+                spans = [_merged(*np.array([[s["start"], s["end"]] for s in old + new]).T)
+                         if old else new for old, new in zip(batch.column(-1).to_pylist(), spans)]
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(spans, _SPAN_LIST)],
+                                                 batch.schema.names)
+
+        found = found.mapInArrow(search, schema)
+
+    def cut(batches):
+        for batch in batches:
+            *columns, spans = batch.columns
+            hit = pc.greater(pc.list_value_length(spans), 0)
+            texts = [_without_spans(bytes(text_buffer(t)), s) for t, s in zip(
+                columns[place].filter(hit), spans.filter(hit).to_pylist())]
+            left = pa.array([bool(split_words(t)) for t in texts], pa.bool_())
+            columns[place] = pc.replace_with_mask(
+                columns[place], hit, pa.array([t.decode() for t in texts], columns[place].type))
+            yield pa.RecordBatch.from_arrays(columns, batch.schema.names[:-1]).filter(
+                pc.replace_with_mask(pa.array([True] * len(batch), pa.bool_()), hit, left))
+
+    return found.mapInArrow(cut, docs.schema)

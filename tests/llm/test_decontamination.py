@@ -59,6 +59,24 @@ def test_hits_equal_a_plain_search(spark, monkeypatch):
         assert {r.doc_id for r in clean.collect()} == {d for d, (_, n, _) in want.items() if not n}
 
 
+def test_only_passages_are_cut_out(spark, monkeypatch):
+    item = [" ".join(f"{name}{i}" for i in range(12)) for name in "abc"]
+    items = [(0, item[0]), (1, item[1]), (2, "stone"), (3, "old river"), (4, item[0][3:] + " " + item[2])]
+    plain = "An old river. A stone, \u00c9t\u00e9!\n" * 500
+    docs = [(1, f"{plain}{item[0].upper()}. {plain}({item[1]}) end"), (2, plain), (3, item[1] + "!"),
+            (4, None), (5, ""), (6, f"Start, {item[0]} {item[2]}; end")]
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    for block in (decontamination.BLOCK_BYTES, 20):  # one block, then several
+        monkeypatch.setattr(decontamination, "BLOCK_BYTES", block)
+        got = decontamination.without_passages(frame, bench)
+        assert got.columns == frame.columns
+        left = {r.doc_id: r.text for r in got.collect()}
+        assert left == {1: f"{plain}. {plain}() end", 2: plain, 4: None, 5: "", 6: "Start, ; end"}
+    none = bench.limit(0)
+    assert decontamination.without_passages(frame, none).count() == len(docs)
+
+
 def test_empty_tables(spark):
     docs, items = rows()
     frame = spark.createDataFrame(docs, "doc_id long, text string")
