@@ -58,3 +58,22 @@ def test_licence_notices_are_found_and_named(spark):
     found = license_scan.find_licences(frame).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(k, 1, f) for k, (f, _) in notices.items()}
     assert license_scan.find_licences(frame.limit(0)).count() == 0
+
+
+def test_wrapped_notices_are_found(spark):
+    rng = random.Random(9)
+    words = "the of river stone under open permission public general version garden work software".split()
+    plain = lambda: " ".join(rng.choice(words) for _ in range(25)).capitalize() + "."
+    mit = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions
+ *
+ * are met:"""
+    rows = [(i, "\n".join(plain() for _ in range(5))) for i in range(80)]
+    rows += [(100, f"MIT License\n\nCopyright (c) Someone\n\n{mit}\n{plain()}"), (101, f"{plain()}\n{bsd}\n{plain()}"),
+             (102, f"{plain()}\nReleased under the MIT License.\n{plain()}")]
+    found = license_scan.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100, 4, "MIT"), (101, 1, "BSD"), (102, 1, "MIT")}
+    assert len(found) == 3 and {r.text for r in found} == {mit, bsd, "Released under the MIT License."}
