@@ -155,6 +155,19 @@ def load_profile_export(spark: SparkSession, base: str) -> DataFrame:
     return dm.load_profiles_long(load, t.flex_index)
 
 
+def load_profile_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the hourly profile files and return their lines as they stand in the files.
+
+    One file per portfolio and kind (total, native, shift, shed) below ``folder`` (default: the shared
+    checkpoint folder).  ``first_field`` is the hour's pattern and ``n_fields`` the number of fields.
+    """
+    folder = folder or scratch_folder(spark, "load-profile-files")
+    su.write_load_profiles(load_profile_export(spark, base), folder)
+    return files.read_numbered_lines(spark, folder).select(
+        F.col("portfolio_id").cast("long"), "file", "line_no", "line", files.first_field("line").alias("first_field"),
+        files.field_count("line").alias("n_fields"))
+
+
 def regional_series_fill(spark: SparkSession, base: str) -> DataFrame:
     """Per-region demand profiles with zero-filled missing regions."""
     t = Tables(spark, base)

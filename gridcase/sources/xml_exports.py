@@ -144,4 +144,4 @@ def namespaces(elements: DataFrame) -> DataFrame:
 def write_documents(documents: DataFrame, path: str) -> None:
     """Write one XML file per export: ``documents`` holds (export_id, xml)."""
     (documents.select("export_id", F.col("xml").alias("value"))
-     .repartition("export_id").write.mode("overwrite").partitionBy("export_id").text(path))
+     .repartition(F.xxhash64("export_id")).write.mode("overwrite").partitionBy("export_id").text(path))

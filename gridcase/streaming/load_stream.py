@@ -44,7 +44,13 @@ DAY_KEY = ["area", "scenario_code", "end_use", "day"]
 
 def read_load_stream(spark: SparkSession, path: str, file_glob: str | None = None,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Raw hourly demand files under ``path`` as a stream, with the declared schema."""
+    """Raw hourly demand at ``path``, a folder of files or one file, as a stream with the declared schema.
+
+    A stream takes a single file only by a pattern, so the last letter of the path is made one.
+    """
+    path = path.rstrip("/")
+    if path[-1].isalnum():
+        path = f"{path[:-1]}[{path[-1]}]"
     reader = spark.readStream.schema(SCHEMAS["hourly_load"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
