@@ -22,6 +22,7 @@ from gridcase.plans import setup as su
 from gridcase.session import checkpoint_dir, scratch_folder
 from gridcase.sources import files
 from gridcase.sources.tables import Tables
+from gridcase.sources.workbooks import workbook_files
 from gridcase.sources.xml_exports import shred_exports
 
 
@@ -37,6 +38,11 @@ def load_ingest(spark: SparkSession, base: str) -> DataFrame:
     return ig.load_ingest(Tables(spark, base).hourly_load)
 
 
+def workbook_load_ingest(spark: SparkSession, base: str, workbooks: str) -> DataFrame:
+    """Hourly demand of each portfolio, read from the demand workbooks below ``workbooks``."""
+    return ig.workbook_load(workbook_files(spark, workbooks), Tables(spark, base).portfolios)
+
+
 def load_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Raw hourly rows the ingest rejects or supersedes, with the reason."""
     return ig.load_quarantine(Tables(spark, base).hourly_load)

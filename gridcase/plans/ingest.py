@@ -19,7 +19,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridcase.functions.labels import normalize_end_use, normalize_key
-from gridcase.operators.relational import latest_version
+from gridcase.operators.relational import broadcast_if_small, latest_version
+from gridcase.plans.calendar import load_sheet_matching
+from gridcase.sources.workbooks import excel_date, read_sheet_names, read_sheet_tables
 
 LOAD_KEY = ["area", "scenario_code", "end_use", "ts"]
 FACT_KEY = ["publication", "scenario_code", "area", "category", "year", "unit", "product", "flow"]
@@ -84,6 +86,32 @@ def write_load_ingest(spark: SparkSession, hourly_load: DataFrame, clean_path: s
          .partitionBy("area").parquet(path))
 
 
+# Sheets of a demand workbook that hold other inputs than hourly demand.
+OTHER_SHEETS = ("DSM_index", "RegionalFactors")
+
+
+def workbook_load(files: DataFrame, portfolios: DataFrame) -> DataFrame:
+    """Hourly demand of each portfolio from the demand workbook of its area, ``{area}.xlsx``.
+
+    ``files`` are those of :func:`gridcase.sources.workbooks.workbook_files`.  The sheet names are read
+    first, and only sheets that a portfolio uses are opened.  A portfolio uses the sheet that names
+    its scenario code or year (:func:`gridcase.plans.calendar.load_sheet_matching`) and is none of
+    ``OTHER_SHEETS``; without one it has no rows.  A sheet has a title line, a line of end uses and a
+    line per hour; empty cells and cells without a number are left out.
+    """
+    sheets = read_sheet_names(files).select("path", F.regexp_extract("path", r"([^/]+)\.xlsx$", 1).alias("area"),
+                                            F.col("sheet").alias("source_sheet"))
+    for other in OTHER_SHEETS:
+        sheets = sheets.where(~F.col("source_sheet").contains(other))
+    matched = load_sheet_matching(portfolios, sheets, keyword="").join(portfolios.select("portfolio_id", "area"), "portfolio_id")
+    matched = matched.join(sheets, ["area", "source_sheet"]).select("portfolio_id", "path", "source_sheet")
+    cells = read_sheet_tables(files, matched.select("path", F.col("source_sheet").alias("sheet")), header_row=2)
+    return (cells.withColumnRenamed("sheet", "source_sheet").join(broadcast_if_small(matched), ["path", "source_sheet"])
+            .select("portfolio_id", "source_sheet", excel_date(F.col("label")).alias("ts"),
+                    F.col("header").alias("end_use"), F.col("value").try_cast("double").alias("value_mwh"))
+            .where("value_mwh is not null"))
+
+
 def facts_versions(scenario_facts: DataFrame) -> DataFrame:
     """Latest restatement per natural key, keeping ``loaded_at`` for later merges."""
     tidy = scenario_facts.withColumn("product", normalize_key("product"))

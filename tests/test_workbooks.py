@@ -100,3 +100,34 @@ def test_labelled_capacity_from_workbook_cells(spark):
     sheet = cp.sheet_from_cells(read_workbooks(spark, folder))
     got = sorted(tuple(r) for r in cp.workbook_capacity(sheet, labels, portfolios).collect())
     assert got == [(7, "Battery", 0.0), (7, "Coal_Subcritical", 2000.0)]
+
+
+def test_written_workbooks_are_read_back(spark):
+    """Texts with special characters, several sheets, far columns; also a check by other zip readers."""
+    from gridcase.sources.workbooks import column_letters, column_number, write_workbooks
+    folder = tempfile.mkdtemp(prefix="gridcase-written-")
+    cells = [("a", "S & <1>", 1, 1, "s", 'x & "y" <z>'), ("a", "S & <1>", 2, 703, "n", "1.5E-7"), ("a", "S & <1>", 2, 1, "s", ""),
+             ("a", "B", 7, 26, "n", "-3"), ("a", "B", 10, 27, "s", " é\n漢 "), ("b c", "B", 1, 702, "n", "0.1")]
+    write_workbooks(spark.createDataFrame(cells, "workbook string, sheet string, row int, col int, kind string, value string"), folder)
+    assert sorted(n for n in os.listdir(folder) if not n.startswith(".")) == ["a.xlsx", "b c.xlsx"]
+    with zipfile.ZipFile(os.path.join(folder, "a.xlsx")) as archive:
+        assert archive.testzip() is None and archive.comment == b"\n"
+    got = [(os.path.basename(r.path).replace("%20", " ")[:-5], r.sheet, r.row, r.col, r.kind, r.value)
+           for r in read_workbooks(spark, folder).collect()]
+    assert sorted(got) == sorted(cells)
+    numbers = spark.range(1, 16_385)
+    assert all(column_number(r[1]) == r[0] for r in numbers.select("id", column_letters("id")).collect())
+
+
+def test_tables_of_chosen_sheets(spark):
+    from gridcase.sources.workbooks import read_sheet_names, read_sheet_tables, workbook_files, write_workbooks
+    folder = tempfile.mkdtemp(prefix="gridcase-tables-")
+    sheet = [(1, 1, "s", "title"), (2, 2, "s", "H"), (3, 1, "s", "x"), (3, 2, "n", "5"), (3, 3, "n", "6"), (4, 2, "n", "7")]
+    cells = [("a", name, *cell) for name in ("one", "two") for cell in sheet]
+    write_workbooks(spark.createDataFrame(cells, "workbook string, sheet string, row int, col int, kind string, value string"), folder)
+    files = workbook_files(spark, folder)
+    names = read_sheet_names(files)
+    assert sorted(r.sheet for r in names.collect()) == ["one", "two"]
+    got = read_sheet_tables(files, names.where("sheet = 'two'"), header_row=2).drop("path").collect()
+    assert len(got) == 2
+    assert {tuple(r) for r in got} == {("two", 3, "x", "H", "n", "5"), ("two", 4, None, "H", "n", "7")}
