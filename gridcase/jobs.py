@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcase.functions.numeric import round_half_even
+from gridcase.functions.timekeys import hour_pattern
 from gridcase.plans import calendar as cl
 from gridcase.plans import capacity as cp
 from gridcase.plans import catalog as ct
@@ -48,6 +50,11 @@ def load_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return ig.load_quarantine(Tables(spark, base).hourly_load)
 
 
+def load_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Every repeated delivery of an hour's demand after the first."""
+    return ig.load_revisions(Tables(spark, base).hourly_load, scratch_folder(spark, "load-revisions"))
+
+
 def facts_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Current scenario statistics: one value per natural key, latest restatement winning."""
     return ig.facts_current(Tables(spark, base).scenario_facts)
@@ -282,6 +289,31 @@ def residual_hydro_allocation(spark: SparkSession, base: str) -> DataFrame:
     return cp.residual_hydro_allocation(*_capacity_tables(spark, base))
 
 
+def labelled_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Technology capacity of each workbook portfolio from the labelled sheet it names."""
+    t = Tables(spark, base)
+    sheets = cp.yearly_sheets(t.capacity_sheets)
+    return cp.labelled_capacity(sheets, cp.label_categories(sheets), t.portfolios)
+
+
+def battery_collapse(spark: SparkSession, base: str) -> DataFrame:
+    """The same capacity with all battery rows of a portfolio summed into one."""
+    t = Tables(spark, base)
+    sheets = cp.yearly_sheets(t.capacity_sheets)
+    return cp.workbook_capacity(sheets, cp.label_categories(sheets), t.portfolios)
+
+
+def firm_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Firm capacity per portfolio, region and technology category."""
+    t = Tables(spark, base)
+    return cp.firm_capacity(cp.regional_rows(*_capacity_tables(spark, base)), t.tech_dimension, t.capacity_contributions)
+
+
+def max_capacity_alignment(spark: SparkSession, base: str) -> DataFrame:
+    """Regional capacity beside the largest capacity that may be built, by object name."""
+    return cp.attach_max_capacity(cp.regional_rows(*_capacity_tables(spark, base)), Tables(spark, base).max_capacity)
+
+
 def missing_factor_check(spark: SparkSession, base: str) -> DataFrame:
     """Technologies with positive capacity and no regional factor."""
     return ck.missing_factor_check(cp.regional_rows(*_capacity_tables(spark, base)))
@@ -330,6 +362,11 @@ def generator_catalog(spark: SparkSession, base: str) -> DataFrame:
     return ct.generator_catalog(t.mapping_rules, t.regional_shares, t.tech_dimension)
 
 
+def plant_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Every plant of the model exports with its region and class attributes."""
+    return ct.plant_catalog(_stored_elements(spark, base), Tables(spark, base).tech_dimension)
+
+
 def flex_catalog_declared(spark: SparkSession, base: str) -> DataFrame:
     """Every shift and shed class in every region."""
     t = Tables(spark, base)
@@ -499,23 +536,16 @@ def demand_setup(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- writers of single outputs ------------------------------------------------------
 
-def write_regional_capacity(spark: SparkSession, base: str, folder: str) -> None:
-    """One regional capacity CSV file per portfolio."""
-    files.write_table(regional_capacity(spark, base), folder, ["portfolio_id"])
-
-
-def write_capacity_comparison(spark: SparkSession, base: str, folder: str) -> None:
-    """One wide CSV file per area: object name, then one column per portfolio name."""
-    t = Tables(spark, base)
-    names = t.portfolios.select("portfolio_id", t.portfolios["name"].alias("portfolio"))
-    rows = capacity_comparison(spark, base).join(names, "portfolio_id")
-    files.write_wide(rows, folder, ["area"], "name", "name", "portfolio", "capacity_mw",
-                     label_header="name", drop_nulls=False)
-
+def write_comparison(rows: DataFrame, portfolios: DataFrame, folder: str, label: str, value: str, **options) -> None:
+    """One wide CSV file per area: ``label``, then one column per portfolio of the area.
 
-def write_load_profiles(spark: SparkSession, base: str, folder: str) -> None:
-    """One wide profile file per portfolio and kind (total, native, shift, shed)."""
-    su.write_load_profiles(load_profile_export(spark, base), folder)
+    A column is named after its portfolio, with the portfolio's id where several have the same name.
+    """
+    shared = portfolios.groupBy("area", "name").agg((F.count("*") > 1).alias("shared"))
+    names = portfolios.join(shared, ["area", "name"]).select("portfolio_id", F.when(
+        F.col("shared"), F.concat_ws("_", "name", "portfolio_id")).otherwise(F.col("name")).alias("portfolio"))
+    files.write_wide(rows.join(names, "portfolio_id"), folder, ["area"], options.pop("order", label), label, "portfolio",
+                     value, label_header=label, drop_nulls=False, **options)
 
 
 def write_export_objects(spark: SparkSession, base: str, path: str) -> None:
@@ -643,3 +673,88 @@ def export_objects_written(spark: SparkSession, base: str, folder: str | None =
             .join(expected, "export_id", "left").join(read, ["export_id", "area"], "left")
             .select("export_id", "area", *[c.alias(name) for name, c in count.items()],
                     (count["n_expected"] == count["n_read"]).alias("complete")))
+
+
+def ingest_load(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the clean hourly table and the rejected rows below ``folder``; return the clean table.
+
+    Running it again over the same folder replaces both tables.
+    """
+    folder = folder or scratch_folder(spark, "load-ingest")
+    write_load_ingest(spark, base, f"{folder}/clean", f"{folder}/quarantine")
+    written = spark.read.schema(load_ingest(spark, base).schema).parquet(f"{folder}/clean")
+    return written.select(*ig.LOAD_KEY, "value_mwh", "reading_id")
+
+
+def merge_facts(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Merge the statistics into the current facts table at ``folder`` and return it."""
+    return upsert_facts(spark, base, folder or scratch_folder(spark, "facts")).select(
+        *ig.FACT_KEY, "scenario", "value", "fact_id")
+
+
+def _written_profile(rows: DataFrame, folder: str | None, name: str, column: str, value: str,
+                     places: int | None = None) -> DataFrame:
+    """Keep hourly rows, write them as one wide profile file per portfolio, and return them."""
+    spark = rows.sparkSession
+    rows = _stored(rows, scratch_folder(spark, name))
+    labelled = rows.withColumn("pattern", hour_pattern("ts"))
+    if places is not None:
+        labelled = labelled.withColumn(value, round_half_even(F.col(value), places))
+    files.write_wide(labelled, folder or scratch_folder(spark, f"{name}-files"), ["portfolio_id"], "ts", "pattern", column, value)
+    return rows
+
+
+def total_load_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Total load, written as one profile file per portfolio with a column per region."""
+    return _written_profile(total_load(spark, base), folder, "total-load", "region", "total_mw")
+
+
+def shiftable_load_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Shiftable load, written as one profile file per portfolio with values rounded to 2 places."""
+    return _written_profile(shiftable_load(spark, base), folder, "shiftable-load", "name", "shift_mw", places=2)
+
+
+def sheddable_load_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Sheddable load, written as one profile file per portfolio."""
+    return _written_profile(sheddable_load(spark, base), folder, "sheddable-load", "name", "shed_mw")
+
+
+def load_profiles_written(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """All hourly profiles, written as one wide file per portfolio and kind."""
+    rows = _stored(load_profile_export(spark, base), scratch_folder(spark, "load-profiles"))
+    su.write_load_profiles(rows, folder or scratch_folder(spark, "load-profile-files"))
+    return rows
+
+
+def regional_capacity_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Regional capacity, written as one CSV file per portfolio."""
+    rows = _stored(regional_capacity(spark, base), scratch_folder(spark, "regional-capacity"))
+    files.write_table(rows, folder or scratch_folder(spark, "regional-capacity-files"), ["portfolio_id"])
+    return rows
+
+
+def capacity_comparison_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The comparison of regional capacity, written as one wide file per area."""
+    rows = _stored(capacity_comparison(spark, base), scratch_folder(spark, "capacity-comparison"))
+    write_comparison(rows, Tables(spark, base).portfolios, folder or scratch_folder(spark, "capacity-comparison-files"),
+                     "name", "capacity_mw")
+    return rows
+
+
+def efficiency_comparison_files(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The comparison of efficiency, written as one wide file per area."""
+    rows = _stored(efficiency_comparison(spark, base), scratch_folder(spark, "efficiency-comparison"))
+    write_comparison(rows, Tables(spark, base).portfolios, folder or scratch_folder(spark, "efficiency-comparison-files"),
+                     "technology", "efficiency_pct", order="classification", extra_label="classification")
+    return rows
+
+
+def export_objects_table(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The object table of all exports, written as Parquet and read back."""
+    return _stored(export_objects(spark, base), folder or scratch_folder(spark, "object-table"))
+
+
+def export_subset_documents(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The chosen generators of each export, written as one XML document per export."""
+    write_export_subset(spark, base, folder or scratch_folder(spark, "export-subset"))
+    return export_subset(spark, base)

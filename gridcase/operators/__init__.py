@@ -1,14 +1,10 @@
-"""Generic DataFrame operators: versions, reshaping, joins and aggregates."""
+"""Generic DataFrame operators: versions, joins, aggregates and repeated rows."""
 
 from gridcase.operators.relational import (
-    assign_by_rules, broadcast_bounded_by, broadcast_if_small, conform_schema, crosstab_totals,
-    dense_daily, expand_by, filter_rows, flag_duplicates, group_sum, handle_missing,
-    latest_version, row_count_at_most, share_of_group, summarize, to_long, to_wide,
-    union_tables)
+    broadcast_bounded_by, broadcast_if_small, crosstab_totals, dense_daily, expand_by, latest_version,
+    repeated_rows, row_count_at_most, summarize, union_tables)
 
 __all__ = [
-    "assign_by_rules", "broadcast_bounded_by", "broadcast_if_small", "conform_schema",
-    "crosstab_totals", "dense_daily", "expand_by", "filter_rows", "flag_duplicates", "group_sum",
-    "handle_missing", "latest_version", "row_count_at_most", "share_of_group", "summarize",
-    "to_long", "to_wide", "union_tables",
+    "broadcast_bounded_by", "broadcast_if_small", "crosstab_totals", "dense_daily", "expand_by",
+    "latest_version", "repeated_rows", "row_count_at_most", "summarize", "union_tables",
 ]

@@ -53,71 +53,6 @@ def latest_version(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in list(order) + list(carry)])
 
 
-def filter_rows(df: DataFrame, equals: dict | None = None, isin: dict | None = None,
-                not_in: dict | None = None, at_least: dict | None = None) -> DataFrame:
-    """ANDed equality, IN, NOT IN and threshold predicates.
-
-    NOT IN keeps rows whose value is null, as spreadsheet filters do.
-    """
-    cond = F.lit(True)
-    for col, value in (equals or {}).items():
-        cond = cond & (F.col(col) == F.lit(value))
-    for col, values in (isin or {}).items():
-        cond = cond & F.col(col).isin(list(values))
-    for col, values in (not_in or {}).items():
-        cond = cond & (~F.col(col).isin(list(values)) | F.col(col).isNull())
-    for col, value in (at_least or {}).items():
-        cond = cond & (F.col(col) >= F.lit(value))
-    return df.where(cond)
-
-
-def handle_missing(df: DataFrame, required: Sequence[str] = (),
-                   defaults: dict | None = None) -> DataFrame:
-    """Drop rows with a null in ``required`` and fill nulls of other columns."""
-    out = df.na.drop(subset=list(required)) if required else df
-    return out.na.fill(defaults) if defaults else out
-
-
-def conform_schema(df: DataFrame, columns: Sequence[tuple[str, str]],
-                   renames: dict | None = None) -> DataFrame:
-    """Select ``columns`` (name, type) in order, renaming first; missing ones become null."""
-    renames = renames or {}
-    src = {renames.get(c, c): c for c in df.columns}
-    exprs = []
-    for name, dtype in columns:
-        if name in src:
-            exprs.append(F.col(src[name]).cast(dtype).alias(name))
-        else:
-            exprs.append(F.lit(None).cast(dtype).alias(name))
-    return df.select(*exprs)
-
-
-def to_long(df: DataFrame, ids: Sequence[str], columns: Sequence[str], name: str,
-            value: str) -> DataFrame:
-    """Wide to long; null cells are kept."""
-    return df.unpivot(list(ids), list(columns), name, value)
-
-
-def to_wide(df: DataFrame, index: Sequence[str], column: str, value: str,
-            values: Sequence | None = None, agg: str = "avg") -> DataFrame:
-    """Long to wide with sorted columns; duplicates are combined by ``agg``.
-
-    Pass ``values`` when they are known: Spark then needs no extra job to
-    find them and is not limited by ``spark.sql.pivotMaxValues``.
-    """
-    grouped = df.groupBy(*index)
-    pivoted = grouped.pivot(column, sorted(values) if values is not None else None)
-    return pivoted.agg(getattr(F, agg)(value))
-
-
-def assign_by_rules(default: Column, rules: Sequence[tuple[Column, Column]]) -> Column:
-    """Start from ``default`` and apply masked overwrites; the last matching rule wins."""
-    expr = None
-    for cond, value in reversed(list(rules)):
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return default if expr is None else expr.otherwise(default)
-
-
 def lookup_join(df: DataFrame, dim: DataFrame, on: Sequence[str],
                 max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left join to a dimension where null keys match each other, as spreadsheet merges do.
@@ -146,24 +81,46 @@ def union_tables(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), list(frames))
 
 
-def group_sum(df: DataFrame, keys: Sequence[str], value: str, alias: str | None = None) -> DataFrame:
-    """Grouped sum that gives 0 for a group whose values are all null."""
-    return df.groupBy(*keys).agg(F.coalesce(F.sum(value), F.lit(0.0)).alias(alias or value))
+COPIES_AT_ONCE = 100_000
 
 
-def share_of_group(df: DataFrame, keys: Sequence[str], value: str,
-                   alias: str = "share") -> DataFrame:
-    """Attach each row's share of its group total (aggregate, then join back)."""
-    totals = df.groupBy(*keys).agg(F.sum(value).alias("_group_total"))
-    return (df.join(totals, list(keys), "left")
-              .withColumn(alias, F.try_divide(F.col(value), F.col("_group_total")))
-              .drop("_group_total"))
+def repeated_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str,
+                  folder: str) -> DataFrame:
+    """Every occurrence of a key after its first: ``keys``, ``order``, ``value``, ``occurrence``, ``previous``.
 
+    Occurrences are numbered by ``order`` from 1, copies of a row one after another, and ``previous`` is
+    the value of the one before.  Keys and order may not be null.
 
-def flag_duplicates(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Every occurrence of a key after the first (by ``order``); rows are not removed."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_occurrence", F.row_number().over(w)).where("_occurrence > 1")
+    No task holds all rows of a key.  Only keys that occur repeatedly go on, copies are counted as one
+    row, and the rows are dealt by ranges of key and order and kept in ``folder``.  They are numbered
+    within their range; what the ranges before it hold of the same key is added, which concerns no
+    more keys than there are ranges.
+    """
+    keys, sorting = list(keys), [*order, value]
+    often = df.groupBy(*keys).agg(F.count("*").alias("_n")).where("_n > 1").drop("_n")
+    rows = df.join(often, keys, "left_semi").groupBy(*keys, *sorting).agg(F.count("*").alias("_copies"))
+    (rows.repartitionByRange(*keys, *sorting).withColumn("_range", F.spark_partition_id())
+     .write.mode("error").parquet(folder))
+    rows = df.sparkSession.read.parquet(folder)
+
+    in_range = Window.partitionBy("_range", *keys).orderBy(*sorting)
+    upto = in_range.rowsBetween(Window.unboundedPreceding, 0)
+    ranges = Window.partitionBy(*keys).orderBy("_range")
+    ends = rows.groupBy("_range", *keys).agg(F.sum("_copies").alias("_n"), F.max_by(
+        F.struct(F.col(value).alias("value")), F.struct(*sorting)).alias("_last"))
+    earlier = ends.select("_range", *keys, F.sum("_n").over(ranges.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+                          F.lag("_last").over(ranges).alias("_carried")).where("_before is not null")
+    numbered = rows.select("*", F.sum("_copies").over(upto).alias("_upto"), F.lag(
+        F.struct(F.col(value).alias("value"))).over(in_range).alias("_previous"))
+    numbered = numbered.join(broadcast_if_small(earlier), ["_range", *keys], "left").withColumn(
+        "_first", F.coalesce("_before", F.lit(0)) + F.col("_upto") - F.col("_copies") + 1)
+    # One row per copy, first in blocks, so that a row with very many copies is dealt to several tasks.
+    blocks = numbered.withColumn("_block", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1, F.lit(COPIES_AT_ONCE))))
+    copies = blocks.repartition(*keys, "_block").withColumn("_copy", F.explode(F.sequence(
+        "_block", F.least(F.col("_block") + COPIES_AT_ONCE, "_copies") - 1)))
+    before = F.coalesce("_previous", "_carried")["value"]
+    return copies.select(*keys, *sorting, (F.col("_first") + F.col("_copy")).alias("occurrence"), F.when(
+        F.col("_copy") == 0, before).otherwise(F.col(value)).alias("previous")).where("occurrence > 1")
 
 
 def dense_daily(df: DataFrame, keys: Sequence[str], day: str, value: str,

@@ -386,18 +386,36 @@ def residual_hydro_allocation(portfolios, scenario_facts, mapping_rules, tech_sh
 
 SHEET_KEYS = ("capacity_sheet", "label", "technology")
 
+# How the labels of a capacity sheet's rows begin, and the category each means.
+LABEL_CATEGORIES = {"net capacity": "Capacity", "stand-alone battery power": "Battery_Capacity",
+                    "battery power at solar sites": "Battery_Capacity"}
+
+
+def yearly_sheets(capacity_sheets: DataFrame) -> DataFrame:
+    """The table of capacity sheets with its year columns named by the year."""
+    years = [F.col(c).alias(c[1:]) for c in capacity_sheets.columns if c[0] == "y" and c[1:].isdigit()]
+    return capacity_sheets.select("area", *SHEET_KEYS, *years)
+
+
+def label_categories(sheets: DataFrame) -> DataFrame:
+    """``label`` and ``category`` of the labels that mean capacity; case and outer blanks don't matter."""
+    category = F.coalesce(*[F.when(F.lower(F.trim("label")).startswith(start), F.lit(name))
+                            for start, name in LABEL_CATEGORIES.items()])
+    return sheets.select("label", category.alias("category")).distinct().where("category is not null")
+
 
 def workbook_cases(portfolios: DataFrame) -> DataFrame:
     """Portfolios whose capacity comes from a labelled capacity sheet."""
     return (portfolios.where((F.col("setup_method") == "workbook")
                              & F.col("capacity_sheet").isNotNull())
-            .select("portfolio_id", "capacity_sheet", "year"))
+            .select("portfolio_id", *[c for c in ["area"] if c in portfolios.columns], "capacity_sheet", "year"))
 
 
 def sheet_rows(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame) -> DataFrame:
     """Labelled sheet rows of each workbook portfolio's year, with their category.
 
-    ``sheet`` is wide as delivered: ``capacity_sheet``, ``label`` (the row
+    ``sheet`` is wide as delivered: ``area`` (optional; sheets of several areas may share a name),
+    ``capacity_sheet``, ``label`` (the row
     label), ``technology`` (raw text) and one column per year named by the
     year; or already long with ``year`` and ``value`` columns (see
     :func:`sheet_from_cells`).  ``labels`` maps ``label`` to ``category``;
@@ -406,15 +424,16 @@ def sheet_rows(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame) -> Da
     category, value (as delivered, GW).
     """
     from gridcase.functions.labels import clean_label
+    area = [c for c in ["area"] if c in sheet.columns]
     if "year" in sheet.columns and "value" in sheet.columns:
-        long = sheet.select(*SHEET_KEYS, "year", "value")
+        long = sheet.select(*area, *SHEET_KEYS, "year", "value")
     else:
         years = [c for c in sheet.columns if c.isdigit()]
-        long = (sheet.unpivot(list(SHEET_KEYS), years, "year", "value")
+        long = (sheet.unpivot([*area, *SHEET_KEYS], years, "year", "value")
                 .withColumn("year", F.col("year").cast("int")))
     cases = broadcast_if_small(workbook_cases(portfolios))
     return (long.join(broadcast_if_small(labels.select("label", "category").distinct()), "label")
-            .join(cases, ["capacity_sheet", "year"])
+            .join(cases, [*area, "capacity_sheet", "year"])
             .select("portfolio_id", clean_label("technology").alias("technology"), "category",
                     "value"))
 
@@ -483,24 +502,27 @@ def workbook_capacity(sheet: DataFrame, labels: DataFrame, portfolios: DataFrame
 
 # ---- limits and firm capacity -----------------------------------------------------
 
-def attach_max_capacity(regional: DataFrame, limits: DataFrame,
-                        keys: Sequence[str] = ("area", "technology")) -> DataFrame:
-    """Align regional capacity with a technology-by-region maximum capacity matrix.
+def capacity_limits(max_capacity: DataFrame) -> DataFrame:
+    """Largest capacity in MW per area, technology and region, one row per limit.
 
-    ``limits`` is wide: ``keys`` and one column per region holding the
-    maximum capacity in MW.  It is unpivoted, named ``{technology}_{region}``
-    and full-joined to ``regional`` (area, portfolio_id, name, value_mw) on
-    (area, name): a name with a limit but no capacity keeps its limit with a
-    null portfolio; a name without a limit gets a null limit.
+    ``max_capacity`` has one column per compass suffix; a region is named by its area and suffix.
     """
-    regions = [c for c in limits.columns if c not in keys]
-    long = (limits.unpivot(list(keys), regions, "region", "max_capacity_mw")
+    suffixes = [c for c in max_capacity.columns if c not in ("area", "technology")]
+    return (max_capacity.unpivot(["area", "technology"], suffixes, "suffix", "max_capacity_mw")
             .where(F.col("max_capacity_mw").isNotNull())
-            .select("area", object_name("technology", "region").alias("name"),
-                    "max_capacity_mw"))
+            .select("area", "technology", F.concat("area", "suffix").alias("region"), "max_capacity_mw"))
+
+
+def attach_max_capacity(regional: DataFrame, max_capacity: DataFrame) -> DataFrame:
+    """Align regional capacity with the limits of :func:`capacity_limits` by object name.
+
+    A name with a limit but no capacity keeps its limit with a null portfolio; a name without a limit
+    gets a null limit.
+    """
+    limits = capacity_limits(max_capacity).select("area", object_name("technology", "region").alias("name"), "max_capacity_mw")
     return (regional.where(F.col("name").isNotNull())
             .select("area", "portfolio_id", "name", "value_mw")
-            .join(long, ["area", "name"], "full")
+            .join(limits, ["area", "name"], "full")
             .select("area", "name", "portfolio_id", "value_mw", "max_capacity_mw"))
 
 
@@ -721,3 +743,42 @@ SELECT portfolio_id, name, sum(value_mw) AS value_mw
 FROM (SELECT * FROM existing UNION ALL SELECT * FROM spread)
 GROUP BY portfolio_id, name
 """
+
+
+LABELLED_CAPACITY_SQL = """
+WITH cells AS (
+    FROM capacity_sheets UNPIVOT INCLUDE NULLS (value FOR column_year IN (y2023, y2030, y2035, y2040, y2050))
+)
+SELECT portfolio_id, replace(translate(technology, '[]', ''), ' ', '_') AS technology, 1000 * value AS capacity_mw
+FROM portfolios p JOIN cells c ON c.area = p.area AND c.capacity_sheet = p.capacity_sheet AND column_year = 'y' || year
+WHERE setup_method = 'workbook' AND lower(trim(label)) LIKE 'net capacity%'
+"""
+
+BATTERY_COLLAPSE_SQL = LABELLED_CAPACITY_SQL + """
+UNION ALL
+SELECT p.portfolio_id, 'Battery', coalesce(1000 * sum(value), 0)
+FROM portfolios p LEFT JOIN (UNPIVOT capacity_sheets ON COLUMNS('y[0-9]+') INTO NAME column_year VALUE value) c
+  ON c.area = p.area AND c.capacity_sheet = p.capacity_sheet AND column_year = 'y' || year
+ AND (lower(trim(label)) LIKE 'stand-alone battery power%' OR lower(trim(label)) LIKE 'battery power at solar sites%')
+WHERE setup_method = 'workbook' AND p.capacity_sheet IS NOT NULL
+GROUP BY p.portfolio_id
+"""
+
+FIRM_CAPACITY_SQL = f"""
+SELECT portfolio_id, region, category, coalesce(sum(value_mw * contribution), 0) AS firm_mw
+FROM ({REGIONAL_CAPACITY_SQL}) JOIN (SELECT DISTINCT technology, category FROM tech_dimension) USING (technology)
+JOIN (SELECT technology, min(contribution) AS contribution FROM capacity_contributions GROUP BY technology) USING (technology)
+WHERE region IS NOT NULL
+GROUP BY portfolio_id, region, category
+"""
+
+MAX_CAPACITY_ALIGNMENT_SQL = f"""
+WITH limits AS (
+    SELECT area, technology || '_' || area || suffix AS name, max_capacity_mw
+    FROM (UNPIVOT max_capacity ON COLUMNS(* EXCLUDE (area, technology)) INTO NAME suffix VALUE max_capacity_mw)
+), planned AS (
+    SELECT area, portfolio_id, r.name, value_mw FROM ({REGIONAL_CAPACITY_SQL}) r JOIN portfolios p USING (portfolio_id)
+    WHERE r.name IS NOT NULL
+)
+SELECT area, name, portfolio_id, value_mw, max_capacity_mw FROM planned FULL JOIN limits USING (area, name)
+"""

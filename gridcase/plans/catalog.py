@@ -304,30 +304,56 @@ def export_subset_documents(model_exports: DataFrame, names: DataFrame) -> DataF
     return (roots.join(bodies, "export_id", "left").select("export_id", xml.alias("xml")))
 
 
-def regional_share_derivation(model_exports: DataFrame,
-                              capacity_property: str = "Max Capacity") -> DataFrame:
-    """Each region's share of a technology's exported generator capacity, per export.
+def split_by_region(objs: DataFrame, elements: DataFrame) -> DataFrame:
+    """``technology`` and ``region`` of objects named ``{technology}_{region}``, with export_id and elem_id.
 
-    A generator named ``{technology}_{region}`` belongs to the longest region
-    of its export that ends its name.  Candidate (technology, region) splits
-    are taken at every underscore of the name and equi-joined to the export's
-    regions, so no generator is paired with every region.
+    The region is the longest one of the same export that ends the name.  Every ending of a name that
+    follows an underscore is looked up among the export's regions, so no object is paired with every
+    region.  Objects without a region are left out.
     """
-    elements = elements_of(model_exports)
-    gens = _generators(elements).select("export_id", "elem_id", "name")
-    regions = objects(elements, ["Region"]).select("export_id", F.col("name").alias("region")) \
-        .distinct()
+    regions = objects(elements, ["Region"]).select("export_id", F.col("name").alias("region")).distinct()
     parts = F.split(F.col("name"), "_")
     n = F.size(parts)
     cuts = F.transform(F.sequence(F.lit(2), F.greatest(n, F.lit(2))),
                        lambda i: F.struct(F.array_join(F.slice(parts, 1, i - 1), "_").alias("technology"),
                                           F.array_join(F.slice(parts, i, n), "_").alias("region")))
-    candidates = (gens.where(n >= 2).select("export_id", "elem_id", F.explode(cuts).alias("_c"))
+    candidates = (objs.where(n >= 2).select("export_id", "elem_id", F.explode(cuts).alias("_c"))
                   .select("export_id", "elem_id", "_c.technology", "_c.region"))
-    matched = (candidates.join(regions, ["export_id", "region"])
-               .groupBy("export_id", "elem_id")
-               .agg(F.max_by(F.struct("technology", "region"), F.length("region")).alias("_m"))
-               .select("export_id", "elem_id", "_m.technology", "_m.region"))
+    return (candidates.join(regions, ["export_id", "region"])
+            .groupBy("export_id", "elem_id")
+            .agg(F.max_by(F.struct("technology", "region"), F.length("region")).alias("_m"))
+            .select("export_id", "elem_id", "_m.technology", "_m.region"))
+
+
+PLANT_ATTRIBUTES = ["object_type", "operating_class", "category", "flex_category", "scale_category"]
+
+
+def plant_catalog(model_exports: DataFrame, tech_dimension: DataFrame) -> DataFrame:
+    """The plants of each export with their region and the class attributes of their technology.
+
+    Every generator is a plant, also one that repeats a name.  A plant without a region has no
+    technology either, and one whose technology the dimension lacks has null attributes.  A technology
+    listed with different attributes gives a row for each of them.
+    """
+    elements = elements_of(model_exports)
+    plants = _generators(elements).select("export_id", "area", "elem_id", "name")
+    known = [F.when(~F.col(c).isin(*NULL_TOKENS), F.col(c)).alias(c) for c in PLANT_ATTRIBUTES]
+    classes = tech_dimension.select("technology", *known, "inertia_low", "inertia_high").distinct()
+    return (plants.join(split_by_region(plants, elements), ["export_id", "elem_id"], "left")
+            .join(broadcast_if_small(classes), "technology", "left")
+            .select("export_id", "area", "name", "technology", "region", *PLANT_ATTRIBUTES,
+                    "inertia_low", "inertia_high"))
+
+
+def regional_share_derivation(model_exports: DataFrame,
+                              capacity_property: str = "Max Capacity") -> DataFrame:
+    """Each region's share of a technology's exported generator capacity, per export.
+
+    Generators are assigned to regions by :func:`split_by_region`.
+    """
+    elements = elements_of(model_exports)
+    gens = _generators(elements).select("export_id", "elem_id", "name")
+    matched = split_by_region(gens, elements)
     caps = (elements.where((F.col("tag") == "Property") & (attr("Name") == capacity_property))
             .groupBy("export_id", F.col("parent_id").alias("elem_id"))
             .agg(F.sum(attr("Value").try_cast("double")).alias("_cap")))

@@ -19,7 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridcase.functions.labels import normalize_end_use, normalize_key
-from gridcase.operators.relational import broadcast_if_small, latest_version
+from gridcase.operators.relational import broadcast_if_small, latest_version, repeated_rows
 from gridcase.plans.calendar import load_sheet_matching
 from gridcase.sources.workbooks import excel_date, read_sheet_names, read_sheet_tables
 
@@ -86,6 +86,17 @@ def write_load_ingest(spark: SparkSession, hourly_load: DataFrame, clean_path: s
          .partitionBy("area").parquet(path))
 
 
+def load_revisions(hourly_load: DataFrame, folder: str) -> DataFrame:
+    """Every delivery of an hour's demand after the first, numbered, with the value that it followed.
+
+    Copies of a row and rows without a value count as deliveries.  The repeated rows are kept in
+    ``folder`` on the way.
+    """
+    found = repeated_rows(tidy_load(hourly_load), LOAD_KEY, ["loaded_at", "reading_id"], "value_mwh", folder)
+    return found.select(*LOAD_KEY, "occurrence", "reading_id", "loaded_at", "value_mwh",
+                        F.col("previous").alias("previous_mwh"))
+
+
 # Sheets of a demand workbook that hold other inputs than hourly demand.
 OTHER_SHEETS = ("DSM_index", "RegionalFactors")
 
@@ -217,6 +228,20 @@ FROM ranked
 WHERE version_rank > 1 OR value_mwh IS NULL
 """
 
+LOAD_REVISIONS_SQL = """
+WITH tidy AS (
+    SELECT area, scenario_code, trim(replace(upper(end_use), '_' || upper(area), '')) AS end_use, ts,
+           reading_id, loaded_at, value_mwh
+    FROM hourly_load
+), numbered AS (
+    SELECT *, row_number() OVER deliveries AS occurrence, lag(value_mwh) OVER deliveries AS previous_mwh
+    FROM tidy
+    WINDOW deliveries AS (PARTITION BY area, scenario_code, end_use, ts ORDER BY loaded_at, reading_id)
+)
+SELECT area, scenario_code, end_use, ts, occurrence, reading_id, loaded_at, value_mwh, previous_mwh
+FROM numbered WHERE occurrence > 1
+"""
+
 FACTS_UPSERT_SQL = """
 WITH tidy AS (
     SELECT fact_id, publication, scenario, scenario_code, area, category, year, unit,

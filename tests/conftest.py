@@ -13,7 +13,7 @@ from gridcase.session import build_session
 
 TABLES = ["hourly_load", "scenario_facts", "portfolios", "mapping_rules", "tech_shares",
           "tech_dimension", "regional_shares", "demand_shares", "end_use_targets", "flex_index",
-          "model_exports"]
+          "model_exports", "capacity_sheets", "capacity_contributions", "max_capacity"]
 
 
 def data_dir(name: str) -> str:
