@@ -13,19 +13,22 @@ from pyspark.sql import functions as F
 
 from gridcase.functions.numeric import round_half_even
 from gridcase.functions.timekeys import hour_pattern
+from gridcase.operators.relational import union_tables
 from gridcase.plans import calendar as cl
 from gridcase.plans import capacity as cp
 from gridcase.plans import catalog as ct
 from gridcase.plans import checks as ck
 from gridcase.plans import demand as dm
 from gridcase.plans import ingest as ig
+from gridcase.plans import models as md
 from gridcase.plans import portfolio_tables as pt
 from gridcase.plans import setup as su
 from gridcase.session import checkpoint_dir, scratch_folder
 from gridcase.sources import files
-from gridcase.sources.tables import Tables
+from gridcase.sources.tables import CSV_LOAD_SCHEMA, Tables, read_csv_table
 from gridcase.sources.workbooks import workbook_files
-from gridcase.sources.xml_exports import shred_exports
+from gridcase.sources.xml_exports import (read_documents, read_merged_document, shred_exports, update_documents,
+                                          write_documents, write_merged_document)
 
 
 def _demand_load(spark: SparkSession, base: str):
@@ -45,6 +48,19 @@ def workbook_load_ingest(spark: SparkSession, base: str, workbooks: str) -> Data
     return ig.workbook_load(workbook_files(spark, workbooks), Tables(spark, base).portfolios)
 
 
+def csv_load_ingest(spark: SparkSession, path: str, quarantine: str | None = None) -> DataFrame:
+    """Hourly demand from CSV files at ``path``; lines with impossible dates are written to ``quarantine``."""
+    load, impossible = ig.dated_load(read_csv_table(
+        spark, path, CSV_LOAD_SCHEMA, exact=("area", "scenario_code", "end_use")))
+    impossible.write.mode("overwrite").parquet(quarantine or scratch_folder(spark, "impossible-dates"))
+    return load
+
+
+def hourly_load_check(spark: SparkSession, base: str) -> DataFrame:
+    """Missing, negative and far too large hours of each series, as runs of consecutive hours."""
+    return ck.hourly_load_check(_stored(load_ingest(spark, base), scratch_folder(spark, "checked-load")))
+
+
 def load_quarantine(spark: SparkSession, base: str) -> DataFrame:
     """Raw hourly rows the ingest rejects or supersedes, with the reason."""
     return ig.load_quarantine(Tables(spark, base).hourly_load)
@@ -555,7 +571,6 @@ def write_export_objects(spark: SparkSession, base: str, path: str) -> None:
 
 def write_export_subset(spark: SparkSession, base: str, folder: str, names=None) -> None:
     """One XML document per export holding the chosen generators (default: onshore wind)."""
-    from gridcase.sources.xml_exports import write_documents
     exports = Tables(spark, base).model_exports
     chosen = names if names is not None else subset_names(exports)
     write_documents(ct.export_subset_documents(exports, chosen), folder)
@@ -758,3 +773,66 @@ def export_subset_documents(spark: SparkSession, base: str, folder: str | None =
     """The chosen generators of each export, written as one XML document per export."""
     write_export_subset(spark, base, folder or scratch_folder(spark, "export-subset"))
     return export_subset(spark, base)
+
+
+# ---- whole models -----------------------------------------------------------------
+
+def _case_capacity(spark: SparkSession, base: str) -> DataFrame:
+    """Regional capacity of all portfolios, from statistics or from their capacity sheet."""
+    t = Tables(spark, base)
+    sheets = pt.workbook_technologies(pt.sheet_values(t.portfolios, t.capacity_sheets), t.mapping_rules, t.tech_shares)
+    columns = ["portfolio_id", "name", "value_mw"]
+    return regional_capacity(spark, base).select(columns).union(
+        pt.workbook_regions(sheets, t.tech_dimension, t.regional_shares).select(columns))
+
+
+def merged_model(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write the latest exports of all areas as one model document and list the objects read back from it.
+
+    Below ``folder``: ``model`` holds the document, ``left_out`` a table of the objects whose type and
+    name an earlier export has already.
+    """
+    folder = folder or scratch_folder(spark, "merged-model")
+    exports = md.latest_exports(Tables(spark, base).model_exports)
+    elements = _stored(shred_exports(exports, ct.EXPORTED_TYPES), scratch_folder(spark, "merged-elements"))
+    kept, left_out = md.merged_objects(md.outer_objects(elements))
+    root = elements.where("depth = 0").select("tag", "ns").orderBy("export_id").first() or ("Model", None)
+    write_merged_document(kept, f"{folder}/model", *root)
+    left_out.drop("fragment", "ns").write.parquet(f"{folder}/left_out")
+    return md.object_sizes(read_merged_document(spark, f"{folder}/model"))
+
+
+def model_capacity_update(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Write each portfolio's regional capacity into the latest model of its area; list all generators.
+
+    Below ``folder``: ``models`` holds one document per portfolio, ``not_in_model`` a table of capacities
+    whose generator the model lacks.
+    """
+    folder = folder or scratch_folder(spark, "case-models")
+    t = Tables(spark, base)
+    exports = md.latest_exports(t.model_exports)
+    capacities = _stored(md.case_capacities(_case_capacity(spark, base)), scratch_folder(spark, "case-capacities"))
+    models = md.case_models(t.portfolios, exports, capacities)
+    write_documents(update_documents(models, md.CAPACITY), f"{folder}/models")
+    after = md.generators(shred_exports(read_documents(spark, f"{folder}/models")))
+    found = _stored(md.updated_generators(models, md.generators(shred_exports(exports)), after), scratch_folder(spark, "case-generators"))
+    capacities.join(found, ["portfolio_id", "name"], "left_anti").write.parquet(f"{folder}/not_in_model")
+    return found
+
+
+def model_input_check(spark: SparkSession, base: str) -> DataFrame:
+    """Object names that only a portfolio's inputs or only the model of its area have."""
+    t = Tables(spark, base)
+    load = _stored(_demand_load(spark, base)[0], scratch_folder(spark, "allocated-load"))
+    inputs = [(_case_capacity(spark, base), "capacity", "name"), (dm.total_load_from(load), "region", "region"),
+              (dm.shiftable_load_from(load, t.flex_index), "shift", "name"),
+              (dm.sheddable_load_from(load, t.flex_index), "shed", "name")]
+    names = union_tables([rows.select("portfolio_id", F.lit(kind).alias("kind"), F.col(column).alias("name")).distinct()
+                          for rows, kind, column in inputs])
+    model = md.model_names(shred_exports(md.latest_exports(t.model_exports)))
+    return md.one_sided_names(t.portfolios, names, _stored(model, scratch_folder(spark, "model-names")))
+
+
+def export_version_changes(spark: SparkSession, base: str) -> DataFrame:
+    """What changed from one version of an area's export to the next."""
+    return md.version_changes(Tables(spark, base).model_exports, _stored_elements(spark, base))

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gridcase.functions.labels import normalize_end_use, normalize_key
+from gridcase.functions.timekeys import period_end_to_start, timestamp_from_parts
 from gridcase.operators.relational import broadcast_if_small, latest_version, repeated_rows
 from gridcase.plans.calendar import load_sheet_matching
 from gridcase.sources.workbooks import excel_date, read_sheet_names, read_sheet_tables
@@ -97,6 +98,18 @@ def load_revisions(hourly_load: DataFrame, folder: str) -> DataFrame:
                         F.col("previous").alias("previous_mwh"))
 
 
+def dated_load(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Hourly demand from lines that give the end of each hour in parts, and the lines with impossible dates.
+
+    Repeated lines count once.
+    """
+    dated = lines.distinct().withColumn("period_end", timestamp_from_parts("year", "month", "day", "hour"))
+    load = dated.where("period_end is not null").select(
+        "reading_id", "area", "scenario_code", "end_use", "period_end", period_end_to_start("period_end").alias("ts"),
+        F.col("value").alias("value_mwh"))
+    return load, dated.where("period_end is null").drop("period_end")
+
+
 # Sheets of a demand workbook that hold other inputs than hourly demand.
 OTHER_SHEETS = ("DSM_index", "RegionalFactors")
 

@@ -97,25 +97,34 @@ class Tables:
         return read_table(self.spark, self.base, name)
 
 
+# Lines of hourly demand that name the end of the hour in separate columns.
+CSV_LOAD_SCHEMA = _schema(("reading_id", L), ("area", S), ("scenario_code", S), ("end_use", S), ("year", I), ("month", I),
+                          ("day", I), ("hour", I), ("value", D))
+
 # Text that spreadsheet exports use for "no value" in lookup sheets.
 CSV_NULL_TOKENS = ("#N/A", "None", "NA", "")
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: StructType,
-                   null_tokens=CSV_NULL_TOKENS) -> DataFrame:
-    """Read a headed CSV lookup sheet with ``schema``, nulling spreadsheet null tokens.
+                   null_tokens=CSV_NULL_TOKENS, exact: tuple[str, ...] = ()) -> DataFrame:
+    """Read headed CSV files with ``schema``, nulling spreadsheet null tokens.
 
     Every column is read as text first, so a token such as ``#N/A`` in a
     numeric column becomes null instead of failing the cast; values are then
-    trimmed of the tokens and cast to the declared types.
+    trimmed of the tokens and cast to the declared types, and text that is no
+    such value becomes null.  Columns in ``exact`` keep their text whatever
+    it is: an empty text and ``NA`` stay as they are.  Quotes inside quotes
+    are doubled, and a quoted text may hold line breaks.
     """
     from pyspark.sql import functions as F
     text = StructType([StructField(f.name, StringType(), True) for f in schema.fields])
-    raw = spark.read.option("header", True).schema(text).csv(path)
+    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+           .option("nullValue", "\u0000").schema(text).csv(path))  # no text is taken for null here
     tokens = list(null_tokens)
     return raw.select(*[
+        F.col(f.name) if f.name in exact else
         F.when(F.trim(F.col(f.name)).isin(tokens), F.lit(None)).otherwise(F.col(f.name))
-        .cast(f.dataType).alias(f.name) for f in schema.fields])
+        .try_cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def scan_table(source: DataFrame, columns=None, conditions: dict | None = None) -> DataFrame:

@@ -29,10 +29,11 @@ import re
 import sys
 import xml.parsers.expat
 from collections.abc import Iterable, Iterator, Sequence
+from xml.sax.saxutils import quoteattr
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The parser runs in Python workers.  Shipping this module's functions by
@@ -145,3 +146,94 @@ def write_documents(documents: DataFrame, path: str) -> None:
     """Write one XML file per export: ``documents`` holds (export_id, xml)."""
     (documents.select("export_id", F.col("xml").alias("value"))
      .repartition(F.xxhash64("export_id")).write.mode("overwrite").partitionBy("export_id").text(path))
+
+
+# ---- one large document ------------------------------------------------------------
+
+# Written after each object of a merged document.  A comment means nothing to a model, and Spark's text
+# reader splits a file of any size at it, so that many tasks read one document.
+BREAK = "<!-- end of object -->\n"
+
+
+def write_merged_document(objects: DataFrame, path: str, root: str, namespace: str | None) -> None:
+    """Write objects (``fragment`` and its namespace ``ns``) as one document: one file below ``path``.
+
+    The file is written as a stream by one task, whose memory doesn't grow with it.
+    """
+    spark = objects.sparkSession
+    start = f"<{root}>" if namespace is None else f"<{root} xmlns={quoteattr(namespace)}>"
+    ends = spark.range(2).select(F.col("id") * 2, F.when(F.col("id") == 0, F.lit(
+        f'<?xml version="1.0" encoding="utf-8"?>\n{start}\n')).otherwise(F.lit(f"</{root}>\n")))
+    other = ~F.col("ns").eqNullSafe(F.lit(namespace))
+    moved = F.regexp_replace("fragment", r"^<[^\s/>]+", F.concat(F.lit('$0 xmlns="'), F.coalesce("ns", F.lit("")), F.lit('"')))
+    body = objects.select(F.lit(1), F.when(other, moved).otherwise(F.col("fragment")))
+    (ends.union(body).toDF("part", "value").repartition(1).sortWithinPartitions("part").select("value")
+     .write.option("lineSep", BREAK).text(path))
+
+
+def read_merged_document(spark: SparkSession, path: str) -> DataFrame:
+    """The element table of a document written by :func:`write_merged_document`, read by several tasks.
+
+    Each object is a document of its own there, with an ``export_id`` that only tells objects apart
+    and without the namespace that it has from the root.
+    """
+    objects = spark.read.option("lineSep", BREAK).text(path).where(~F.col("value").rlike(r"^<(\?xml|/)"))
+    return shred_exports(objects.select(F.monotonically_increasing_id().alias("export_id"),
+                                        F.lit(None).cast("string").alias("area"), F.col("value").alias("document")))
+
+
+# ---- changed documents ---------------------------------------------------------------
+
+def set_property(document: str, name: str, values: dict[str, float]) -> str:
+    """The document with one Property ``name`` in each Generator that ``values`` has, in place of its former ones.
+
+    All other text stays as it is, except that bare ampersands are escaped.
+    """
+    raw = repair_ampersands(document).encode("utf-8")
+    parser = xml.parsers.expat.ParserCreate(namespace_separator=" ")
+    stack: list[tuple] = []  # tag, attributes, byte where it starts, spans of its own properties of that name
+    edits: list[tuple[int, int, bytes]] = []
+
+    def on_start(tag: str, attrs: dict) -> None:
+        stack.append((tag.rpartition(" ")[2], attrs, parser.CurrentByteIndex, []))
+
+    def on_end(_: str) -> None:
+        tag, attrs, begin, spans = stack.pop()
+        inside, empty = _start_tag_end(raw, begin)
+        end = inside if empty else raw.index(b">", parser.CurrentByteIndex) + 1
+        if tag == "Property" and attrs.get("Name") == name and stack:
+            stack[-1][3].append((begin, end))
+        if tag == "Generator" and attrs.get("Name") in values:
+            new = f'<Property Name={quoteattr(name)} Value="{values[attrs["Name"]]!r}"/>'.encode()
+            if spans:
+                edits.append((*spans[0], new))
+                edits.extend((*span, b"") for span in spans[1:])
+            elif empty:
+                source_name = re.match(rb"<([^\s/>]+)", raw[begin:inside]).group(1)
+                edits.append((inside - 2, inside, b">" + new + b"</" + source_name + b">"))
+            else:
+                edits.append((inside, inside, new))
+
+    parser.StartElementHandler, parser.EndElementHandler = on_start, on_end
+    parser.Parse(raw, True)
+    parts, at = [], 0
+    for begin, end, new in sorted(edits):
+        if begin >= at:  # what lies in a replaced property is gone with it
+            parts += [raw[at:begin], new]
+            at = end
+    return b"".join([*parts, raw[at:]]).decode("utf-8")
+
+
+def update_documents(models: DataFrame, name: str) -> DataFrame:
+    """``export_id`` (the portfolio) and ``xml`` of each model with its ``capacities`` as property ``name``."""
+    def update(batches):
+        for batch in batches:
+            for case, document, values in zip(batch["portfolio_id"], batch["document"], batch["capacities"]):
+                yield pd.DataFrame({"export_id": [case], "xml": [set_property(document, name, dict(values or {}))]})
+    return models.select("portfolio_id", "document", "capacities").mapInPandas(update, "export_id long, xml string")
+
+
+def read_documents(spark: SparkSession, path: str) -> DataFrame:
+    """Documents written by :func:`write_documents`: ``export_id``, ``area`` (null) and ``document``."""
+    return spark.read.text(path, wholetext=True).select(
+        F.col("export_id").cast("long"), F.lit(None).cast("string").alias("area"), F.col("value").alias("document"))
