@@ -1,10 +1,15 @@
 """Main text of web pages, taken from the container on which the pages of a host agree.
 
-First every page names its container, as a path of tags and classes without their numbers: the
-article or main element around its running text, or else the smallest element around all of it.
-The pages of a host vote on those paths in one grouped aggregation, and then every page is read
-again through the winning path of its host.  A page that has running text outside this path is
-read through its own, so the path of the host only takes away stray labels.
+First the containers of every page are scored by the running text in and close below them, links
+not counted.  The best one is named by its path of tags and classes without their numbers.  The pages
+of a host vote on those paths with their scores in one grouped aggregation, and then every page is
+read again through the winning path of its host.
+
+Text outside that path stays if it is marked up as text (paragraphs, headings, lists and the like) or
+stands beside the path in a common element.  So the path takes away only links and stray labels, and
+no text is dropped for its length.  Parts around an article are known by their tag, role or class.  A
+class counts only if all words in it speak of such a part: ``comment-list`` does, ``has-comments`` and
+``share-price`` don't.  If there is no text outside such classes, they are not believed.
 """
 
 from __future__ import annotations
@@ -19,18 +24,17 @@ from pyspark.sql import functions as F
 
 from gridcase.session import scratch_folder
 
-MOST = 0.8  # share of a page's running text that makes its articles the container
-LABEL = 80  # characters of a text that can be a label
-
 _TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|math|object|textarea|select)\b
+    r"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|iframe|svg|annotation|annotation-xml|object|textarea|select)\b
         (?:[^>"']|"[^"]*"|'[^']*')*+>.*?(?:</\1\s*>|\Z)
         |<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?][^>]*>|</[^>]*>""",
     re.I | re.S | re.X)
 _ATTRIBUTE = re.compile(r"""([\w:-]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""")
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("""a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label
-    mark q s samp small span strike strong sub sup time tt u var wbr ruby rb rt rp nobr""".split())
+    mark q s samp small span strike strong sub sup time tt u var wbr ruby rb rt rp nobr
+    math semantics mrow mi mo mn ms mtext mspace mstyle mfrac msqrt mroot msub msup msubsup munder
+    mover munderover mtable mtr mtd mpadded menclose""".split())
 _NO_TEXT = frozenset("""head nav footer aside form button dialog menu audio video canvas
     map fieldset""".split())
 _CLOSED_BY_SIBLING = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -42,15 +46,21 @@ _PARTS = _INLINE | _HEADINGS | frozenset("""p ul ol dl li dt dd table caption th
 _SENTENCE = re.compile(r"[.!?\u2026\u3002\uff01\uff1f\u0964\u06d4\u061f]")
 _ROLES = frozenset("""navigation banner contentinfo complementary search dialog alert alertdialog
     menu menubar toolbar form""".split())
-# Words in class names and ids that mark parts around an article.
-_AROUND = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adsense|banners?|breadcrumbs?|
-    comments?|commentlist|cookies?|consent|disqus|disclaimer|footer|foot|gdpr|masthead|menus?|modal|nav|
-    navbar|navigation|newsletter|notices?|notification|outbrain|pager|pagination|popup|promos?|
-    promoted|promotion|recommended|related|replies|responses|share|sharing|sidebars?|signup|
-    skip|social|sponsors?|sponsored|subscribe|taboola|toolbar|widgets?)(?=$|[\s_-])""", re.I | re.X)
-_HEADER = re.compile(r"(?:^|[\s_-])header(?=$|[\s_-])", re.I)  # of the page, unless in an article
+# Words in class names and ids that mark parts around an article, ...
+_AROUND = frozenset("""ad ads advert adverts advertisement advertisements adsense banner banners breadcrumb
+    breadcrumbs comment comments commentlist cookie cookies consent disqus disclaimer footer foot gdpr
+    masthead menu menus modal nav navbar navigation newsletter notice notices notification outbrain pager
+    pagination popup promo promos promoted promotion recommended related replies responses share sharing
+    sidebar sidebars signup skip social sponsor sponsors sponsored subscribe taboola toolbar widget
+    widgets""".split())
+# ... and words that may stand beside them there.
+_BESIDE = frozenset("""area article articles bar block blog body bottom box btn button buttons center col column
+    container content desktop fixed form global google group icon icons inner item items left link links
+    list main media message mobile outer page panel post posts primary reader right row secondary section
+    site slot sticky text thread title top unit user wrap wrapper""".split())
 _CAMEL = re.compile(r"(?<=[a-z])(?=[A-Z])")
 _SPACE = re.compile(r"\s+")
+_WORDS = re.compile(r"[a-z]+")
 
 
 @dataclass
@@ -58,6 +68,7 @@ class _Node:
     tag: str
     path: str
     dropped: bool
+    around: bool  # whether a class or id says that it is no part of the article
     linked: bool
     parent: _Node | None
 
@@ -66,25 +77,32 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(text)}
 
 
+def _marks_part_around(name: str, in_article: bool) -> bool:
+    """Whether a class or id speaks of nothing but a part around an article.
+
+    A header is one unless it lies in an article.
+    """
+    words = set(_WORDS.findall(_CAMEL.sub("-", name).lower()))
+    about = words & _AROUND or ("header" in words and not in_article)
+    return bool(about) and words <= _AROUND | _BESIDE | {"header"}
+
+
 def _open(tag: str, attributes: str, parent: _Node) -> _Node:
     found = _attributes(attributes) if attributes.strip() else {}
-    names = found.get("class", "")
-    label = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in names.split()})])
-    around = tag not in ("html", "body", "article", "main") and any(
-        _AROUND.search(_CAMEL.sub("-", value)) for value in (names, found.get("id", "")))
+    names = [*found.get("class", "").split(), *found.get("id", "").split()]
+    label = ".".join([tag, *sorted({re.sub(r"\d+", "#", c) for c in found.get("class", "").split()})])
     within = f"{parent.path}/"
+    in_article = re.search(r"/(?:article|main)[./]", within) is not None
+    around = tag not in ("html", "body", "article", "main") and any(_marks_part_around(n, in_article) for n in names)
     hidden = ("hidden" in found or found.get("aria-hidden") == "true"
               or "display:none" in found.get("style", "").replace(" ", "").lower())
-    heading = (tag == "header" or _HEADER.search(names) is not None) and not re.search(
-        r"/(?:article|main)[./]", within)
-    return _Node(tag, within + label, parent.dropped or tag in _NO_TEXT or around or hidden
-                 or heading or found.get("role", "").lower() in _ROLES,
-                 parent.linked or tag == "a", parent)
+    return _Node(tag, within + label, parent.dropped or tag in _NO_TEXT or hidden or (tag == "header" and not in_article)
+                 or found.get("role", "").lower() in _ROLES, parent.around or around, parent.linked or tag == "a", parent)
 
 
 def _blocks(html: str) -> list[tuple[_Node, str, int]]:
     """The page's text blocks outside dropped parts, each with its element and linked length."""
-    root = _Node("", "", False, False, None)
+    root = _Node("", "", False, False, False, None)
     node, blocks = root, []
     text: list[str] = []
     linked = at = 0
@@ -137,7 +155,8 @@ def _blocks(html: str) -> list[tuple[_Node, str, int]]:
         node = _open(tag, match[4], node)
     add(html[at:])
     flush()
-    return blocks
+    article = [block for block in blocks if not block[0].around]
+    return article if any(_is_text(*block) for block in article) else blocks
 
 
 def _running(owner: _Node, block: str, linked: int) -> int:
@@ -145,33 +164,31 @@ def _running(owner: _Node, block: str, linked: int) -> int:
     return len(block) if owner.tag in _HEADINGS else max(0, len(block) - 2 * linked)
 
 
-def _line(node: _Node | None) -> list[_Node]:
-    """The elements from the root down to ``node``."""
-    line = []
-    while node is not None:
-        line.append(node)
-        node = node.parent
-    return line[::-1]
-
-
-def _container(blocks: list[tuple[_Node, str, int]]) -> tuple[str, int]:
-    lines = [(_line(block[0]), size) for block in blocks if (size := _running(*block))]
-    total = sum(size for _, size in lines)
-    inside = [(line, size) for line, size in lines if any(n.tag in ("article", "main") for n in line)]
-    if sum(size for _, size in inside) >= MOST * total:
-        lines = inside
-    shared = lines[0][0] if lines else []
-    for line, _ in lines:
-        shared = [a for a, b in zip(shared, line) if a is b]
-    article = next((n for n in shared if n.tag in ("article", "main")), None)
-    while shared and shared[-1].tag in _PARTS:
-        shared.pop()
-    around = article or (shared[-1] if shared else None)
-    return around.path if around else "", total
-
-
-def page_container(html: str) -> tuple[str, int]:
-    """Path of the element around the page's article, and the length of the page's running text."""
+def _is_text(owner: _Node, block: str, linked: int) -> bool:
+    """Whether a block is running text in an element for text."""
+    return owner.tag in _PARTS and _running(owner, block, linked) > 0
+
+
+def _container(blocks: list[tuple[_Node, str, int]]) -> tuple[str, float]:
+    """Path and score of the best container.
+
+    A block's running text counts for the element around it, half for the next one, and so on.  Of
+    equal scores the inner element's counts, in page order.
+    """
+    scores: dict[str, float] = {}
+    for owner, block, linked in blocks:
+        share = float(_running(owner, block, linked))
+        while share and owner is not None:
+            if owner.tag not in _PARTS:
+                scores[owner.path] = scores.get(owner.path, 0.0) + share
+                share = share / 2 if owner.tag not in ("article", "main") else 0.0
+            owner = owner.parent
+    best = max(scores, key=scores.get, default="")
+    return best, scores.get(best, 0.0)
+
+
+def page_container(html: str) -> tuple[str, float]:
+    """Path and score of the element that holds the page's article best."""
     return _container(_blocks(html))
 
 
@@ -179,23 +196,23 @@ def _within(owner: _Node, path: str) -> bool:
     return not path or owner.path == path or owner.path.startswith(path + "/")
 
 
-def _is_label(owner: _Node, block: str) -> bool:
-    """Whether a block is a few words that are neither marked up as text nor a sentence."""
-    return owner.tag not in _PARTS and len(block) <= LABEL and not _SENTENCE.search(block)
-
-
 def main_text(html: str, path: str | None) -> str:
-    """The blocks inside the elements at ``path``, one per line.
+    """The page's text blocks, one per line, without links and labels outside the elements at ``path``.
 
-    Where the page's own container has running text outside them, the blocks of that container.
+    A page without text at ``path`` is read through its own best container.
     """
     blocks = _blocks(html)
-    own = _container(blocks)[0]
-    if not path or not any(_within(block[0], path) for block in blocks) or any(
-            _within(block[0], own) and not _within(block[0], path) and _running(*block)
-            and not _is_label(*block[:2]) for block in blocks):
-        path = own
-    return "\n".join(block for owner, block, _ in blocks if _within(owner, path))
+    if not path or not any(_within(block[0], path) for block in blocks):
+        path = _container(blocks)[0]
+    around = path.rpartition("/")[0]
+    common = around if re.match(r"(?:article|main|section|div)(?:\.|$)", around.rpartition("/")[2]) else path
+    semantic = re.search(r"/(?:article|main)(?:[./]|$)", path)
+
+    def belongs(owner: _Node, block: str, linked: int) -> bool:
+        return _within(owner, path) or _running(owner, block, linked) > 0 and (
+            owner.tag in _PARTS or _within(owner, common) or not semantic and _SENTENCE.search(block) is not None)
+
+    return "\n".join(block[1] for block in blocks if belongs(*block))
 
 
 def extract_pages(pages: DataFrame, *, url: str = "url", html: str = "html",
@@ -215,11 +232,11 @@ def extract_pages(pages: DataFrame, *, url: str = "url", html: str = "html",
             found = [page_container(x.as_py() or "") for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([p for p, _ in found], pa.string()),
-                 pa.array([n for _, n in found], pa.int64())], ["host", "path", "size"])
+                 pa.array([score for _, score in found], pa.float64())], ["host", "path", "score"])
 
-    votes = (source.select("host", "html").mapInArrow(vote, "host string, path string, size long")
-             .where("path != ''").groupBy("host", "path").agg(F.sum("size").alias("size"))
-             .groupBy("host").agg(F.max(F.struct("size", "path"))["path"].alias("path")))
+    votes = (source.select("host", "html").mapInArrow(vote, "host string, path string, score double")
+             .where("path != ''").groupBy("host", "path").agg(F.sum("score").alias("score"))
+             .groupBy("host").agg(F.max(F.struct("score", "path"))["path"].alias("path")))
     folder = scratch_folder(pages.sparkSession, "host-paths")  # stored, so its size is known
     votes.write.parquet(folder)
 

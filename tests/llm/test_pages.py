@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from html.parser import HTMLParser
 
 from gridcase.llm import html_text, url_filter
+from tests.conftest import data_dir
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><script>var a="</p>";</script></head><body>
 <header><h2>Site</h2></header><nav><a href="/">Home</a></nav>
@@ -52,6 +54,73 @@ def test_all_parts_of_an_article_are_kept(spark):
                    6: f"Head\n{story}", 7: f"{story}\nShort."}
 
 
+def test_article_text_is_not_dropped(spark):
+    """Class names that only mention a part, leads outside the container, formulas, and marked articles."""
+    body = "<p>A long story is told here.</p>" * 20
+    story = "\n".join(["A long story is told here."] * 20)
+    math = "<math><semantics><mrow><mi>E</mi><mo>=</mo><mn>2</mn></mrow><annotation>E=2</annotation></semantics></math>"
+    pages = {
+        f"<div class='content with-sidebar'>{body}</div>": story,
+        f"<div class='post has-comments'>{body}</div><div class='comment-list'><p>Nice.</p></div>": story,
+        f"<article>{body}<section id=share-price><p>Up.</p></section><div class=share-buttons>Mail</div></article>": f"{story}\nUp.",
+        f"<p>The lead.</p><article>{body}</article><div>Stray</div>": f"The lead.\n{story}",
+        f"<div class=post><div class=lead>Short lead</div><div class=body>{body}</div></div>": f"Short lead\n{story}",
+        f"<article><p>So {math} holds.</p></article>": "So E=2 holds.",
+        f"<div class=sponsored>{body}</div><div>Label</div>": f"{story}",
+        "<article><p>Tiny.</p></article><div id=comments>" + "<p>A long comment.</p>" * 50 + "</div>": "Tiny."}
+    rows = [(i, f"http://h{i}.org/", f"<html><body><nav>Menu</nav>{h}<footer>End</footer></body></html>") for i, h in enumerate(pages)]
+    # On one host, most pages have no lead, so the path that wins is the inner element.
+    rows += [(100 + i, "http://h4.org/x", f"<html><body><div class=post><div class=body>{body}</div></div></body></html>") for i in range(3)]
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.page_id: r.text for r in html_text.extract_pages(frame).collect()}
+    assert [got[i] for i in range(len(pages))] == list(pages.values())
+
+
+def test_repeated_and_long_pages(spark):
+    """Copies give the same text, very long pages are read whole, and a column named text gives way."""
+    long = "<article>" + "<p>word &amp; word.</p>" * 60_000 + "</article>"
+    frame = spark.createDataFrame([(1, "http://a.org", long, "old")] * 2, "page_id long, url string, html string, text string")
+    rows = html_text.extract_pages(frame).collect()
+    assert [r.text for r in rows] == ["\n".join(["word & word."] * 60_000)] * 2 and rows[0].asDict().keys() == {"page_id", "url", "text"}
+
+
+class PlainExtractor(HTMLParser):
+    """Text of the article element of simple pages, block by block, read with the standard parser."""
+
+    def __init__(self):
+        super().__init__()
+        self.inside, self.blocks = 0, [""]
+
+    def handle_starttag(self, tag, attrs):
+        self.inside += tag == "article"
+        if tag == "br":
+            self.blocks[-1] += " "
+        elif tag not in ("b", "i", "a", "span", "em", "strong"):
+            self.blocks.append("")
+
+    def handle_endtag(self, tag):
+        self.inside -= tag == "article"
+        if tag not in ("b", "i", "a", "span", "em", "strong", "br"):
+            self.blocks.append("")
+
+    def handle_data(self, data):
+        if self.inside:
+            self.blocks[-1] += data
+
+
+def test_pages_with_articles_equal_a_plain_extractor(spark):
+    pages = spark.read.parquet(f"{data_dir('sf0.001')}/pages.parquet")
+    got = {r.page_id: r for r in html_text.page_texts(spark, data_dir("sf0.001")).collect()}
+    rows = pages.collect()
+    assert len(got) == len(rows)
+    for row in rows:
+        plain = PlainExtractor()
+        plain.feed(row.html or "")
+        plain.close()
+        text = "\n".join(b for b in (" ".join(block.split()) for block in plain.blocks) if b)
+        assert got[row.page_id].text == text and got[row.page_id].n_chars == len(text), row.page_id
+
+
 def test_hosts_paths_and_rules(spark):
     rows = [("HTTP://WWW.Example.NET/en/a?x://y", "www.example.net", "/en/a", "example.net/en/"),
             ("http://example.net", "example.net", "", None), ("//x.net/a", "", "", None),
