@@ -1,14 +1,13 @@
-"""Log-probability of documents under a smoothed word model, held as a backoff automaton.
+"""Log-probability of documents under a smoothed model of words and word pairs.
 
-States are words seen in training, with an arc for every word that has followed.  Where a state
-has no arc for the next word, a failure arc leads to the root, whose arcs are all single words and
-one for any unknown word.  The state after a word is that word, so one pass from left to right
-scores a text.
+A word's probability is that after the word before it, mixed with its probability anywhere; what was
+never seen after a word falls back to the latter.  A text starts after an end, and its end counts
+as a word.  Longer sequences than pairs are not used.
 
-The automaton grows with the corpus and is never whole in one place.  Documents are dealt into
+The model grows with the corpus and is never whole in one place.  Documents are dealt into
 blocks.  Each block asks for the counts of the words and word pairs that occur in it, the counts
-are summed by key over all blocks, and every block gets back just the part of the automaton that
-its own documents can reach.  A frequent word costs one entry per block, not one per occurrence.
+are summed by key over all blocks, and every block gets back just the counts that its own documents
+need.  A frequent word costs one entry per block, not one per occurrence.
 """
 
 from __future__ import annotations
