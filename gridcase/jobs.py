@@ -191,7 +191,7 @@ def load_profile_files(spark: SparkSession, base: str, folder: str | None = None
     checkpoint folder).  ``first_field`` is the hour's pattern and ``n_fields`` the number of fields.
     """
     folder = folder or scratch_folder(spark, "load-profile-files")
-    su.write_load_profiles(load_profile_export(spark, base), folder)
+    load_profiles_written(spark, base, folder)
     return files.read_numbered_lines(spark, folder).select(
         F.col("portfolio_id").cast("long"), "file", "line_no", "line", files.first_field("line").alias("first_field"),
         files.field_count("line").alias("n_fields"))

@@ -268,7 +268,7 @@ def subset_generators(model_exports: DataFrame, names: DataFrame) -> tuple[DataF
     gens = (elements.where(F.col("tag") == "Generator")
             .select("export_id", "elem_id", attr("Name").alias("name"),
                     attr("GUID").alias("guid"), "fragment")
-            .join(F.broadcast(names.select("name").distinct()), "name", "left_semi"))
+            .join(names.select("name").distinct(), "name", "left_semi"))
     children = (elements.where(F.col("parent_id").isNotNull())
                 .groupBy("export_id", F.col("parent_id").alias("elem_id"))
                 .agg(F.count(F.lit(1)).alias("_children")))

@@ -97,7 +97,7 @@ def allocated_load(hourly_load: DataFrame, portfolios: DataFrame, flex_index: Da
     """
     cases = broadcast_if_small(
         portfolios.select("portfolio_id", "area", "scenario_code", "year", "load_scaling"))
-    listed = F.broadcast(flex_rows(flex_index).select("end_use").distinct())
+    listed = broadcast_bounded_by(flex_rows(flex_index).select("end_use").distinct(), flex_index)
     shares = broadcast_if_small(
         demand_shares.select("area", F.trim("end_use").alias("end_use"), "region", "factor")
         .distinct())
@@ -143,8 +143,8 @@ def end_use_load_from(load: DataFrame) -> DataFrame:
 
 def _flex_load(load: DataFrame, flex_index: DataFrame, kind: str) -> DataFrame:
     header, factor = f"{kind}_header", f"{kind}_factor"
-    rows = F.broadcast(flex_rows(flex_index).where(F.col(header).isNotNull())
-                       .select("end_use", header, factor, "availability_factor"))
+    rows = broadcast_bounded_by(flex_rows(flex_index).where(F.col(header).isNotNull())
+                                .select("end_use", header, factor, "availability_factor"), flex_index)
     term = F.col("load_mw") * F.col(factor) * F.col("availability_factor")
     return (load.join(rows, "end_use")
             .groupBy(*HOUR_KEYS, "region", header)
@@ -203,8 +203,8 @@ def daily_shift_limits_from(load: DataFrame, flex_index: DataFrame,
 
 
 def _shift_classes(flex_index: DataFrame) -> DataFrame:
-    return F.broadcast(header_limits(flex_index).where(F.col("kind") == "shift")
-                       .select(F.col("header").alias("shift_header"), "max_scale", "max_shift"))
+    return broadcast_bounded_by(header_limits(flex_index).where(F.col("kind") == "shift").select(
+        F.col("header").alias("shift_header"), "max_scale", "max_shift"), flex_index)
 
 
 def bid_quantities_from(load: DataFrame, flex_index: DataFrame,
@@ -252,8 +252,8 @@ def aluminium_energy_limit_from(load: DataFrame, flex_index: DataFrame,
 def shed_units_from(load: DataFrame, flex_index: DataFrame,
                     shed: DataFrame | None = None) -> DataFrame:
     """Number of shed units per shed object: peak / approx_unit, half to even, at least 1."""
-    classes = F.broadcast(header_limits(flex_index).where(F.col("kind") == "shed")
-                          .select(F.col("header").alias("shed_header"), "approx_unit"))
+    classes = broadcast_bounded_by(header_limits(flex_index).where(F.col("kind") == "shed").select(
+        F.col("header").alias("shed_header"), "approx_unit"), flex_index)
     shed = sheddable_hourly(load, flex_index) if shed is None else shed
     peaks = (shed.groupBy("portfolio_id", "name", "shed_header")
              .agg(F.max("shed_mw").alias("peak_mw")))
@@ -356,7 +356,7 @@ def regional_series_fill(hourly_load: DataFrame, demand_shares: DataFrame) -> Da
     first = present.groupBy("area", "scenario_code").agg(F.min("region").alias("region"))
     template = (series.join(first, ["area", "scenario_code", "region"], "left_semi")
                 .select("area", "scenario_code", "end_use", "ts"))
-    filled = (template.join(F.broadcast(missing), ["area", "scenario_code"])
+    filled = (template.join(missing, ["area", "scenario_code"])
               .select("area", "scenario_code", "region", "end_use", "ts",
                       F.lit(0.0).alias("value_mw")))
     return series.unionByName(filled)
