@@ -163,6 +163,7 @@ def _row(schema: str, part: int, *columns: bytes) -> pa.RecordBatch:
 
 
 MEETING = "part int, tokens binary, nodes binary, a binary, b binary, n binary"
+COUNTED = "part int, nodes binary, shared binary"
 LISTED = "part int, tokens binary, nodes binary, spare binary, often binary"
 
 
@@ -172,6 +173,12 @@ def _met(batches) -> np.ndarray:
     return np.concatenate([np.stack([a, b, n]), _smallest(tokens, nodes)[2]], axis=1)
 
 
+def _summed(nodes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each node once, with the sum of its counts."""
+    node, at = np.unique(nodes, return_inverse=True)
+    return node, np.bincount(at, counts, node.size).astype(np.int64)
+
+
 def _shared_counts(texts: DataFrame, length: int, percent: int, known: np.ndarray) -> DataFrame:
     """For each ``node``, how many shingles of its rarer half other nodes have in theirs.
 
@@ -193,13 +200,19 @@ def _shared_counts(texts: DataFrame, length: int, percent: int, known: np.ndarra
             yield from _meeting(np.concatenate(tokens), np.concatenate(nodes), parts)
 
     def meet(batches):
+        """A part's counts, sent to the nodes' parts; a node has at most one for each part."""
         a, _, n = _met(batches)
-        node, at = np.unique(a, return_inverse=True)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(node), pa.array(np.bincount(at, n, node.size).astype(np.int64))], ["node", "shared"])
+        node, shared = _summed(a, n)
+        for row in _packed(_part(node, parts), node, shared.astype(np.int32)):
+            yield _row(COUNTED, *row)
+
+    def add(batches):
+        node, shared = _summed(*_unpacked(batches, np.int64, np.int32))
+        yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(shared)], ["node", "shared"])
 
     return (texts.mapInArrow(offer, MEETING).repartition(parts, "part")
-            .mapInArrow(meet, "node long, shared long").groupBy("node").agg(F.sum("shared").alias("shared")))
+            .mapInArrow(meet, COUNTED).repartition(parts, "part")
+            .mapInArrow(add, "node long, shared long"))
 
 
 def _candidate_links(texts: DataFrame, length: int, percent: int, known: np.ndarray) -> DataFrame:
