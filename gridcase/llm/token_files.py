@@ -9,6 +9,9 @@ carries the rows, which makes the files work on any storage and commits them as
 from __future__ import annotations
 
 import os
+import re
+import struct
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +26,17 @@ from gridcase.session import scratch_folder
 BLOCK_IDS = 1 << 21
 KEPT_WORDS = 900_000  # words whose ids a task remembers
 END = 1
+PART = re.compile(rb"[A-Za-z]+|[^A-Za-z]+")
 
 
 class WordEncoder:
-    """Encodes texts word by word and remembers the ids of words it has met.
+    """Encodes texts word by word and remembers the ids of words and their parts.
 
     The tokenizer never joins text across white space, so the ids of a text are those of its
-    words in order.
+    words in order.  If it also separates letters from other characters, new ASCII words are
+    encoded by these parts, most of which are known from other words.  Apostrophes may belong to
+    the letters after them, and added tokens are found before words are split, so words with
+    either stay whole.
     """
 
     def __init__(self, definition: str):
@@ -39,6 +46,46 @@ class WordEncoder:
         if self.tokenizer.get_vocab_size() > mixing_coder.VOCABULARY:
             raise ValueError("the vocabulary is too large for the file format")
         self.known: dict[bytes, bytes] = {}
+        self.known_parts: dict[bytes, bytes] = {}
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        self.whole = re.compile(b"|".join([b"'", *(re.escape(t.content.encode()) for t in added)]), re.IGNORECASE)
+        self.separates = self._separates()
+        self.folds = bool(self.tokenizer.normalizer) and self.tokenizer.normalizer.normalize_str("AZ") == "az"
+
+    def _separates(self) -> bool:
+        """Whether letters and other characters of a word are encoded apart."""
+        if not self.tokenizer.pre_tokenizer:
+            return False
+        word = b"ab,cd7ef"
+        starts = {span[0] for _, span in self.tokenizer.pre_tokenizer.pre_tokenize_str(word.decode())}
+        return {2, 3, 5, 6} <= starts and b"".join(map(self._part_ids, PART.findall(word))) == self._ids([word])[0]
+
+    def _part_ids(self, part: bytes) -> bytes:
+        """Lower-case ASCII letters need no normalizing or splitting, so the model takes them directly."""
+        if not part.islower():
+            return self._ids([part])[0]
+        ids = [token.id for token in self.tokenizer.model.tokenize(part.decode())]
+        return struct.pack(f"<{len(ids)}H", *ids)
+
+    def _ids(self, texts: list[bytes]) -> list[bytes]:
+        coded = self.tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
+        return [struct.pack(f"<{len(ids)}H", *ids) for ids in (c.ids for c in coded)]
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Add the ids of new words to those known."""
+        apart = {}
+        if self.separates:
+            for word in words:
+                if word.isascii() and not self.whole.search(word):
+                    apart[word] = PART.findall(word.lower() if self.folds else word)
+        if len(self.known_parts) > KEPT_WORDS:
+            self.known_parts.clear()
+        for part in {part for parts in apart.values() for part in parts if part not in self.known_parts}:
+            self.known_parts[part] = self._part_ids(part)
+        part = self.known_parts.__getitem__
+        self.known.update((word, b"".join(map(part, parts))) for word, parts in apart.items())
+        whole = [word for word in words if word not in apart]
+        self.known.update(zip(whole, self._ids(whole)))
 
     def encode(self, text: bytes | memoryview) -> bytes:
         """The ids as little-endian unsigned 16-bit numbers."""
@@ -47,14 +94,17 @@ class WordEncoder:
         if None in ids:
             if len(self.known) > KEPT_WORDS:
                 self.known.clear()
-            new = list({w for w in words if w not in self.known})
-            coded = self.tokenizer.encode_batch_fast([w.decode() for w in new],
-                                                     add_special_tokens=False)
-            self.known.update(zip(new, (np.array(c.ids, "<u2").tobytes() for c in coded)))
+            self._learn({word for word in words if word not in self.known})
             ids = map(self.known.__getitem__, words)
         return b"".join(ids)
 
 
+@lru_cache(maxsize=1)
+def word_encoder(definition: str) -> WordEncoder:
+    """The encoder of this Python process, which later tasks use again with the words it knows."""
+    return WordEncoder(definition)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, key: str = "doc_id",
                       text: str = "text", end: int = END) -> None:
     """Write the token ids of every document to ``path``, in ascending order of ``key``.
@@ -69,7 +119,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, *, key: str =
     stop = np.array([end], "<u2").tobytes()
 
     def blocks(batches):
-        encoder = WordEncoder(definition.value)
+        encoder = word_encoder(definition.value)
         part, before = TaskContext.get().partitionId(), 0
         keys, sizes, parts, held = [], [], [], 0
 

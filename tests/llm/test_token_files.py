@@ -53,6 +53,28 @@ def test_files_hold_the_tokenizers_ids_in_order(spark, monkeypatch):
         start += want.size
 
 
+LETTERS = st.text("aBcTs'<|>endofx,.-7\u0301\u00e9\u03a3 \n", max_size=40)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(LETTERS | st.sampled_from(["It's", "DON'T", "x<|endoftext|>y", "x<|EndOfText|>y", "AB12cd--ef"])))
+def test_words_have_the_tokenizers_ids(texts):
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = token_files.word_encoder(file.read())
+    for text in texts:
+        want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), "<u2").tolist() == want
+
+
+def test_words_stay_whole_if_the_tokenizer_joins_their_parts():
+    from tokenizers import Tokenizer, models, pre_tokenizers
+    vocabulary = {x: i for i, x in enumerate([*"abcdef7,A", "b,", "ab,"])}
+    library = Tokenizer(models.BPE(vocabulary, [("b", ","), ("a", "b,")]))
+    library.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    encoder = token_files.WordEncoder(library.to_str())
+    assert np.frombuffer(encoder.encode(b"ab,c Ab a"), "<u2").tolist() == library.encode("ab,c Ab a").ids
+
+
 def test_an_empty_table_gives_empty_files(spark):
     path = scratch_folder(spark, "test-tokens")
     token_files.write_token_files(spark.createDataFrame([], "doc_id long, text string"), path, TOKENIZER)
