@@ -6,12 +6,16 @@ import csv
 import glob
 import os
 import tempfile
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from gridcase import jobs
+from gridcase.plans import demand as dm
+from gridcase.plans import setup as su
 from gridcase.sources import files
+from gridcase.sources.tables import Tables
 from tests.conftest import data_dir
 
 
@@ -82,3 +86,27 @@ def test_profile_files_hold_the_profiles(spark, folder):
         for hour, row in zip(hours, body):
             cells = {name: float(text) for name, text in zip(header[1:], row[1:]) if text}
             assert cells == pytest.approx(expected[key][hour], rel=1e-6)
+
+
+def test_profiles_are_moved_once_before_they_are_written(spark):
+    """Between the versions of an hour and its finished lines no value is sent to another task."""
+    t = Tables(spark, data_dir("sf0.001"))
+    load = dm.allocated_load(t.hourly_load, t.portfolios, t.flex_index, t.demand_shares)
+    exchanges = lambda df: df._jdf.queryExecution().sparkPlan().toString().count("Exchange") + \
+        df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning(area")
+    long = jobs.load_profile_export(spark, data_dir("sf0.001"))
+    assert exchanges(long) == exchanges(load) > 0
+    assert "Exchange hashpartitioning(portfolio_id" not in long._jdf.queryExecution().executedPlan().toString().split(
+        "BroadcastExchange")[0]
+
+
+def test_portfolio_of_two_areas_has_one_line_per_hour(spark):
+    cells = "array<struct<region string, header string, object string, value double>>"
+    ts = datetime(2030, 1, 1)
+    hours = spark.createDataFrame([
+        (1, "A", "X", ts, "total", [("r1", None, "r1", 2.0), ("r2", None, "r2", 1.5)], "M1,D1,H1"),
+        (1, "B", "X", ts, "total", [("r2", None, "r2", 2.5), (None, None, None, 9.0)], "M1,D1,H1")],
+        f"portfolio_id long, area string, scenario_code string, ts timestamp_ntz, kind string, cells {cells}, pattern string")
+    folder = _folder()
+    su.write_hours(hours, hours, folder)
+    assert [r.value for r in spark.read.text(folder).select("value").collect()] == ["pattern,r1,r2", '"M1,D1,H1",2,2']
