@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcase.functions.numeric import round_half_even
-from gridcase.functions.timekeys import hour_pattern
 from gridcase.operators.relational import union_tables
 from gridcase.plans import capacity as cp
 from gridcase.plans import demand as dm
@@ -65,19 +64,25 @@ def write_capacity_setup(outputs: dict[str, DataFrame], folder: str) -> dict[str
 # ---- demand -----------------------------------------------------------------
 
 def demand_outputs(hourly_load, portfolios, flex_index, demand_shares) -> dict[str, DataFrame]:
-    """Every demand output from one checkpointed regional allocation.
+    """The hourly values of every portfolio, and every demand output that is derived from them.
 
-    The allocation and its three hourly aggregates that several files share
-    (total, shiftable and sheddable load per region) are each computed once
-    and checkpointed; every file is then derived from them.
+    The values are computed once, in one pass over the allocated load, and kept as a table below the
+    checkpoint folder.  ``hours`` and ``portfolios`` are what the profile files are written from.
     """
-    from concurrent.futures import ThreadPoolExecutor
-    load = dm.allocated_load(hourly_load, portfolios, flex_index, demand_shares).checkpoint()
-    parts = [dm.hourly_total(load), dm.shiftable_hourly(load, flex_index),
-             dm.sheddable_hourly(load, flex_index)]
-    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
-        total, shift, shed = pool.map(lambda df: df.checkpoint(), parts)
-    return dm.demand_outputs_from(load, flex_index, total, shift, shed)
+    load = dm.allocated_load(hourly_load, portfolios, flex_index, demand_shares)
+    spark, folder = hourly_load.sparkSession, scratch_folder(hourly_load.sparkSession, "demand-hours")
+    dm.hourly_cells(load, flex_index, (*dm.PROFILES, "use")).write.parquet(folder)
+    hours = spark.read.parquet(folder)
+    shift, shed = (dm.cells_of(hours, kind).select(*dm.HOUR_KEYS, "region", F.col("header").alias(f"{kind}_header"),
+                                                   F.col("value").alias(f"{kind}_mw"), F.col("object").alias("name"))
+                   for kind in ("shift", "shed"))
+    return {"hours": hours, "portfolios": portfolios,
+            "daily_shift_limits": dm.daily_shift_limits_from(load, flex_index, shift),
+            "bid_quantities": dm.bid_quantities_from(load, flex_index, shift),
+            "shift_bounds": dm.shift_bounds_from(load, flex_index, shift),
+            "aluminium_energy_limit": dm.aluminium_energy_limit_from(load, flex_index, shift=shift),
+            "shed_units": dm.shed_units_from(load, flex_index, shed),
+            "shed_unit_size": dm.shed_unit_size_from(load, flex_index, shed)}
 
 
 def write_demand_setup(outputs: dict[str, DataFrame], folder: str,
@@ -91,21 +96,9 @@ def write_demand_setup(outputs: dict[str, DataFrame], folder: str,
     unit sizes and the aluminium annual limit.  The files are independent,
     so up to ``parallel_writes`` of their Spark jobs run at the same time.
     """
-    shift = outputs["shiftable_load"].withColumn("pattern", hour_pattern("ts")) \
-        .withColumn("shift_mw", round_half_even(F.col("shift_mw"), 2))
-    shed = outputs["sheddable_load"].withColumn("pattern", hour_pattern("ts"))
-    check = outputs["end_use_load"].withColumn("pattern", hour_pattern("ts"))
-    limits = outputs["daily_shift_limits"].withColumnRenamed("day", "ts")
-    profiles = {
-        "total_load": (outputs["total_load"], "pattern", "region", "total_mw", {}),
-        "native_load": (outputs["native_load"], "pattern", "region", "native_mw", {}),
-        "DSM_shift": (shift, "pattern", "name", "shift_mw", {}),
-        "DSM_shed": (shed, "pattern", "name", "shed_mw", {}),
-        "end_use_load_check": (check, "pattern", "end_use", "load_mw",
-                               {"extra_label": "datetime"}),
-        "DSM_dayLimits": (limits, "pattern", "name", "limit_gwh",
-                          {"label_header": "Pattern", "drop_nulls": False}),
-    }
+    hours = dm.rounded_cells(outputs["hours"])
+    profiles = {"total_load": ("total", {}), "native_load": ("native", {}), "DSM_shift": ("shift", {}),
+                "DSM_shed": ("shed", {}), "end_use_load_check": ("use", {"extra_label": "datetime"})}
     properties = {
         "DSM_bidQuantities": (outputs["bid_quantities"], "bid_mw"),
         "DSM_MaxShift": (outputs["shift_bounds"], "value_mw"),
@@ -113,17 +106,17 @@ def write_demand_setup(outputs: dict[str, DataFrame], folder: str,
         "shed_units": (outputs["shed_units"], "units"),
         "shed_max_cap": (outputs["shed_unit_size"], "unit_mw"),
     }
-    writes = []
-    for name, (df, label, column, value, options) in profiles.items():
-        writes.append(lambda df=df, name=name, label=label, column=column, value=value,
-                      options=options: files.write_wide(
-                          df, f"{folder}/{name}", PORTFOLIO, "ts", label, column, value,
-                          **options))
+    writes = [lambda name=name, kind=kind, options=options: write_hours(
+        hours.where(F.col("kind") == kind), outputs["portfolios"], f"{folder}/{name}", **options)
+        for name, (kind, options) in profiles.items()]
+    writes.append(lambda: files.write_wide(
+        outputs["daily_shift_limits"].withColumnRenamed("day", "ts"), f"{folder}/DSM_dayLimits", PORTFOLIO, "ts", "pattern",
+        "name", "limit_gwh", label_header="Pattern", drop_nulls=False))
     for name, (df, value) in properties.items():
         writes.append(lambda df=df, name=name, value=value: files.write_properties(
             df, f"{folder}/{name}", PORTFOLIO, "name", value))
     run_all(writes, parallel_writes)
-    return {name: (f"{folder}/{name}", "portfolio_id") for name in [*profiles, *properties]}
+    return {name: (f"{folder}/{name}", "portfolio_id") for name in [*profiles, "DSM_dayLimits", *properties]}
 
 
 def run_all(writes, parallel: int) -> None:
