@@ -398,9 +398,10 @@ def load_profiles_long(load: DataFrame, flex_index: DataFrame) -> DataFrame:
     return load_profiles_from(hourly_cells(load, flex_index))
 
 
-def regional_series_fill(hourly_load: DataFrame, demand_shares: DataFrame) -> DataFrame:
+def regional_series_fill(load: DataFrame, demand_shares: DataFrame) -> DataFrame:
     """Per-region demand profiles stacked, with missing regions filled by zeros.
 
+    ``load`` is the clean hourly table; it is read several times.
     Each (area, scenario, end use) series is split over the regions of its
     area by the demand shares.  A region of the area that has no rows of a
     scenario gets the hours and end uses of the scenario's first region
@@ -409,16 +410,18 @@ def regional_series_fill(hourly_load: DataFrame, demand_shares: DataFrame) -> Da
     shares = broadcast_if_small(
         demand_shares.select("area", F.trim("end_use").alias("end_use"), "region", "factor")
         .distinct())
-    load = current_load(hourly_load).where(F.col("end_use") != "TOTAL")
+    load = load.where(F.col("end_use") != "TOTAL")
     series = (load.join(shares, ["area", "end_use"])
               .select("area", "scenario_code", "region", "end_use", "ts",
                       (F.col("value_mwh") * F.col("factor")).alias("value_mw")))
     regions = shares.select("area", "region").distinct()
-    present = series.select("area", "scenario_code", "region").distinct()
+    # Which regions a scenario has follows from its end uses, which are few, so these tables stay small.
+    present = (load.select("area", "scenario_code", "end_use").distinct().join(shares, ["area", "end_use"])
+               .select("area", "scenario_code", "region").distinct())
     scenarios = present.select("area", "scenario_code").distinct()
-    missing = (scenarios.join(regions, "area")
-               .join(present, ["area", "scenario_code", "region"], "left_anti"))
-    first = present.groupBy("area", "scenario_code").agg(F.min("region").alias("region"))
+    missing = broadcast_if_small(scenarios.join(regions, "area").join(
+        present, ["area", "scenario_code", "region"], "left_anti"))
+    first = broadcast_if_small(present.groupBy("area", "scenario_code").agg(F.min("region").alias("region")))
     template = (series.join(first, ["area", "scenario_code", "region"], "left_semi")
                 .select("area", "scenario_code", "end_use", "ts"))
     filled = (template.join(missing, ["area", "scenario_code"])
