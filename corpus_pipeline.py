@@ -14,19 +14,23 @@ from pyspark.sql import functions as F
 
 from gridcase.llm.decontamination import without_passages
 from gridcase.llm.jaccard_join import similar_documents
-from gridcase.llm.language_id import identify_languages
+from gridcase.llm.language_id import identify_languages, primary_subtag
 from gridcase.llm.pieces import decode_pieces, encode_pieces
 from gridcase.session import scratch_folder
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents with letters; a missing language tag is filled in if the language is known.
+    """Documents in a known language, tagged with it; a tag that names it already stays as it is.
 
-    Languages that no document declares cannot be known, so their documents stay as they are.
+    Every declared language is known, so a text with a language tag that reads like none of them is no
+    prose and is dropped.  Languages that no document declares cannot be known, so texts without a tag
+    stay as they are if they have letters.
     """
     found = identify_languages(docs, declared=F.col("lang"), host=F.col("source"))
-    tag = F.coalesce("lang", F.when(F.col("accepted"), F.col("language")))
-    return found.where(F.col("accepted") | F.col("text").rlike(r"\p{L}")).withColumn("lang", tag).select(docs.columns)
+    declared = primary_subtag(F.col("lang"))
+    tag = F.when(F.col("accepted") & ~declared.eqNullSafe(F.col("language")), F.col("language")).otherwise(F.col("lang"))
+    untold = declared.isNull() & F.col("text").rlike(r"\p{L}")
+    return found.where(F.col("accepted") | untold).withColumn("lang", tag).select(docs.columns)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -57,6 +57,17 @@ def test_texts_without_labels_stay_in_the_corpus(spark):
     assert tags[105] is None and tags[101] == "de-AT" and not {102, 103, 104} & set(tags)
 
 
+def test_the_language_found_decides_what_stays_and_its_tag(spark):
+    noise = "qxj zvkq xwzj jqvx kzzq wvxq"  # made up for the test: letters of no language
+    rng = random.Random(3)
+    rows = [(i, text, tag, host) for i, text, tag, host, _ in documents()] + [(200, noise, "en", "h1.en"), (201, noise, None, None)]
+    rows += [(i, " ".join(rng.choice(WORDS["en"]) for _ in range(400)), "en", "h1.en") for i in range(300, 400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    tags = {r.doc_id: r.lang for r in known_language(spark, docs, "").collect()}
+    assert 200 not in tags and tags[201] is None
+    assert (tags[100], tags[101], tags[106]) == ("de", "de-AT", "en")
+
+
 def test_declarations(spark):
     frame = spark.createDataFrame([("<!doctype html>\n<HTML class=a lang='de-CH'>",), ("<p lang=en>",)], "html string")
     tags = [r[0] for r in frame.select(primary_subtag(markup_language(F.col("html")))).collect()]
