@@ -1,11 +1,11 @@
 """Licence notices in documents, found by a trained classifier of paragraphs.
 
 A logistic regression over hashed words and word pairs names the licence family of a paragraph.
-It learns from the notices below, alone and inside other text, and from paragraphs of the corpus,
-which are the class "unknown".  How sure it must be is set on corpus paragraphs it has not seen.
 A prediction counts only if the paragraph holds most words of one of the family's notices.  No
 paragraph can do so that lacks all of a few long words of each notice, so such paragraphs, which are
-nearly all, are not classified.
+nearly all, are not classified.  The classifier learns from the notices below, alone and inside other
+text, and from every other paragraph that it could be asked about and that is no notice or piece of
+one: two thirds of them are its class "unknown", and how sure it must be is set on the last third.
 
 A paragraph is a line.  Notices that are wrapped over several lines are sought in the words of the
 whole text, and the lines that hold one are classified together.
@@ -27,10 +27,12 @@ from pyspark.sql import functions as F
 from gridcase.session import scratch_folder
 
 UNKNOWN = "unknown"
-TRAINING_PARAGRAPHS = 6_000  # corpus paragraphs that stand for "unknown", about
 FEATURES = 1 << 13
-FALSE_ALARMS = 0.001         # share of unseen corpus paragraphs that may pass as a licence
-COVERED = 0.7                # share of a notice's words that a paragraph must hold
+FALSE_ALARMS = 0.001  # share of unseen corpus paragraphs that may pass as a licence
+COVERED = 0.7         # share of a notice's words that a paragraph must hold
+NOTICE_WEIGHT = 20.0  # weight of each bare notice among up to NOTICE_ROWS other paragraphs; grows with more
+NOTICE_ROWS = 6_000
+ROWS_AT_ONCE = 20_000  # paragraphs in each part of the training data
 
 # Usual notices of each licence family.
 NOTICES = {
@@ -100,22 +102,21 @@ def _notices(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT * FROM VALUES {values} AS t(number, family, notice)")
 
 
-def fit_notices(lines: DataFrame, size: int = TRAINING_PARAGRAPHS):
+def fit_notices(lines: DataFrame):
     """The classifier and the probability from which it is believed.
 
-    Learns from about ``size`` paragraphs without a notice, chosen by hash, or all if there are fewer;
-    half as many others set the limit.
+    Learns from two thirds of the paragraphs that hold no notice and are no piece of one; the others
+    set the limit.
     """
-    spark, count = lines.sparkSession, lines.count()
-    share = math.ceil(min(1.0, 1.5 * size / max(1, count)) * (1 << 20))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
-    chosen = lines.where((place < share) & ~_holds_notice(_words(F.col("text")))).select("text", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)).alias("fold"))
-    folder = scratch_folder(spark, "paragraphs")  # so that every pass of the fit reads the sample only
-    chosen.write.parquet(folder)
+    spark, folder = lines.sparkSession, scratch_folder(lines.sparkSession, "paragraphs")  # every pass of the fit reads them
+    (lines.where(~_is_notice_or_piece(F.col("text")))
+     .select("text", F.pmod(F.xxhash64("text", F.lit(1)), F.lit(3)).alias("fold")).write.parquet(folder))
     chosen = spark.read.schema("text string, fold long").parquet(folder)
+    count = chosen.count()
+    weight = NOTICE_WEIGHT * max(1.0, count / NOTICE_ROWS)
     notices = _notices(spark)
     total = sum(map(len, NOTICES.values()))
-    known = notices.select("family", F.col("notice").alias("text"), F.explode(F.array_repeat(F.lit(20.0), 5)).alias("weight"))
+    known = notices.select("family", F.col("notice").alias("text"), F.explode(F.array_repeat(F.lit(weight), 5)).alias("weight"))
     inside = chosen.where("fold > 0").withColumn("number", F.pmod(F.xxhash64("text", F.lit(2)), F.lit(total)).cast("int")).join(
         F.broadcast(notices), "number").select(
         "family", F.concat_ws(" ", F.substring("text", 1, 150), "notice").alias("text"), F.lit(1.0).alias("weight"))
@@ -124,7 +125,8 @@ def fit_notices(lines: DataFrame, size: int = TRAINING_PARAGRAPHS):
     number = F.array_position(F.array(*map(F.lit, names)), F.col("family")).cast("double") - 1
     rows = _featured(known.union(inside).union(none).withColumn("words", _words(F.col("text"))))
     model = LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-4, maxIter=40, family="multinomial"
-                               ).fit(rows.select(number.alias("label"), "weight", "features").repartition(2))
+                               ).fit(rows.select(number.alias("label"), "weight", "features").repartition(
+                                   2 + count // ROWS_AT_ONCE))
     rest = chosen.where("fold = 0").withColumn("words", _words(F.col("text")))
     limit = _predicted(_featured(rest), model).agg(
         F.percentile_approx(F.when(F.col("family") == UNKNOWN, 0.0).otherwise(F.col("probability")),
@@ -140,19 +142,37 @@ def _predicted(rows: DataFrame, model) -> DataFrame:
         "probability", F.array_max(vector_to_array("chances"))).drop("chances", "prediction", "features")
 
 
-def _holds_notice(words: Column, family: Column | None = None) -> Column:
-    """Whether the words hold most of a notice, of the given family if there is one."""
+def _holds_notice(words: Column, family: Column) -> Column:
+    """Whether the words hold most of a notice of the given family."""
     found = F.lit(False)
     for name, notices in NOTICES.items():
         for notice in notices:
             own = F.array_distinct(_words(F.lit(notice)))
             fits = F.size(F.array_intersect(own, words)) >= COVERED * F.size(own)
-            found = found | (fits if family is None else (family == name) & fits)
+            found = found | ((family == name) & fits)
     return found
 
 
+def _is_notice_or_piece(text: Column) -> Column:
+    """Whether the text holds most words of a notice, or most of its own are those of one, as in a line of a wrapped one."""
+    known = [sorted(set(re.findall(r"[^\W_]+", n.lower()))) for notices in NOTICES.values() for n in notices]
+    every = F.array(*map(F.lit, sorted(set().union(*known))))
+
+    def common(words: Column) -> Column:
+        """How many words of the text, and those of them that any notice has."""
+        return F.struct(F.size(words).alias("size"), F.array_intersect(words, every).alias("words"))
+
+    def close(found: Column) -> Column:
+        return reduce(or_, [F.size(F.array_intersect(found["words"], F.array(*map(F.lit, own)))) >= F.least(
+            F.lit(COVERED * len(own)), COVERED * found["size"]) for own in known])
+
+    # Inside a lambda the words are a value, so they are not computed anew for every notice.
+    found = F.transform(F.array(F.array_distinct(_words(text))), common)
+    return F.exists(found, lambda x: (F.size(x["words"]) >= F.least(F.lit(COVERED * min(map(len, known))), COVERED * x["size"])) & close(x))
+
+
 def _wrapped(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Runs of consecutive lines that hold most words of a notice together, but not one of them alone.
+    """Runs of consecutive lines of ``docs``, texts that may hold a notice, that hold most words of a notice together, but not one of them alone.
 
     ``key``, ``paragraph`` (the first line), ``text``, ``wanted`` (the notice's family) and ``words``,
     which are those from the notice's first to its last word.  A notice may have so many other words
@@ -162,7 +182,7 @@ def _wrapped(docs: DataFrame, key: str, text: str) -> DataFrame:
         F.lit(family).alias("family"), F.array_distinct(_words(F.lit(notice))).alias("own"),
         F.ceil(F.size(_words(F.lit(notice))) / COVERED).cast("int").alias("span"))
         for family, notices in NOTICES.items() for notice in notices])
-    lines = docs.where(_can_hold_notice(F.col(text))).select(
+    lines = docs.select(
         F.col(key).alias("key"), F.split(F.col(text), "\n").alias("lines"), known.alias("known"))
     # Arrays used inside lambdas are columns that the planner does not compute anew for every element.
     split = lines.withColumn("tokens", F.transform("lines", _words))
@@ -211,20 +231,22 @@ def _wrapped(docs: DataFrame, key: str, text: str) -> DataFrame:
     return rows.where(~alone).select("key", "paragraph", F.array_join("lines", "\n").alias("text"), "wanted", "words")
 
 
-def find_licences(docs: DataFrame, *, key: str = "doc_id", text: str = "text",
-                  size: int = TRAINING_PARAGRAPHS) -> DataFrame:
+def find_licences(docs: DataFrame, *, key: str = "doc_id", text: str = "text") -> DataFrame:
     """A row for every paragraph with a licence notice: ``key``, ``paragraph`` (its line, from 0),
     ``family``, ``probability`` and ``text``.  A notice wrapped over several lines is one row with
     all of them, and ``paragraph`` is the first.
 
-    Null and empty texts have no paragraphs.  Repeated rows are reported repeatedly.
+    Null and empty texts have no paragraphs.  Repeated rows are reported repeatedly.  Texts that may
+    hold a notice are kept below the checkpoint folder, so that all texts are searched only once.
     """
-    lines = paragraphs(docs, key, text)
-    model, limit = fit_notices(lines, size)
-    held = docs.where(_can_hold_notice(F.col(text)))  # only texts that may hold a notice are split
-    likely = paragraphs(held, key, text).where(_can_hold_notice(F.col("text"))).select(
-        "*", F.lit(None).cast("string").alias("wanted"), _words(F.col("text")).alias("words"))
-    likely = likely.unionByName(_wrapped(docs, key, text))
+    spark, folder = docs.sparkSession, scratch_folder(docs.sparkSession, "licence-texts")
+    held = docs.where(_can_hold_notice(F.col(text))).select(F.col(key).alias("key"), F.col(text).alias("text"))
+    held.write.parquet(folder)
+    held = spark.read.schema(held.schema).parquet(folder)
+    lines = paragraphs(held, "key", "text").where(_can_hold_notice(F.col("text")))
+    model, limit = fit_notices(lines)
+    likely = lines.where(_is_notice_or_piece(F.col("text"))).select("*", F.lit(None).cast("string").alias("wanted"), _words(F.col("text")).alias("words"))
+    likely = likely.unionByName(_wrapped(held, "key", "text"))
     found = _predicted(_featured(likely), model).where((F.col("family") != UNKNOWN) & (F.col("probability") >= limit))
     same = F.coalesce(F.col("wanted") == F.col("family"), F.lit(True))
     return found.where(same & _holds_notice(F.col("words"), F.col("family"))).select(

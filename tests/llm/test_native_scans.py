@@ -77,3 +77,14 @@ in the Software without restriction, including without limitation the rights"""
     found = license_scan.find_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert {(r.doc_id, r.paragraph, r.family) for r in found} == {(100, 4, "MIT"), (101, 1, "BSD"), (102, 1, "MIT")}
     assert len(found) == 3 and {r.text for r in found} == {mit, bsd, "Released under the MIT License."}
+
+
+def test_licence_classifier_learns_from_all_paragraphs(spark, monkeypatch):
+    rows = [(i, f"Version {i} of the work under stone\nriver") for i in range(9_000)] + [(9_000, "Released under the MIT License.")]
+    learned = []
+    fit = license_scan.LogisticRegression.fit
+    monkeypatch.setattr(license_scan.LogisticRegression, "fit", lambda self, data: learned.append(
+        data.where(f"label = {len(license_scan.NOTICES)}").count()) or fit(self, data))
+    model, limit = license_scan.fit_notices(license_scan.paragraphs(
+        spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").where("text != 'river'"))
+    assert 5_700 < learned[0] < 6_300 and 0.5 <= limit <= 1  # two thirds of 9,000; the others set the limit
