@@ -16,7 +16,7 @@ from gridcase.llm.decontamination import without_passages
 from gridcase.llm.jaccard_join import similar_documents
 from gridcase.llm.language_id import identify_languages, primary_subtag
 from gridcase.llm.pieces import decode_pieces, encode_pieces
-from gridcase.session import scratch_folder
+from gridcase.session import scratch_folder, small_batches
 
 
 def known_language(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -63,6 +63,7 @@ def run(spark: SparkSession, base: str) -> DataFrame:
     folder = scratch_folder(spark, "corpus")
     docs = spark.read.parquet(f"{base}/documents.parquet")
     for name, stage in STAGES:
-        stage(spark, docs, base).write.parquet(f"{folder}/{name}")
+        with small_batches(spark):
+            stage(spark, docs, base).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -21,8 +21,9 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
 from gridcase.llm.words import mix, text_buffer
 
-KEPT_WORDS = 300_000   # words whose ids a task remembers, and as many older ones
+KEPT_WORDS = 100_000   # words whose ids a task remembers, and as many older ones; some 200 bytes each
 GROUP_CHARS = 1 << 17  # characters that advance together
+DECODED_ROWS = 500     # texts that are decoded and returned together
 COLUMNS = 4096         # end positions for which candidate pieces are held at a time
 BORDERS = 20           # bits of the table that remembers which pieces may follow each other
 SPACE = "▁"
@@ -248,8 +249,11 @@ class PieceModel:
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
     def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.output.__getitem__, ids.tolist()))
-        return text.removeprefix(b" ").decode(errors="replace")
+        return _decoded(self.output, ids)
+
+
+def _decoded(output: list[bytes], ids: np.ndarray) -> str:
+    return b"".join(map(output.__getitem__, ids.tolist())).removeprefix(b" ").decode(errors="replace")
 
 
 def _groups(texts, limit: int = 1 << 20):
@@ -265,10 +269,10 @@ def _groups(texts, limit: int = 1 << 20):
         yield group
 
 
-def _model(spark: SparkSession, path: str | None):
+def _model(path: str | None) -> PieceModel:
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     with open(path, "rb") as file:
-        return spark.sparkContext.broadcast(PieceModel(file.read()))
+        return PieceModel(file.read())
 
 
 def encode_pieces(docs: DataFrame, model: str | None = None, *, text: str = "text",
@@ -278,7 +282,7 @@ def encode_pieces(docs: DataFrame, model: str | None = None, *, text: str = "tex
     ``model`` is a SentencePiece model file with identity normalisation and byte pieces.  A null
     or empty text has no pieces.  If another column is called ``output``, it gives way.
     """
-    source = _model(docs.sparkSession, model)
+    source = docs.sparkSession.sparkContext.broadcast(_model(model))
     rest = docs.drop(text, output)
     slim = docs.select(*rest.columns, docs[text].alias("text"))
     schema = StructType(rest.schema.fields[:]).add(output, ArrayType(IntegerType()))
@@ -304,18 +308,20 @@ def encode_pieces(docs: DataFrame, model: str | None = None, *, text: str = "tex
 def decode_pieces(coded: DataFrame, model: str | None = None, *, pieces: str = "pieces",
                   output: str = "text") -> DataFrame:
     """Add the column ``output`` with the text of the piece ids; a null array is an empty text."""
-    source = _model(coded.sparkSession, model)
+    source = coded.sparkSession.sparkContext.broadcast(_model(model).output)  # the rest of the model only encodes
     kept = coded.drop(output)
     place = kept.columns.index(pieces)
     schema = StructType(kept.schema.fields[:]).add(output, StringType())
 
     def decode(batches):
         table = source.value
-        for batch in batches:
-            texts = [table.decode(ids.values.to_numpy()) if ids.is_valid else ""
-                     for ids in batch.column(place)]
-            yield pa.RecordBatch.from_arrays(batch.columns + [pa.array(texts, pa.string())],
-                                             schema.names)
+        for whole in batches:
+            for first in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(first, DECODED_ROWS)
+                texts = [_decoded(table, ids.values.to_numpy()) if ids.is_valid else ""
+                         for ids in batch.column(place)]
+                yield pa.RecordBatch.from_arrays(batch.columns + [pa.array(texts, pa.string())],
+                                                 schema.names)
 
     return kept.mapInArrow(decode, schema)
 
