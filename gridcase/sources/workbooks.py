@@ -257,14 +257,10 @@ def _escaped(text: str) -> Column:
     return out
 
 
-def write_workbooks(cells: DataFrame, folder: str) -> None:
-    """Write cells as ``{folder}/{workbook}.xlsx``, one file per ``workbook``.
+def sheet_texts(cells: DataFrame) -> DataFrame:
+    """Each ``workbook`` with its ``sheets``, an array of their names and texts in the order of the names.
 
-    ``cells`` has workbook, sheet, row, col (both from 1), kind (``n`` for a number, ``s`` for text) and
-    value.  Sheets stand in the order of their names.  The text of rows and sheets is put together by
-    Spark; a task only packs the finished sheets of a workbook.  Files go through Spark's own writer,
-    so that any storage works, and get their names when all are written.  An existing workbook of
-    the same name makes the write fail.
+    Finished rows move once, to the task that packs their workbook.
     """
     place = F.concat(column_letters("col"), F.col("row"))
     cell = F.when(F.col("kind") == "s", F.concat(
@@ -277,9 +273,21 @@ def write_workbooks(cells: DataFrame, folder: str) -> None:
 
     rows = joined(cells.withColumn("cell", cell), ["workbook", "sheet", "row"], "col", "cell").withColumn(
         "line", F.concat(F.lit('<row r="'), F.col("row"), F.lit('">'), F.col("text"), F.lit("</row>")))
-    books = joined(rows, ["workbook", "sheet"], "row", "line").groupBy("workbook").agg(
+    return joined(rows.repartition("workbook"), ["workbook", "sheet"], "row", "line").groupBy("workbook").agg(
         F.array_sort(F.collect_list(F.struct("sheet", "text"))).alias("sheets"))
 
+
+def write_workbooks(cells: DataFrame, folder: str) -> None:
+    """Write cells as ``{folder}/{workbook}.xlsx``, one file per ``workbook``.
+
+    ``cells`` has workbook, sheet, row, col (both from 1), kind (``n`` for a number, ``s`` for text) and
+    value.  Sheets stand in the order of their names.  The text of rows and sheets is put together by
+    Spark; a task only packs the finished sheets of a workbook.  Files go through Spark's own writer,
+    so that any storage works, and get their names when all are written.  An existing workbook of
+    the same name makes the write fail.
+    """
+    books = sheet_texts(cells)
+
     def pack(batches):
         for batch in batches:
             for book, sheets in zip(batch["workbook"], batch["sheets"]):

@@ -9,7 +9,7 @@ import zipfile
 
 from pyspark.sql import functions as F
 
-from gridcase.sources.workbooks import excel_date, read_workbooks, sheet_names, sheet_table
+from gridcase.sources.workbooks import excel_date, read_workbooks, sheet_names, sheet_table, sheet_texts
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -131,3 +131,15 @@ def test_tables_of_chosen_sheets(spark):
     got = read_sheet_tables(files, names.where("sheet = 'two'"), header_row=2).drop("path").collect()
     assert len(got) == 2
     assert {tuple(r) for r in got} == {("two", 3, "x", "H", "n", "5"), ("two", 4, None, "H", "n", "7")}
+
+
+def test_rows_of_a_workbook_move_once(spark, tmp_path, capsys):
+    spark.createDataFrame([("A", "two", 1, 1, "n", "5"), ("A", "one", 2, 1, "s", "x"), ("A", "one", 1, 1, "n", "3")],
+                          "workbook string, sheet string, row int, col int, kind string, value string").write.parquet(f"{tmp_path}/cells")
+    books = sheet_texts(spark.read.parquet(f"{tmp_path}/cells"))
+    capsys.readouterr()
+    books.explain()
+    assert capsys.readouterr().out.count("Exchange") == 2  # cells to their rows, rows to their workbook
+    (book,) = books.collect()
+    assert [s["sheet"] for s in book["sheets"]] == ["one", "two"]
+    assert book["sheets"][0]["text"].index('r="1"') < book["sheets"][0]["text"].index('r="2"')
