@@ -110,3 +110,26 @@ def test_portfolio_of_two_areas_has_one_line_per_hour(spark):
     folder = _folder()
     su.write_hours(hours, hours, folder)
     assert [r.value for r in spark.read.text(folder).select("value").collect()] == ["pattern,r1,r2", '"M1,D1,H1",2,2']
+
+
+def test_profile_files_are_written_where_the_hours_lie(spark):
+    """Nothing but the deduplication moves hours, also not to bring the lines of a file together."""
+    t = Tables(spark, data_dir("sf0.001"))
+    load = dm.allocated_load(t.hourly_load, t.portfolios, t.flex_index, t.demand_shares, whole_years=True)
+    hours = dm.hourly_cells(load, t.flex_index)
+    lines = files.grouped_lines(hours, ["portfolio_id", "kind"], "ts", "pattern", ["area", "scenario_code", "year"])
+    main = lines._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert main.count("Exchange") == main.count("Exchange hashpartitioning(area") == 1
+
+
+def test_portfolio_of_several_years_has_one_file(spark):
+    cells = "array<struct<region string, header string, object string, value double>>"
+    row = lambda year, name, value: (1, "A", "X", year, datetime(year, 1, 1), [(name, None, name, value), (None, None, None, 9.0)], "M1,D1,H1")
+    hours = spark.createDataFrame(
+        [row(2030, "r1", 2.0), row(2031, "r2", 1.5)],
+        f"portfolio_id long, area string, scenario_code string, year int, ts timestamp_ntz, cells {cells}, pattern string")
+    folder = _folder()
+    su.write_years(hours, hours, folder)
+    assert len(glob.glob(f"{folder}/portfolio_id=1/part-*")) == 1
+    assert [r.value for r in spark.read.text(folder).select("value").collect()] == [
+        "pattern,r1,r2", '"M1,D1,H1",2,', '"M1,D1,H1",,1.5']
