@@ -313,13 +313,16 @@ def similar_nodes(sets: list[np.ndarray], asks: np.ndarray, held: np.ndarray, pe
     ``asks`` and ``held`` are masks over ``sets``.
     """
     sizes = np.array([s.size for s in sets])
-    owner = np.repeat(np.flatnonzero(held), sizes[held])
+    owner = np.repeat(np.flatnonzero(held).astype(np.int32), sizes[held])
     token = np.concatenate([sets[i] for i in np.flatnonzero(held)] or [np.zeros(0, np.uint64)])
-    order = np.lexsort((owner, token))
+    order = np.argsort(token, kind="stable")  # owners ascend already
     token, owner = token[order], owner[order]
+    del order
     starts = np.flatnonzero(np.append(True, token[1:] != token[:-1])[:token.size])
     names, ends = token[starts], np.append(starts[1:], token.size)
-    place = np.repeat(np.arange(names.size), ends - starts) * len(sets) + owner  # ascending
+    del token
+    place = np.repeat(np.arange(names.size) * len(sets), ends - starts)  # ascending
+    place += owner
     label, links = np.arange(len(sets)), []
     for x in np.flatnonzero(asks):
         need = -(-percent * sizes[x] // 100)  # a similar set shares so many shingles at least

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from gridcase.llm import jaccard_join
@@ -63,3 +64,17 @@ def test_components_of_chains_and_stars(spark):
     found = {r.node: r.component for r in connected_components(
         spark.createDataFrame(edges, "a long, b long")).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}, 199: 199, 200: 199}
+
+
+def test_search_holds_few_copies_of_its_shingles():
+    import tracemalloc
+    rng = np.random.default_rng(4)
+    sets = [np.unique(rng.integers(0, 1 << 62, 400).astype(np.uint64)) for _ in range(1000)]
+    sets[1] = sets[0][:390]
+    every = np.ones(len(sets), bool)
+    tracemalloc.start()
+    links = jaccard_join.similar_nodes(sets, every, every, 75)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert links == [(0, 1)]
+    assert most < 7 * sum(s.nbytes for s in sets)
