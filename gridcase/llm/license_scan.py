@@ -32,7 +32,7 @@ FALSE_ALARMS = 0.001  # share of unseen corpus paragraphs that may pass as a lic
 COVERED = 0.7         # share of a notice's words that a paragraph must hold
 NOTICE_WEIGHT = 20.0  # weight of each bare notice among up to NOTICE_ROWS other paragraphs; grows with more
 NOTICE_ROWS = 6_000
-ROWS_AT_ONCE = 20_000  # paragraphs in each part of the training data
+ROWS_AT_ONCE = 80_000  # most paragraphs in a part of the training data; every part sends a whole gradient at every step
 
 # Usual notices of each licence family.
 NOTICES = {
@@ -126,7 +126,7 @@ def fit_notices(lines: DataFrame):
     rows = _featured(known.union(inside).union(none).withColumn("words", _words(F.col("text"))))
     model = LogisticRegression(labelCol="label", weightCol="weight", regParam=1e-4, maxIter=40, family="multinomial"
                                ).fit(rows.select(number.alias("label"), "weight", "features").repartition(
-                                   2 + count // ROWS_AT_ONCE))
+                                   max(spark.sparkContext.defaultParallelism, 1 + count // ROWS_AT_ONCE)))
     rest = chosen.where("fold = 0").withColumn("words", _words(F.col("text")))
     limit = _predicted(_featured(rest), model).agg(
         F.percentile_approx(F.when(F.col("family") == UNKNOWN, 0.0).otherwise(F.col("probability")),

@@ -88,3 +88,13 @@ def test_licence_classifier_learns_from_all_paragraphs(spark, monkeypatch):
     model, limit = license_scan.fit_notices(license_scan.paragraphs(
         spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text").where("text != 'river'"))
     assert 5_700 < learned[0] < 6_300 and 0.5 <= limit <= 1  # two thirds of 9,000; the others set the limit
+
+
+def test_training_data_has_a_part_for_every_core_and_few_more(spark, monkeypatch):
+    rows = [(i, f"Version {i} of the work under stone") for i in range(300)]
+    parts = []
+    fit = license_scan.LogisticRegression.fit
+    monkeypatch.setattr(license_scan.LogisticRegression, "fit", lambda self, data: parts.append(
+        data.rdd.getNumPartitions()) or fit(self, data))
+    license_scan.fit_notices(license_scan.paragraphs(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text"))
+    assert parts == [spark.sparkContext.defaultParallelism]
